@@ -10,6 +10,11 @@ own and a small carry table stitches the slices of a group together.
 The carry table has at most one row per slice: a group can continue from an
 earlier slice only if it is the first group of the later slice.  Its size is
 bounded by the slice count, not by the data, so it is broadcast.
+
+The slice number is the partition a row landed in, which only holds for that
+one shuffle.  So the sliced rows are written once to the shared checkpoint
+folder, and both the per-slice work and the carry table read the same copy;
+the written table also survives lost executors.
 """
 
 from __future__ import annotations
@@ -19,6 +24,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ciflow.session import fresh_dir
+
 SLICE = "_slice"
 
 
@@ -30,11 +37,16 @@ def ordered_slices(df: DataFrame, group_cols: list[str], order_cols: list[str |
     """Range-partitions ``df`` on (group, order) and tags each row with its slice number.
 
     Slice numbers rise with the sort key: every row of slice ``k`` sorts before
-    every row of slice ``k + 1``.
+    every row of slice ``k + 1``.  The result is written to (and read back
+    from) a fresh folder under the shared checkpoint folder, so the numbers
+    stay fixed however often it is read.
     """
-    n = slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = df.sparkSession
+    n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *_as_cols(group_cols), *_as_cols(order_cols))
-    return ranged.withColumn(SLICE, F.spark_partition_id())
+    path = fresh_dir(spark, "slices")
+    ranged.withColumn(SLICE, F.spark_partition_id()).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def _join_carry(local: DataFrame, carry: DataFrame, group_cols: list[str]) -> DataFrame:

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from ciflow.functions.payloads import decode_builds, encode_build
 from ciflow.operators.ordered import number_within_groups
-from ciflow.plans.webhooks import HOOK_LOG, accepted_webhooks, counts_by_repo
+from ciflow.plans.reference_sql import decoded_builds
+from ciflow.plans.webhooks import ACCEPTED_WEBHOOKS_SQL, HOOK_LOG, accepted_webhooks, counts_by_repo
 from ciflow.sources.logs import read_table
 
 BUILD_LOG = "build_log"
@@ -140,3 +141,45 @@ def build_webhook_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
         F.col("name").alias("repo"), webhooks.alias("webhooks"), built.alias("builds"), "last_number",
         (webhooks - built).alias("difference"),
     )
+
+
+# DuckDB SQL stating what the jobs above return, over views named hook_log and build_log.
+DECODED_BUILDS_SQL = decoded_builds("build_log")
+RECORDED_BUILDS_SQL = f"""
+SELECT DISTINCT ON (log_partition, log_offset) key, number, repo, log_partition, log_offset
+FROM ({DECODED_BUILDS_SQL}) WHERE reason IS NULL AND key IS NOT NULL"""
+
+BUILD_NUMBERING_SQL = f"""
+SELECT repo, row_number() OVER (PARTITION BY repo ORDER BY ts, log_partition, log_offset) AS number,
+       log_partition, log_offset, ts
+FROM ({ACCEPTED_WEBHOOKS_SQL})"""
+BUILD_HISTORY_SQL = f"""
+SELECT repo, count(*) AS builds, count(*) AS last_number, min(ts) AS first_ts, max(ts) AS last_ts,
+       list(number ORDER BY number) FILTER (WHERE number > count_all - 10) AS recent
+FROM (SELECT *, count(*) OVER (PARTITION BY repo) AS count_all FROM ({BUILD_NUMBERING_SQL})) GROUP BY repo"""
+BUILD_LOG_DECODE_SQL = f"SELECT key, number, repo, reason, log_partition, log_offset, ts FROM ({DECODED_BUILDS_SQL})"
+BUILD_LOG_HISTORY_SQL = f"""
+SELECT key, count(*) AS builds, max(number) AS last_number, count(DISTINCT number) AS distinct_numbers,
+       list_sort(list_slice(list_sort(list_distinct(list(number)), 'DESC'), 1, 10)) AS recent
+FROM ({RECORDED_BUILDS_SQL}) GROUP BY key"""
+BUILD_NUMBER_GAPS_SQL = f"""
+SELECT * FROM (
+  SELECT b.key,
+         coalesce(max(number) FILTER (WHERE number > 0) - min(number) FILTER (WHERE number > 0) + 1
+                  - count(DISTINCT number) FILTER (WHERE number > 0), 0) AS missing,
+         (SELECT count(*) FROM (SELECT number FROM ({RECORDED_BUILDS_SQL}) r WHERE r.key = b.key
+                                GROUP BY number HAVING count(*) > 1)) AS reused,
+         count(*) FILTER (WHERE number <= 0) AS nonpositive,
+         count(*) FILTER (WHERE repo <> key) AS "foreign"
+  FROM ({RECORDED_BUILDS_SQL}) b GROUP BY b.key)
+WHERE missing > 0 OR reused > 0 OR nonpositive > 0 OR "foreign" > 0"""
+BUILD_WEBHOOK_RECONCILIATION_SQL = f"""
+SELECT coalesce(h.repo, b.key) AS repo, coalesce(h.webhooks, 0) AS webhooks, coalesce(b.builds, 0) AS builds,
+       b.last_number, coalesce(h.webhooks, 0) - coalesce(b.builds, 0) AS difference
+FROM (SELECT repo, count(*) AS webhooks FROM ({ACCEPTED_WEBHOOKS_SQL}) GROUP BY repo) h
+FULL OUTER JOIN (SELECT key, count(*) AS builds, max(number) AS last_number FROM ({RECORDED_BUILDS_SQL}) GROUP BY key) b
+ON h.repo = b.key"""
+BUILD_NUMBERING_JOB_SQL = f"""
+SELECT repo AS key, number, '{{"number":' || number || ',"webhook":' || json_object('repo', repo)::VARCHAR || '}}' AS value,
+       log_partition, log_offset, ts
+FROM ({BUILD_NUMBERING_SQL})"""

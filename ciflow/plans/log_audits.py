@@ -91,3 +91,23 @@ def offset_audit(log: DataFrame) -> DataFrame:
 def webhook_log_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-partition completeness summary of the webhook log."""
     return offset_audit(read_table(spark, data_dir, HOOK_LOG))
+
+
+# DuckDB SQL stating what the jobs above return, over a view named hook_log.
+WEBHOOK_REDELIVERIES_SQL = """
+SELECT log_partition, log_offset, count(*) AS copies,
+       count(DISTINCT (coalesce(key, chr(0)), coalesce(value, chr(0)), ts, key IS NULL, value IS NULL)) = 1 AS identical
+FROM hook_log GROUP BY log_partition, log_offset HAVING count(*) > 1"""
+WEBHOOK_LATE_RECORDS_SQL = """
+SELECT log_partition, log_offset, key, ts, date_diff('microsecond', ts, prior) AS lateness_us
+FROM (SELECT *, max(ts) OVER (PARTITION BY log_partition ORDER BY log_offset
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
+      FROM (SELECT DISTINCT ON (log_partition, log_offset) * FROM hook_log))
+WHERE ts < prior"""
+WEBHOOK_LOG_OFFSET_AUDIT_SQL = """
+SELECT log_partition, count(*) AS rows, count(DISTINCT log_offset) AS records,
+       count(*) - count(DISTINCT log_offset) AS repeats,
+       min(log_offset) AS first_offset, max(log_offset) AS last_offset,
+       max(log_offset) - min(log_offset) + 1 - count(DISTINCT log_offset) AS missing,
+       count(*) FILTER (WHERE key IS NULL) AS null_keys, min(ts) AS first_ts, max(ts) AS last_ts
+FROM hook_log GROUP BY log_partition"""

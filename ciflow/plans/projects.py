@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ciflow.functions.forms import form_error
 from ciflow.functions.payloads import decode_projects, encode_project
 from ciflow.operators.latest import latest_per_key
+from ciflow.plans.reference_sql import decoded_single_field
 from ciflow.session import fresh_dir
 from ciflow.sources.logs import publish, read_table
 
@@ -173,3 +174,56 @@ def project_intake_job(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def _checked_forms(forms: DataFrame) -> DataFrame:
     return forms.select("submission_id", "repo", "submitted_at", form_error(F.col("repo")).alias("error"))
+
+
+# DuckDB SQL stating what the jobs above return, over views named like the tables.
+DECODED_PROJECTS_SQL = f"""
+SELECT * EXCLUDE (reason),
+  CASE WHEN value IS NULL THEN 'delete' WHEN reason IS NOT NULL THEN 'reject' ELSE 'upsert' END AS kind,
+  CASE WHEN value IS NOT NULL THEN reason END AS reason
+FROM ({decoded_single_field("project_log", "name", "name")})"""
+LATEST_CHANGES_SQL = f"""
+SELECT key, name, kind, ts, log_offset, log_partition FROM ({DECODED_PROJECTS_SQL})
+WHERE key IS NOT NULL AND kind IN ('upsert', 'delete')
+QUALIFY row_number() OVER (PARTITION BY key ORDER BY log_offset DESC, log_partition DESC) = 1"""
+PROJECT_TABLE_SQL = f"SELECT key, name, log_offset FROM ({LATEST_CHANGES_SQL}) WHERE kind = 'upsert'"
+PROJECT_LOG_DECODE_SQL = (
+    f"SELECT key, name, kind, reason, log_partition, log_offset, ts FROM ({DECODED_PROJECTS_SQL})"
+)
+PROJECT_LOG_COMPACT_SQL = f"""
+SELECT key, CASE WHEN kind = 'upsert' THEN json_object('name', name)::VARCHAR END AS value,
+       log_partition, log_offset, ts
+FROM ({LATEST_CHANGES_SQL})"""
+PROJECT_NAME_MISMATCH_SQL = f"SELECT key, name, log_offset FROM ({PROJECT_TABLE_SQL}) WHERE name <> key"
+PROJECT_KEY_HISTORY_SQL = f"""
+SELECT key, count(*) FILTER (WHERE kind = 'upsert') AS upserts, count(*) FILTER (WHERE kind = 'delete') AS deletes,
+       count(*) FILTER (WHERE kind = 'reject') AS rejects, min(log_offset) AS first_offset, max(log_offset) AS last_offset,
+       coalesce(arg_max(kind = 'upsert', (log_offset, log_partition)) FILTER (WHERE kind <> 'reject'), false) AS live
+FROM (SELECT DISTINCT ON (log_partition, log_offset) * FROM ({DECODED_PROJECTS_SQL}) WHERE key IS NOT NULL)
+GROUP BY key"""
+PROJECT_REQUEST_COUNTS_SQL = """
+SELECT key, count(*) AS requests, count(DISTINCT (log_partition, log_offset)) AS records,
+       min(ts) AS first_ts, max(ts) AS last_ts
+FROM request_log GROUP BY key"""
+UNREGISTERED_REQUESTS_SQL = f"""
+SELECT r.key, r.requests, r.last_request_ts, CASE WHEN l.kind = 'delete' THEN 'deleted' ELSE 'absent' END AS status
+FROM (SELECT key, count(*) AS requests, max(ts) AS last_request_ts FROM request_log GROUP BY key) r
+LEFT JOIN ({LATEST_CHANGES_SQL}) l ON r.key = l.key
+WHERE l.kind IS NULL OR l.kind = 'delete'"""
+FORM_ERROR_SQL = (
+    "CASE WHEN repo IS NULL OR repo = '' THEN 'required' "
+    r"WHEN length(regexp_replace(repo, '[\x{10000}-\x{10FFFF}]', 'xx', 'g')) > 100 THEN 'too_long' END"
+)
+PROJECT_REQUEST_VALIDATION_SQL = f"SELECT submission_id, repo, {FORM_ERROR_SQL} AS error FROM project_forms"
+FORM_ERROR_COUNTS_SQL = f"""
+SELECT CAST(submitted_at AS DATE) AS day, coalesce({FORM_ERROR_SQL}, 'valid') AS outcome, count(*) AS posts
+FROM project_forms GROUP BY ALL"""
+PROJECT_TABLE_JOB_SQL = f"SELECT key, name FROM ({PROJECT_TABLE_SQL})"
+PROJECT_CHANGE_STREAM_SQL = f"SELECT key, name, kind = 'delete' AS deleted FROM ({LATEST_CHANGES_SQL})"
+PROJECT_REGISTRY_STATEFUL_SQL = """
+SELECT key, value AS name FROM request_log
+QUALIFY row_number() OVER (PARTITION BY key ORDER BY log_offset DESC, log_partition DESC) = 1"""
+PROJECT_REGISTRY_JOB_SQL = """
+SELECT key, CASE WHEN value IS NOT NULL THEN json_object('name', value)::VARCHAR END AS value,
+       log_partition, log_offset, ts
+FROM request_log"""

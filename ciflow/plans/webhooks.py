@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ciflow.functions.payloads import decode_webhooks, encode_webhook
 from ciflow.operators.components import connected_components
 from ciflow.operators.sketches import approx_distinct, heavy_hitters, value_quantiles
+from ciflow.plans.reference_sql import decoded_single_field
 from ciflow.session import fresh_dir
 from ciflow.sources.logs import publish, read_table
 
@@ -145,3 +146,36 @@ def repo_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.join(sizes, "component").select(
         F.col("vertex").alias("name"), F.col("component").alias("group_id"), "group_size"
     )
+
+
+# DuckDB SQL stating what the jobs above return, over a view named hook_log.
+DECODED_WEBHOOKS_SQL = decoded_single_field("hook_log", "repo", "repo")
+ACCEPTED_WEBHOOKS_SQL = f"SELECT * FROM ({DECODED_WEBHOOKS_SQL}) WHERE reason IS NULL"
+
+WEBHOOK_LOG_DECODE_SQL = (
+    f"SELECT log_partition, log_offset, key, repo, reason, ts FROM ({DECODED_WEBHOOKS_SQL})"
+)
+WEBHOOK_COUNT_BY_REPO_SQL = f"SELECT repo, count(*) AS webhook_count FROM ({ACCEPTED_WEBHOOKS_SQL}) GROUP BY repo"
+WEBHOOK_COUNT_BY_KEY_SQL = (
+    f"SELECT key, count(*) AS webhook_count FROM ({ACCEPTED_WEBHOOKS_SQL}) WHERE key IS NOT NULL GROUP BY key"
+)
+WEBHOOK_DAILY_COUNTS_SQL = (
+    f"SELECT repo, CAST(ts AS DATE) AS day, count(*) AS webhook_count FROM ({ACCEPTED_WEBHOOKS_SQL}) GROUP BY ALL"
+)
+WEBHOOK_TOP_REPOS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY webhook_count DESC, repo) AS INTEGER) AS rank, repo, webhook_count
+FROM ({WEBHOOK_COUNT_BY_REPO_SQL}) ORDER BY webhook_count DESC, repo LIMIT 10"""
+WEBHOOK_REJECT_COUNTS_SQL = f"""
+SELECT day, reason, rows AS rejected, rows / sum(rows) OVER (PARTITION BY day) AS share
+FROM (SELECT CAST(ts AS DATE) AS day, reason, count(*) AS rows FROM ({DECODED_WEBHOOKS_SQL}) GROUP BY ALL)
+QUALIFY reason IS NOT NULL"""
+WEBHOOK_KEY_MISMATCH_SQL = f"""
+SELECT key, repo, count(*) AS deliveries, min(ts) AS first_ts, max(ts) AS last_ts
+FROM ({ACCEPTED_WEBHOOKS_SQL}) WHERE key IS NOT NULL AND key <> repo GROUP BY key, repo"""
+REPO_ALIAS_GROUPS_SQL = f"""
+WITH RECURSIVE links AS (
+  SELECT DISTINCT key AS a, repo AS b FROM ({ACCEPTED_WEBHOOKS_SQL}) WHERE key IS NOT NULL AND key <> repo
+), edges AS (SELECT a, b FROM links UNION SELECT b, a FROM links),
+reach(v, w) AS (SELECT a, b FROM edges UNION SELECT r.v, e.b FROM reach r JOIN edges e ON r.w = e.a),
+groups AS (SELECT v AS name, least(v, min(w)) AS group_id FROM reach GROUP BY v)
+SELECT name, group_id, count(*) OVER (PARTITION BY group_id) AS group_size FROM groups"""
