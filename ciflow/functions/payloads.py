@@ -39,7 +39,8 @@ def json_document(value: Column) -> Column:
     The parser reads the first document of a text and ignores what follows, so
     two wrapped parses decide whether anything follows it: ``[value]`` must hold
     exactly one element, and ``{"k":value}`` must close right after it (this
-    second check catches a stray ``]`` that would close the first wrapper early).
+    second check catches a stray ``]`` that would close the first wrapper early,
+    so it is skipped for values without one).
     Prefer :func:`with_json_document`, which parses each value once.
     """
     wrapped = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
@@ -48,14 +49,42 @@ def json_document(value: Column) -> Column:
 
 def _document_of(wrapped: Column, value: Column) -> Column:
     single = _variant(wrapped, "$[0]").isNotNull() & _variant(wrapped, "$[1]").isNull()
-    closed = F.json_object_keys(F.concat(F.lit('{"k":'), value, F.lit("}"))).isNotNull()
+    closed = (F.instr(value, "]") == 0) | F.json_object_keys(F.concat(F.lit('{"k":'), value, F.lit("}"))).isNotNull()
     return F.when(single & closed, _variant(wrapped, "$[0]"))
 
 
+def settle(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Returns ``cols`` through a one-row generator so each is evaluated once per row.
+
+    The optimizer moves a filter below a projection by copying the projected
+    expression into the filter; for a decoded field that would parse the JSON
+    again, once per reference.  A filter on a generator's output stays above the
+    generator, while filters on the other columns still reach the scan.
+    """
+    others = [c for c in df.columns if c not in cols]
+    return df.select(*others, F.inline(F.array(F.struct(*cols))))
+
+
+def spread_small(df: DataFrame) -> DataFrame:
+    """Spreads a batch input over all cores when it arrives in fewer partitions than that.
+
+    Decoding is the costly step of every job; a small log stored as one Parquet
+    row group would otherwise be decoded by a single task.  A large log already
+    has many more splits than cores and is left as it is, so at scale this adds
+    no shuffle.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def with_json_document(df: DataFrame, value: str = "value", out: str = "_doc") -> DataFrame:
     """Adds ``out``, the VARIANT of ``value`` when it is exactly one JSON document."""
     df.sparkSession.conf.set(ALLOW_DUPLICATE_KEYS, "true")
-    staged = df.withColumn("_wrapped", F.try_parse_json(F.concat(F.lit("["), F.col(value), F.lit("]"))))
+    staged = spread_small(df).withColumn("_wrapped", F.try_parse_json(F.concat(F.lit("["), F.col(value), F.lit("]"))))
     return staged.withColumn(out, _document_of(F.col("_wrapped"), F.col(value))).drop("_wrapped")
 
 
@@ -70,7 +99,7 @@ def decode_webhooks(log: DataFrame, value: str = "value") -> DataFrame:
     )
     d = d.withColumn("reason", reason)
     d = d.withColumn("repo", F.when(F.col("reason").isNull(), F.variant_get("_repo_v", "$", "string")))
-    return d.drop("_doc", "_repo_v")
+    return settle(d.drop("_doc", "_repo_v"), ["repo", "reason"])
 
 
 def decode_projects(log: DataFrame, value: str = "value") -> DataFrame:
@@ -90,7 +119,7 @@ def decode_projects(log: DataFrame, value: str = "value") -> DataFrame:
     )
     d = d.withColumn("kind", kind)
     d = d.withColumn("name", F.when(F.col("kind") == "upsert", F.variant_get("_name_v", "$", "string")))
-    return d.drop("_doc", "_name_v")
+    return settle(d.drop("_doc", "_name_v"), ["name", "kind", "reason"])
 
 
 def decode_builds(log: DataFrame, value: str = "value") -> DataFrame:
@@ -119,7 +148,7 @@ def decode_builds(log: DataFrame, value: str = "value") -> DataFrame:
     ok = F.col("reason").isNull()
     d = d.withColumn("number", F.when(ok, F.variant_get("_num_v", "$", "bigint")))
     d = d.withColumn("repo", F.when(ok, F.variant_get("_repo_v", "$", "string")))
-    return d.drop("_doc", "_num_v", "_hook_v", "_hook_obj", "_repo_v")
+    return settle(d.drop("_doc", "_num_v", "_hook_v", "_hook_obj", "_repo_v"), ["number", "repo", "reason"])
 
 
 def encode_webhook(repo: Column) -> Column:
