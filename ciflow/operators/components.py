@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ciflow.session import work_root
+from ciflow.session import fresh_dir
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 200) -> DataFrame:
@@ -16,20 +16,28 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     (pointer jumping), so long chains converge in few rounds.  Labels only
     decrease and always name a vertex of the same component; at the fixed point
     every edge joins equal labels, which is then the component's least vertex.
-    Every round's labels are checkpointed to the shared checkpoint folder, which
-    cuts the lineage and survives lost executors.
+    Every round's labels are written as a table under the shared checkpoint
+    folder and read back: that cuts the lineage, survives lost executors, and
+    starts each round from the table's real size rather than an estimate that
+    would compound over the rounds.
     """
-    work_root(edges.sparkSession)
+    spark = edges.sparkSession
+    folder = fresh_dir(spark, "components")
+
+    def settle(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
     pairs = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).filter(
         F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b"))
     )
     both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both = both.checkpoint()
+    both = settle(both, "edges")
     labels = both.groupBy("a").agg(F.min("b").alias("m")).select(
         F.col("a").alias("v"), F.least(F.col("a"), F.col("m")).alias("label")
     )
-    labels = labels.checkpoint()
-    for _ in range(max_rounds):
+    labels = settle(labels, "labels-0")
+    for round_no in range(1, max_rounds + 1):
         offered = (
             both.join(labels.select(F.col("v").alias("b"), F.col("label").alias("nl")), "b")
             .groupBy("a")
@@ -42,7 +50,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
         jumped = moved.join(target, moved["label"] == target["t"], "left").select(
             "v", F.least(F.col("label"), F.col("tl")).alias("label")
         )
-        jumped = jumped.checkpoint()
+        jumped = settle(jumped, f"labels-{round_no}")
         changed = jumped.alias("n").join(labels.alias("o"), "v").filter(F.col("n.label") != F.col("o.label")).limit(1).count()
         labels = jumped
         if changed == 0:
