@@ -71,3 +71,14 @@ def webhook_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out, checkpoint = fresh_dir(spark, "webhook_counts"), fresh_dir(spark, "webhook_counts_ck")
     wait_all(start_webhook_counts(spark, table_path(data_dir, "hook_log"), out, checkpoint))
     return read_counts(spark, out)
+
+
+def webhook_count_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the count stream over the whole log, then read the counts from its state store.
+
+    This is how another job reads the running counts without the count table:
+    the state of the last committed micro-batch, straight from the checkpoint.
+    """
+    out, checkpoint = fresh_dir(spark, "webhook_counts"), fresh_dir(spark, "webhook_counts_ck")
+    wait_all(start_webhook_counts(spark, table_path(data_dir, "hook_log"), out, checkpoint))
+    return read_count_state(spark, checkpoint)

@@ -44,6 +44,7 @@ CASES = [
 
 STREAM_CASES = [
     (webhook_counts.webhook_count_job, webhooks.WEBHOOK_COUNT_BY_REPO_SQL),
+    (webhook_counts.webhook_count_state, webhooks.WEBHOOK_COUNT_BY_REPO_SQL),
     (streaming_builds.build_numbering_job, builds.BUILD_NUMBERING_JOB_SQL),
     (registry.project_table_job, projects.PROJECT_TABLE_JOB_SQL),
     (registry.project_change_stream, projects.PROJECT_CHANGE_STREAM_SQL),
