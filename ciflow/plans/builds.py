@@ -15,7 +15,7 @@ from ciflow.functions.payloads import decode_builds, encode_build
 from ciflow.operators.ordered import number_within_groups
 from ciflow.plans.reference_sql import decoded_builds
 from ciflow.plans.webhooks import ACCEPTED_WEBHOOKS_SQL, HOOK_LOG, accepted_webhooks, counts_by_repo
-from ciflow.sources.logs import read_table
+from ciflow.sources.logs import read_log
 
 BUILD_LOG = "build_log"
 BUILD_ORDER = ["ts", "log_partition", "log_offset"]
@@ -36,7 +36,7 @@ def number_builds(log: DataFrame) -> DataFrame:
 
 def build_numbering(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch numbering of the webhook log's accepted webhooks as builds."""
-    return number_builds(read_table(spark, data_dir, HOOK_LOG))
+    return number_builds(read_log(spark, data_dir, HOOK_LOG))
 
 
 def build_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def build_history(spark: SparkSession, data_dir: str) -> DataFrame:
     Numbers run 1..n per repository, so all of this follows from the count and
     the ts range without numbering: build 1 has the least ts, build n the greatest.
     """
-    accepted = accepted_webhooks(read_table(spark, data_dir, HOOK_LOG))
+    accepted = accepted_webhooks(read_log(spark, data_dir, HOOK_LOG))
     per_repo = accepted.groupBy("repo").agg(
         F.count(F.lit(1)).alias("builds"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
     )
@@ -57,13 +57,13 @@ def build_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_log_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every build log row typed as a build (number, repo) or a reject with a reason."""
-    decoded = decode_builds(read_table(spark, data_dir, BUILD_LOG))
+    decoded = decode_builds(read_log(spark, data_dir, BUILD_LOG))
     return decoded.select("key", "number", "repo", "reason", "log_partition", "log_offset", "ts")
 
 
 def build_log_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted build log rows re-encoded in the canonical nested JSON form; extra fields dropped."""
-    decoded = decode_builds(read_table(spark, data_dir, BUILD_LOG)).filter(F.col("reason").isNull())
+    decoded = decode_builds(read_log(spark, data_dir, BUILD_LOG)).filter(F.col("reason").isNull())
     return decoded.select(
         "key", encode_build(F.col("number"), F.col("repo")).alias("value"), "log_partition", "log_offset", "ts"
     )
@@ -91,7 +91,7 @@ def latest_numbers(builds: DataFrame, top: int = RECENT) -> DataFrame:
 
 def build_log_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per key of the recorded build log: builds, highest number, distinct numbers, ten latest numbers."""
-    builds = recorded_builds(read_table(spark, data_dir, BUILD_LOG))
+    builds = recorded_builds(read_log(spark, data_dir, BUILD_LOG))
     per_number = builds.groupBy("key", "number").agg(F.count(F.lit(1)).alias("_records"))
     per_key = per_number.groupBy("key").agg(
         F.sum("_records").alias("builds"),
@@ -105,7 +105,7 @@ def build_log_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numbering faults per key: missing and reused numbers, non-positive numbers, foreign payloads."""
-    builds = recorded_builds(read_table(spark, data_dir, BUILD_LOG))
+    builds = recorded_builds(read_log(spark, data_dir, BUILD_LOG))
     per_number = builds.groupBy("key", "number").agg(
         F.count(F.lit(1)).alias("_records"),
         F.count_if(F.col("repo") != F.col("key")).alias("_foreign"),
@@ -129,10 +129,10 @@ def build_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_webhook_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Webhooks received against builds recorded, per repository, to find lagging or leading ones."""
-    hooks = counts_by_repo(read_table(spark, data_dir, HOOK_LOG)).select(
+    hooks = counts_by_repo(read_log(spark, data_dir, HOOK_LOG)).select(
         F.col("repo").alias("name"), F.col("webhook_count").alias("webhooks")
     )
-    builds = recorded_builds(read_table(spark, data_dir, BUILD_LOG))
+    builds = recorded_builds(read_log(spark, data_dir, BUILD_LOG))
     recorded = builds.groupBy("key").agg(F.count(F.lit(1)).alias("builds"), F.max("number").alias("last_number"))
     joined = hooks.join(recorded.withColumnRenamed("key", "name"), "name", "full_outer")
     webhooks = F.coalesce(F.col("webhooks"), F.lit(0))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ciflow.operators.ordered import running_max_before
 from ciflow.session import fresh_dir
-from ciflow.sources.logs import ENVELOPE_COLUMNS, read_table
+from ciflow.sources.logs import ENVELOPE_COLUMNS, read_log
 
 HOOK_LOG = "hook_log"
 RECORD = ["log_partition", "log_offset"]
@@ -32,7 +32,7 @@ def redeliveries(log: DataFrame) -> DataFrame:
 
 def webhook_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Webhook records delivered more than once, to size at-least-once duplication."""
-    return redeliveries(read_table(spark, data_dir, HOOK_LOG))
+    return redeliveries(read_log(spark, data_dir, HOOK_LOG))
 
 
 def dedupe_log(log: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def dedupe_log(log: DataFrame) -> DataFrame:
 def webhook_log_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write a copy of the webhook log to ``out_dir`` with every record once."""
     out = out_dir or fresh_dir(spark, "webhook_log_dedup")
-    dedupe_log(read_table(spark, data_dir, HOOK_LOG)).write.mode("overwrite").parquet(out)
+    dedupe_log(read_log(spark, data_dir, HOOK_LOG)).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 
@@ -65,7 +65,7 @@ def late_records(log: DataFrame) -> DataFrame:
 
 def webhook_late_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late webhook records with their lateness in microseconds."""
-    return late_records(read_table(spark, data_dir, HOOK_LOG))
+    return late_records(read_log(spark, data_dir, HOOK_LOG))
 
 
 def offset_audit(log: DataFrame) -> DataFrame:
@@ -90,7 +90,7 @@ def offset_audit(log: DataFrame) -> DataFrame:
 
 def webhook_log_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-partition completeness summary of the webhook log."""
-    return offset_audit(read_table(spark, data_dir, HOOK_LOG))
+    return offset_audit(read_log(spark, data_dir, HOOK_LOG))
 
 
 # DuckDB SQL stating what the jobs above return, over a view named hook_log.

@@ -16,7 +16,7 @@ from ciflow.functions.payloads import decode_projects, encode_project
 from ciflow.operators.latest import latest_per_key
 from ciflow.plans.reference_sql import decoded_single_field
 from ciflow.session import fresh_dir
-from ciflow.sources.logs import publish, read_table
+from ciflow.sources.logs import publish, read_log, read_table
 
 PROJECT_LOG = "project_log"
 REQUEST_LOG = "request_log"
@@ -42,12 +42,12 @@ def live_registry(log: DataFrame) -> DataFrame:
 
 def project_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot of the project registry from its changelog."""
-    return live_registry(read_table(spark, data_dir, PROJECT_LOG))
+    return live_registry(read_log(spark, data_dir, PROJECT_LOG))
 
 
 def project_log_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every changelog row typed as an upsert (with its name), a delete, or a reject with a reason."""
-    decoded = decode_projects(read_table(spark, data_dir, PROJECT_LOG))
+    decoded = decode_projects(read_log(spark, data_dir, PROJECT_LOG))
     return decoded.select("key", "name", "kind", "reason", "log_partition", "log_offset", "ts")
 
 
@@ -62,13 +62,13 @@ def compact_changelog(log: DataFrame) -> DataFrame:
 def project_log_compact(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the compacted project changelog to ``out_dir``, tombstones included."""
     out = out_dir or fresh_dir(spark, "project_log_compact")
-    compact_changelog(read_table(spark, data_dir, PROJECT_LOG)).write.mode("overwrite").parquet(out)
+    compact_changelog(read_log(spark, data_dir, PROJECT_LOG)).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 
 def project_name_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live registry entries whose project name differs from the repository key."""
-    live = live_registry(read_table(spark, data_dir, PROJECT_LOG))
+    live = live_registry(read_log(spark, data_dir, PROJECT_LOG))
     return live.filter(F.col("name") != F.col("key"))
 
 
@@ -102,7 +102,7 @@ def key_history(log: DataFrame) -> DataFrame:
 
 def project_key_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each repository's changelog history and whether it is live now."""
-    return key_history(read_table(spark, data_dir, PROJECT_LOG))
+    return key_history(read_log(spark, data_dir, PROJECT_LOG))
 
 
 def request_counts(requests: DataFrame) -> DataFrame:
@@ -117,7 +117,7 @@ def request_counts(requests: DataFrame) -> DataFrame:
 
 def project_request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create requests per repository, to see repeated and popular requests."""
-    return request_counts(read_table(spark, data_dir, REQUEST_LOG))
+    return request_counts(read_log(spark, data_dir, REQUEST_LOG))
 
 
 def unregistered(requests: DataFrame, changelog: DataFrame) -> DataFrame:
@@ -131,7 +131,7 @@ def unregistered(requests: DataFrame, changelog: DataFrame) -> DataFrame:
 
 def unregistered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repositories that were requested but are not live in the registry (lost or deleted)."""
-    return unregistered(read_table(spark, data_dir, REQUEST_LOG), read_table(spark, data_dir, PROJECT_LOG))
+    return unregistered(read_log(spark, data_dir, REQUEST_LOG), read_log(spark, data_dir, PROJECT_LOG))
 
 
 def validate_forms(forms: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from ciflow.operators.components import connected_components
 from ciflow.operators.sketches import approx_distinct, heavy_hitters, value_quantiles
 from ciflow.plans.reference_sql import decoded_single_field
 from ciflow.session import fresh_dir
-from ciflow.sources.logs import publish, read_table
+from ciflow.sources.logs import publish, read_log
 
 HOOK_LOG = "hook_log"
 
@@ -38,12 +38,12 @@ def counts_by_key(log: DataFrame) -> DataFrame:
 
 def webhook_count_by_repo(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many webhooks each repository has received, over the whole log."""
-    return counts_by_repo(read_table(spark, data_dir, HOOK_LOG))
+    return counts_by_repo(read_log(spark, data_dir, HOOK_LOG))
 
 
 def webhook_count_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Webhook counts per record key, exactly as the service's keyed count groups them."""
-    return counts_by_key(read_table(spark, data_dir, HOOK_LOG))
+    return counts_by_key(read_log(spark, data_dir, HOOK_LOG))
 
 
 def webhook_log_decode(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -53,7 +53,7 @@ def webhook_log_decode(spark: SparkSession, data_dir: str, out_dir: str | None =
     (``outcome=rejected``) is the quarantine that producers are asked to fix.
     """
     out = out_dir or fresh_dir(spark, "webhook_log_decode")
-    decoded = decode_webhooks(read_table(spark, data_dir, HOOK_LOG)).select(
+    decoded = decode_webhooks(read_log(spark, data_dir, HOOK_LOG)).select(
         "log_partition", "log_offset", "key", "repo", "reason", "ts",
         F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected")).alias("outcome"),
     )
@@ -63,13 +63,13 @@ def webhook_log_decode(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def webhook_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted webhooks per repository per calendar day of the producer timestamp."""
-    accepted = accepted_webhooks(read_table(spark, data_dir, HOOK_LOG))
+    accepted = accepted_webhooks(read_log(spark, data_dir, HOOK_LOG))
     return accepted.groupBy("repo", F.to_date("ts").alias("day")).agg(F.count(F.lit(1)).alias("webhook_count"))
 
 
 def webhook_top_repos(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """The ``top`` repositories with the most accepted webhooks; ties by name."""
-    counts = counts_by_repo(read_table(spark, data_dir, HOOK_LOG))
+    counts = counts_by_repo(read_log(spark, data_dir, HOOK_LOG))
     leaders = counts.orderBy(F.desc("webhook_count"), F.asc("repo")).limit(top)
     rank = F.row_number().over(Window.orderBy(F.desc("webhook_count"), F.asc("repo")))
     return leaders.select(rank.alias("rank"), "repo", "webhook_count")
@@ -77,7 +77,7 @@ def webhook_top_repos(spark: SparkSession, data_dir: str, top: int = 10) -> Data
 
 def webhook_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected webhook records per day and reason, with their share of the day's rows."""
-    decoded = decode_webhooks(read_table(spark, data_dir, HOOK_LOG))
+    decoded = decode_webhooks(read_log(spark, data_dir, HOOK_LOG))
     per_day = decoded.groupBy(F.to_date("ts").alias("day"), "reason").agg(F.count(F.lit(1)).alias("rows"))
     total = F.sum("rows").over(Window.partitionBy("day"))
     return (
@@ -89,7 +89,7 @@ def webhook_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def webhook_key_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record keys that differ from their payload repository (mirrors, case or space variants)."""
-    accepted = accepted_webhooks(read_table(spark, data_dir, HOOK_LOG))
+    accepted = accepted_webhooks(read_log(spark, data_dir, HOOK_LOG))
     mismatched = accepted.filter(F.col("key").isNotNull() & (F.col("key") != F.col("repo")))
     return mismatched.groupBy("key", "repo").agg(
         F.count(F.lit(1)).alias("deliveries"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
@@ -103,7 +103,7 @@ def webhook_publish(spark: SparkSession, data_dir: str, out_dir: str | None = No
     ``{"repo":...}``, the partition a hash of the key, offsets in source order.
     """
     out = out_dir or fresh_dir(spark, "webhook_publish")
-    accepted = accepted_webhooks(read_table(spark, data_dir, HOOK_LOG))
+    accepted = accepted_webhooks(read_log(spark, data_dir, HOOK_LOG))
     rows = accepted.select(
         F.col("repo").alias("key"),
         encode_webhook(F.col("repo")).alias("value"),
@@ -117,27 +117,27 @@ def webhook_publish(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def webhook_distinct_repos_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct repositories (accepted rows) and distinct record keys (all rows), in small memory."""
-    decoded = decode_webhooks(read_table(spark, data_dir, HOOK_LOG))
+    decoded = decode_webhooks(read_log(spark, data_dir, HOOK_LOG))
     counted = decoded.select(F.when(F.col("reason").isNull(), F.col("repo")).alias("_repo"), "key")
     return approx_distinct(counted, {"distinct_repos": "_repo", "distinct_keys": "key"})
 
 
 def webhook_heavy_hitters_approx(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
     """Repositories taking at least ``share`` of accepted webhooks, found in one bounded-memory pass."""
-    accepted = accepted_webhooks(read_table(spark, data_dir, HOOK_LOG))
+    accepted = accepted_webhooks(read_log(spark, data_dir, HOOK_LOG))
     return heavy_hitters(accepted.select("repo"), "repo", share)
 
 
 def webhook_count_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median, 90th and 99th percentile of per-repository webhook counts, and the exact maximum."""
-    counts = counts_by_repo(read_table(spark, data_dir, HOOK_LOG))
+    counts = counts_by_repo(read_log(spark, data_dir, HOOK_LOG))
     quantiles = value_quantiles(counts, "webhook_count", [0.5, 0.9, 0.99, 1.0])
     return quantiles.select(F.col("p").cast("double").alias("p"), F.col("v").cast("long").alias("count_at_p"))
 
 
 def repo_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names linked as record key and payload repository, grouped transitively (mirrors, variants)."""
-    accepted = accepted_webhooks(read_table(spark, data_dir, HOOK_LOG))
+    accepted = accepted_webhooks(read_log(spark, data_dir, HOOK_LOG))
     links = accepted.filter(F.col("key").isNotNull() & (F.col("key") != F.col("repo"))).select(
         F.col("key").alias("src"), F.col("repo").alias("dst")
     ).distinct()

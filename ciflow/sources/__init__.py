@@ -4,10 +4,11 @@ from ciflow.sources.logs import (
     ENVELOPE,
     log_partition_of,
     publish,
+    read_log,
     read_log_stream,
     read_table,
     table_path,
     write_batch,
 )
 
-__all__ = ["ENVELOPE", "log_partition_of", "publish", "read_log_stream", "read_table", "table_path", "write_batch"]
+__all__ = ["ENVELOPE", "log_partition_of", "publish", "read_log", "read_log_stream", "read_table", "table_path", "write_batch"]

@@ -35,6 +35,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_log(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Batch read of the envelope log ``name`` of ``data_dir`` with the fixed envelope schema."""
+    return spark.read.schema(ENVELOPE).parquet(table_path(data_dir, name))
+
+
 def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of an envelope log with a fixed schema (no inference).
 
