@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ciflow.functions.forms import form_error
-from ciflow.functions.payloads import decode_builds, decode_projects, decode_webhooks
+from ciflow.functions.payloads import decode_builds, decode_webhooks
 from ciflow.plans import builds, log_audits, projects, webhooks
 from ciflow.plans.projects import live_registry
 from ciflow.sources.logs import read_table
@@ -36,8 +36,6 @@ def test_webhook_publish_is_a_keyed_log(spark):
     ids = Counter((r.log_partition, r.log_offset) for r in rows)
     assert max(ids.values()) == 1
     # offsets rise with the source order within each partition
-    source = {(r.repo, r.ts): None for r in accepted.collect()}
-    assert len(source) > 0
     by_partition = {}
     for r in sorted(rows, key=lambda r: (r.log_partition, r.log_offset)):
         by_partition.setdefault(r.log_partition, []).append(r.ts)

@@ -5,7 +5,6 @@ from __future__ import annotations
 import random
 from collections import Counter, defaultdict
 
-from pyspark.sql import functions as F
 
 from ciflow.operators.components import connected_components
 from ciflow.operators.latest import latest_per_key
