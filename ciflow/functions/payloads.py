@@ -75,10 +75,12 @@ def spread_small(df: DataFrame) -> DataFrame:
     """
     if df.isStreaming:
         return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # a session without access to the underlying RDD (Spark Connect)
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def with_json_document(df: DataFrame, value: str = "value", out: str = "_doc") -> DataFrame:

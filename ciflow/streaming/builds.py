@@ -13,10 +13,12 @@ A repository's rows of one micro-batch are numbered together in one task, so
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -26,6 +28,10 @@ from ciflow.session import fresh_dir
 from ciflow.sources.logs import ENVELOPE_COLUMNS, read_log_stream, table_path
 from ciflow.streaming.common import prepare_state, wait_all, with_trigger
 
+# The numbering function runs in Python workers; ship it with the job rather than
+# requiring this package to be installed on every executor.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 NUMBERED = "repo STRING, number BIGINT, log_partition INT, log_offset BIGINT, ts TIMESTAMP_NTZ"
 COUNTER = "last BIGINT"
 ORDER = ["ts", "log_partition", "log_offset"]
