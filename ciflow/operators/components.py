@@ -44,15 +44,14 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
             .agg(F.min("nl").alias("nl"))
         )
         moved = labels.join(offered.withColumnRenamed("a", "v"), "v", "left").select(
-            "v", F.least(F.col("label"), F.col("nl")).alias("label")
+            "v", F.col("label").alias("before"), F.least(F.col("label"), F.col("nl")).alias("label")
         )
         target = moved.select(F.col("v").alias("t"), F.col("label").alias("tl"))
         jumped = moved.join(target, moved["label"] == target["t"], "left").select(
-            "v", F.least(F.col("label"), F.col("tl")).alias("label")
+            "v", "before", F.least(F.col("label"), F.col("tl")).alias("label")
         )
-        jumped = settle(jumped, f"labels-{round_no}")
-        changed = jumped.alias("n").join(labels.alias("o"), "v").filter(F.col("n.label") != F.col("o.label")).limit(1).count()
-        labels = jumped
-        if changed == 0:
+        written = settle(jumped, f"labels-{round_no}")
+        labels = written.select("v", "label")
+        if written.filter(F.col("before") != F.col("label")).limit(1).count() == 0:
             return labels.select(F.col("v").alias("vertex"), F.col("label").alias("component"))
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

@@ -78,6 +78,14 @@ def test_form_rules_edges(spark):
     assert got == ["required", "required", None, None, "too_long", None, "too_long", None, None]
 
 
+def test_counts_do_not_depend_on_partitioning(spark):
+    log = read_table(spark, data_dir(ODD), "hook_log")
+    base = Counter(map(tuple, webhooks.counts_by_repo(log).collect()))
+    shuffled = log.repartition(13, "log_offset").sortWithinPartitions(F.rand(3))
+    assert Counter(map(tuple, webhooks.counts_by_repo(shuffled).collect())) == base
+    assert Counter(map(tuple, webhooks.counts_by_repo(log.coalesce(1)).collect())) == base
+
+
 def test_dedup_keeps_one_row_per_record(spark):
     out = _scratch() + "/dedup"
     deduped = log_audits.webhook_log_dedup(spark, data_dir(ODD), out)

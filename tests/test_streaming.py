@@ -106,6 +106,7 @@ def test_build_numbering_continues_after_restart(spark, scratch):
     os.makedirs(src)
 
     def piece(repos, first):
+        # made-up unkeyed webhooks for repositories a, b and c
         return pa.table(
             {"key": [None] * len(repos), "value": ['{"repo":"%s"}' % r for r in repos],
              "log_partition": [0] * len(repos), "log_offset": list(range(first, first + len(repos))),
@@ -141,6 +142,7 @@ def test_change_stream_emits_update_then_delete(spark, scratch):
     os.makedirs(src)
 
     def piece(values, first):
+        # made-up changelog records of one key: two upserts, then a delete
         return pa.table(
             {"key": ["a"] * len(values), "value": values, "log_partition": [0] * len(values),
              "log_offset": list(range(first, first + len(values))),
