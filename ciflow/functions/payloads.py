@@ -83,6 +83,19 @@ def spread_small(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if splits < cores else df
 
 
+def fail_on_reject(decoded: DataFrame, reason: str = "reason") -> DataFrame:
+    """Stops the job at the first rejected row instead of keeping it, naming its position.
+
+    This is the strict mode: a log that must hold only valid payloads fails
+    loudly rather than quarantining.
+    """
+    message = F.format_string(
+        "undecodable value at log_partition %s, log_offset %s: %s",
+        F.col("log_partition"), F.col("log_offset"), F.col(reason),
+    )
+    return decoded.filter(F.when(F.col(reason).isNotNull(), F.raise_error(message)).otherwise(F.lit(True)))
+
+
 def with_json_document(df: DataFrame, value: str = "value", out: str = "_doc") -> DataFrame:
     """Adds ``out``, the VARIANT of ``value`` when it is exactly one JSON document."""
     df.sparkSession.conf.set(ALLOW_DUPLICATE_KEYS, "true")
@@ -90,8 +103,11 @@ def with_json_document(df: DataFrame, value: str = "value", out: str = "_doc") -
     return staged.withColumn(out, _document_of(F.col("_wrapped"), F.col(value))).drop("_wrapped")
 
 
-def decode_webhooks(log: DataFrame, value: str = "value") -> DataFrame:
-    """Adds ``repo`` (the payload's ``repo`` string) and ``reason`` (null when accepted)."""
+def decode_webhooks(log: DataFrame, value: str = "value", strict: bool = False) -> DataFrame:
+    """Adds ``repo`` (the payload's ``repo`` string) and ``reason`` (null when accepted).
+
+    With ``strict`` the job fails on the first rejected row (see :func:`fail_on_reject`).
+    """
     d = with_json_document(log, value).withColumn("_repo_v", _variant("_doc", "$.repo"))
     reason = (
         F.when(F.col(value).isNull(), F.lit("null_value"))
@@ -101,11 +117,15 @@ def decode_webhooks(log: DataFrame, value: str = "value") -> DataFrame:
     )
     d = d.withColumn("reason", reason)
     d = d.withColumn("repo", F.when(F.col("reason").isNull(), F.variant_get("_repo_v", "$", "string")))
-    return settle(d.drop("_doc", "_repo_v"), ["repo", "reason"])
+    out = settle(d.drop("_doc", "_repo_v"), ["repo", "reason"])
+    return fail_on_reject(out) if strict else out
 
 
-def decode_projects(log: DataFrame, value: str = "value") -> DataFrame:
-    """Adds ``name``, ``kind`` ('upsert', 'delete' for a null value, 'reject') and ``reason``."""
+def decode_projects(log: DataFrame, value: str = "value", strict: bool = False) -> DataFrame:
+    """Adds ``name``, ``kind`` ('upsert', 'delete' for a null value, 'reject') and ``reason``.
+
+    With ``strict`` the job fails on the first rejected row; deletes are not rejects.
+    """
     d = with_json_document(log, value).withColumn("_name_v", _variant("_doc", "$.name"))
     reason = (
         F.when(F.col(value).isNull(), F.lit(None).cast("string"))
@@ -121,15 +141,16 @@ def decode_projects(log: DataFrame, value: str = "value") -> DataFrame:
     )
     d = d.withColumn("kind", kind)
     d = d.withColumn("name", F.when(F.col("kind") == "upsert", F.variant_get("_name_v", "$", "string")))
-    return settle(d.drop("_doc", "_name_v"), ["name", "kind", "reason"])
+    out = settle(d.drop("_doc", "_name_v"), ["name", "kind", "reason"])
+    return fail_on_reject(out) if strict else out
 
 
-def decode_builds(log: DataFrame, value: str = "value") -> DataFrame:
+def decode_builds(log: DataFrame, value: str = "value", strict: bool = False) -> DataFrame:
     """Adds ``number`` (a JSON integer in BIGINT range), ``repo`` (``webhook.repo``) and ``reason``.
 
     A field that is absent, including ``repo`` of an object ``webhook``, is a
     missing field; one of another type, including a ``webhook`` that is not an
-    object, is a wrong type.
+    object, is a wrong type.  With ``strict`` the job fails on the first rejected row.
     """
     d = (
         with_json_document(log, value)
@@ -150,7 +171,8 @@ def decode_builds(log: DataFrame, value: str = "value") -> DataFrame:
     ok = F.col("reason").isNull()
     d = d.withColumn("number", F.when(ok, F.variant_get("_num_v", "$", "bigint")))
     d = d.withColumn("repo", F.when(ok, F.variant_get("_repo_v", "$", "string")))
-    return settle(d.drop("_doc", "_num_v", "_hook_v", "_hook_obj", "_repo_v"), ["number", "repo", "reason"])
+    out = settle(d.drop("_doc", "_num_v", "_hook_v", "_hook_obj", "_repo_v"), ["number", "repo", "reason"])
+    return fail_on_reject(out) if strict else out
 
 
 def encode_webhook(repo: Column) -> Column:

@@ -57,6 +57,35 @@ def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     return reader.parquet(path)
 
 
+def read_kafka_log(spark: SparkSession, servers: str, topic: str, stream: bool = True) -> DataFrame:
+    """A Kafka topic in the envelope schema (needs the Kafka connector on the classpath).
+
+    The broker's partition and offset become ``log_partition`` and
+    ``log_offset``; its timestamp becomes ``ts``.  A stream starts from the
+    earliest offset, so a fresh checkpoint replays the topic.
+    """
+    reader = spark.readStream if stream else spark.read
+    records = (
+        reader.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("subscribe", topic)
+        .option("startingOffsets", "earliest")
+        .load()
+    )
+    return records.select(
+        F.col("key").cast("string").alias("key"),
+        F.col("value").cast("string").alias("value"),
+        F.col("partition").alias("log_partition"),
+        F.col("offset").alias("log_offset"),
+        F.col("timestamp").cast("timestamp_ntz").alias("ts"),
+    )
+
+
+def to_kafka_records(log: DataFrame) -> DataFrame:
+    """Envelope rows as records for the Kafka sink (key, value); the broker assigns positions."""
+    return log.select("key", "value")
+
+
 def log_partition_of(key: Column, partitions: int) -> Column:
     """The log partition of a key: a hash of the key alone, so equal keys share a partition."""
     return F.pmod(F.xxhash64(key), F.lit(partitions)).cast("int")

@@ -209,6 +209,17 @@ def test_encoders_round_trip(spark):
     assert df.select(encode_project(F.lit(None).cast("string")).alias("v")).first().v is None
 
 
+def test_strict_mode_fails_on_a_reject(spark):
+    # made-up log rows: one valid webhook, one cut off
+    rows = [("a", '{"repo":"a"}', 0, 1), ("a", '{"repo":', 0, 2)]
+    df = spark.createDataFrame(rows, "key string, value string, log_partition int, log_offset long")
+    assert decode_webhooks(df.limit(1), strict=True).count() == 1
+    with pytest.raises(Exception, match="log_offset 2: malformed"):
+        decode_webhooks(df, strict=True).collect()
+    deletes = spark.createDataFrame([("a", None, 0, 3)], "key string, value string, log_partition int, log_offset long")
+    assert decode_projects(deletes, strict=True).first().kind == "delete"
+
+
 def test_envelope_schema_reads_every_log(spark):
     for table in ["hook_log", "request_log", "project_log", "build_log"]:
         df = spark.read.parquet(f"{data_dir('odd')}/{table}.parquet")
