@@ -36,14 +36,19 @@ def _as_cols(cols: list[str | Column]) -> list[Column]:
 def ordered_slices(df: DataFrame, group_cols: list[str], order_cols: list[str | Column], slices: int | None = None) -> DataFrame:
     """Range-partitions ``df`` on (group, order) and tags each row with its slice number.
 
+    ``slices`` fixes the number of slices; by default the shuffle's partition
+    count applies and adaptive execution sizes the slices.
+
     Slice numbers rise with the sort key: every row of slice ``k`` sorts before
     every row of slice ``k + 1``.  The result is written to (and read back
     from) a fresh folder under the shared checkpoint folder, so the numbers
     stay fixed however often it is read.
     """
     spark = df.sparkSession
-    n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *_as_cols(group_cols), *_as_cols(order_cols))
+    keys = [*_as_cols(group_cols), *_as_cols(order_cols)]
+    # Without a fixed count, adaptive execution merges neighbouring ranges into
+    # slices of its advisory size; merged slices keep their order.
+    ranged = df.repartitionByRange(slices, *keys) if slices else df.repartitionByRange(*keys)
     path = fresh_dir(spark, "slices")
     ranged.withColumn(SLICE, F.spark_partition_id()).write.parquet(path)
     return spark.read.parquet(path)
