@@ -135,13 +135,13 @@ def unregistered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_forms(forms: DataFrame) -> DataFrame:
-    """``submission_id, repo, error`` for every form post; ``error`` is null for a valid post."""
-    return forms.select("submission_id", "repo", form_error(F.col("repo")).alias("error"))
+    """Every form post with ``error``: null for a valid post, else 'required' or 'too_long'."""
+    return forms.withColumn("error", form_error(F.col("repo")))
 
 
 def project_request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every new-project form post checked against the form's rules."""
-    return validate_forms(read_table(spark, data_dir, PROJECT_FORMS))
+    return validate_forms(read_table(spark, data_dir, PROJECT_FORMS)).select("submission_id", "repo", "error")
 
 
 def form_error_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,10 +158,10 @@ def project_intake_job(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     Rejects go to ``<out>/rejects``; accepted posts are appended to the request
     log ``<out>/request_log`` with key = value = the name as posted, offsets in
-    order of (submitted_at, submission_id).  Returns the appended requests.
+    order of (submitted_at, submission_id).  Returns the request log as read back.
     """
     out = out_dir or fresh_dir(spark, "project_intake")
-    checked = _checked_forms(read_table(spark, data_dir, PROJECT_FORMS))
+    checked = validate_forms(read_table(spark, data_dir, PROJECT_FORMS))
     checked.filter(F.col("error").isNotNull()).select("submission_id", "repo", "error").write.mode(
         "overwrite"
     ).parquet(f"{out}/rejects")
@@ -172,9 +172,6 @@ def project_intake_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     return spark.read.parquet(f"{out}/request_log")
 
 
-def _checked_forms(forms: DataFrame) -> DataFrame:
-    return forms.select("submission_id", "repo", "submitted_at", form_error(F.col("repo")).alias("error"))
-
 
 # DuckDB SQL stating what the jobs above return, over views named like the tables.
 DECODED_PROJECTS_SQL = f"""
