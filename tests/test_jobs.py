@@ -181,3 +181,11 @@ def test_decoding_parses_each_value_in_one_projection(spark):
     optimized = df._jdf.queryExecution().optimizedPlan().toString()
     filters = [line for line in optimized.splitlines() if "Filter" in line]
     assert all("parseJson" not in line for line in filters)
+
+
+@pytest.mark.parametrize("job", [webhooks.webhook_count_by_repo, webhooks.webhook_count_by_key, projects.project_table])
+def test_keyed_summaries_shuffle_once_on_their_key(spark, job):
+    plan = _plan(job(spark, data_dir("sf0.01")))
+    hashed = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(hashed) == 1, plan
+    assert "partial_" in plan  # combined per task before the exchange
