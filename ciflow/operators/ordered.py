@@ -33,11 +33,19 @@ def _as_cols(cols: list[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
-def ordered_slices(df: DataFrame, group_cols: list[str], order_cols: list[str | Column], slices: int | None = None) -> DataFrame:
+def ordered_slices(
+    df: DataFrame,
+    group_cols: list[str],
+    order_cols: list[str | Column],
+    slices: int | None = None,
+    distinct: bool = False,
+) -> DataFrame:
     """Range-partitions ``df`` on (group, order) and tags each row with its slice number.
 
     ``slices`` fixes the number of slices; by default the shuffle's partition
-    count applies and adaptive execution sizes the slices.
+    count applies and adaptive execution sizes the slices.  With ``distinct``,
+    rows equal on the group and order columns are kept once; the range
+    partitioning already brings them together, so this costs no extra shuffle.
 
     Slice numbers rise with the sort key: every row of slice ``k`` sorts before
     every row of slice ``k + 1``.  The result is written to (and read back
@@ -49,6 +57,8 @@ def ordered_slices(df: DataFrame, group_cols: list[str], order_cols: list[str |
     # Without a fixed count, adaptive execution merges neighbouring ranges into
     # slices of its advisory size; merged slices keep their order.
     ranged = df.repartitionByRange(slices, *keys) if slices else df.repartitionByRange(*keys)
+    if distinct:
+        ranged = ranged.dropDuplicates([*group_cols, *[c for c in order_cols if isinstance(c, str)]])
     path = fresh_dir(spark, "slices")
     ranged.withColumn(SLICE, F.spark_partition_id()).write.parquet(path)
     return spark.read.parquet(path)
@@ -91,9 +101,13 @@ def running_max_before(
     value: str,
     out: str,
     slices: int | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
-    """Adds ``out``: the greatest ``value`` among rows of the same group that sort before the row."""
-    sliced = ordered_slices(df, group_cols, order_cols, slices)
+    """Adds ``out``: the greatest ``value`` among rows of the same group that sort before the row.
+
+    With ``distinct`` rows equal on the group and order columns are taken once.
+    """
+    sliced = ordered_slices(df, group_cols, order_cols, slices, distinct)
     local_w = Window.partitionBy(*group_cols, SLICE).orderBy(*_as_cols(order_cols)).rowsBetween(Window.unboundedPreceding, -1)
     local = sliced.withColumn("_local", F.max(value).over(local_w))
     tops = sliced.groupBy(*group_cols, SLICE).agg(F.max(value).alias("_top"))

@@ -52,10 +52,11 @@ def late_records(log: DataFrame) -> DataFrame:
 
     ``lateness_us`` is the greatest earlier ``ts`` minus the record's ``ts``.  A
     log partition can hold a large share of the log, so the running maximum is
-    computed over ordered slices rather than one window per partition.
+    computed over ordered slices rather than one window per partition; copies
+    of a record are dropped inside the slicing shuffle.
     """
-    records = log.select("log_partition", "log_offset", "key", "ts").dropDuplicates(RECORD)
-    with_prior = running_max_before(records, ["log_partition"], ["log_offset"], "ts", "_prior")
+    records = log.select("log_partition", "log_offset", "key", "ts")
+    with_prior = running_max_before(records, ["log_partition"], ["log_offset"], "ts", "_prior", distinct=True)
     late = with_prior.filter(F.col("ts") < F.col("_prior"))
     return late.select(
         "log_partition", "log_offset", "key", "ts",
