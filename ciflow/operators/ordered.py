@@ -5,16 +5,16 @@ group holding a third of a log would be processed by one task.  Here the rows
 are range-partitioned on (group, order) instead: Spark samples the sort key and
 cuts the data into ordered slices of similar size, so a large group spans many
 slices and a small group usually sits in one.  Each slice is processed on its
-own and a small carry table stitches the slices of a group together.
+own and a small table per (group, slice) stitches the slices of a group together.
 
-The carry table has at most one row per slice: a group can continue from an
-earlier slice only if it is the first group of the later slice.  Its size is
-bounded by the slice count, not by the data, so it is broadcast.
+For running maxima that table keeps only groups continuing from an earlier
+slice: such a group must be the first group of the later slice, so there is at
+most one row per slice, a size bounded by the slice count, and it is broadcast.
 
 The slice number is the partition a row landed in, which only holds for that
 one shuffle.  So the sliced rows are written once to the shared checkpoint
-folder, and both the per-slice work and the carry table read the same copy;
-the written table also survives lost executors.
+folder, and both the per-slice work and the stitching table read the same
+copy; the written table also survives lost executors.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from ciflow.session import fresh_dir
 
 SLICE = "_slice"
+INDEX = "_index"
 
 
 def _as_cols(cols: list[str | Column]) -> list[Column]:
@@ -39,6 +40,7 @@ def ordered_slices(
     order_cols: list[str | Column],
     slices: int | None = None,
     distinct: bool = False,
+    indexed: bool = False,
 ) -> DataFrame:
     """Range-partitions ``df`` on (group, order) and tags each row with its slice number.
 
@@ -46,6 +48,8 @@ def ordered_slices(
     count applies and adaptive execution sizes the slices.  With ``distinct``,
     rows equal on the group and order columns are kept once; the range
     partitioning already brings them together, so this costs no extra shuffle.
+    With ``indexed``, each slice is sorted and ``_index`` rises with the sort
+    key, one step per row.
 
     Slice numbers rise with the sort key: every row of slice ``k`` sorts before
     every row of slice ``k + 1``.  The result is written to (and read back
@@ -59,8 +63,11 @@ def ordered_slices(
     ranged = df.repartitionByRange(slices, *keys) if slices else df.repartitionByRange(*keys)
     if distinct:
         ranged = ranged.dropDuplicates([*group_cols, *[c for c in order_cols if isinstance(c, str)]])
+    tagged = ranged.withColumn(SLICE, F.spark_partition_id())
+    if indexed:
+        tagged = tagged.sortWithinPartitions(*keys).withColumn(INDEX, F.monotonically_increasing_id())
     path = fresh_dir(spark, "slices")
-    ranged.withColumn(SLICE, F.spark_partition_id()).write.parquet(path)
+    tagged.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -82,16 +89,24 @@ def number_within_groups(
     """Adds ``out``: the 1-based position of each row within its group, by ``order_cols``.
 
     Rows that tie on every order column get consecutive numbers in any order.
+    Each slice is sorted and its rows indexed in order; a row's number is its
+    index minus the index where its group's run in the slice starts, plus the
+    rows of the group in earlier slices.  The run table has one row per
+    (group, slice), about one per group plus one per slice: with few groups the
+    planner broadcasts it and the range exchange is the only shuffle of the rows.
     """
-    sliced = ordered_slices(df, group_cols, order_cols, slices)
-    local_w = Window.partitionBy(*group_cols, SLICE).orderBy(*_as_cols(order_cols))
-    local = sliced.withColumn("_local", F.row_number().over(local_w).cast("long"))
-    sizes = sliced.groupBy(*group_cols, SLICE).agg(F.count(F.lit(1)).alias("_size"))
+    sliced = ordered_slices(df, group_cols, order_cols, slices, indexed=True)
+    runs = sliced.groupBy(*group_cols, SLICE).agg(F.min(INDEX).alias("_start"), F.count(F.lit(1)).alias("_size"))
     before = Window.partitionBy(*group_cols).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    carry = sizes.select(*group_cols, SLICE, F.sum("_size").over(before).alias("_carry")).filter(F.col("_carry") > 0)
-    joined = _join_carry(local, carry, group_cols)
-    number = F.col("_local") + F.coalesce(F.col("_carry"), F.lit(0))
-    return joined.withColumn(out, number).drop("_local", "_carry", SLICE)
+    runs = runs.select(
+        *group_cols, SLICE, "_start", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_carry")
+    )
+    keys = [*group_cols, SLICE]
+    renamed = runs.select(*[F.col(k).alias(f"_r_{k}") for k in keys], "_start", "_carry")
+    cond = reduce(lambda a, b: a & b, [sliced[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys])
+    joined = sliced.join(renamed, cond)
+    number = F.col(INDEX) - F.col("_start") + 1 + F.col("_carry")
+    return joined.withColumn(out, number).drop(*[f"_r_{k}" for k in keys], "_start", "_carry", INDEX, SLICE)
 
 
 def running_max_before(
