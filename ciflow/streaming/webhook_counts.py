@@ -22,6 +22,12 @@ from ciflow.streaming.common import latest_by_batch, prepare_state, read_or_empt
 COUNT_QUERY = "webhook_counts"
 
 
+def _query_name(checkpoint_dir: str) -> str:
+    """The count query's name, unique per checkpoint so that several can run at once."""
+    tail = "".join(ch if ch.isalnum() else "_" for ch in checkpoint_dir.rstrip("/").split("/")[-1])
+    return f"{COUNT_QUERY}_{tail}"
+
+
 def start_webhook_counts(
     spark: SparkSession,
     log_path: str,
@@ -46,7 +52,7 @@ def start_webhook_counts(
     target = f"{out_dir}/counts"
     counting = with_trigger(
         counts.writeStream.outputMode("update")
-        .queryName(COUNT_QUERY)
+        .queryName(_query_name(checkpoint_dir))
         .option("checkpointLocation", f"{checkpoint_dir}/counts")
         .foreachBatch(lambda batch, batch_id: write_batch(batch, batch_id, target)),
         processing_time,
