@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ciflow.functions.payloads import decode_builds, encode_build
 from ciflow.operators.ordered import number_within_groups
-from ciflow.plans.reference_sql import decoded_builds
+from ciflow.plans.duckdb_sql import decoded_builds
 from ciflow.plans.webhooks import ACCEPTED_WEBHOOKS_SQL, HOOK_LOG, accepted_webhooks, counts_by_repo
 from ciflow.sources.logs import read_log
 

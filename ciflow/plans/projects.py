@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ciflow.functions.forms import form_error
 from ciflow.functions.payloads import decode_projects, encode_project
 from ciflow.operators.latest import latest_per_key
-from ciflow.plans.reference_sql import decoded_single_field
+from ciflow.plans.duckdb_sql import decoded_single_field
 from ciflow.session import fresh_dir
 from ciflow.sources.logs import publish, read_log, read_table
 

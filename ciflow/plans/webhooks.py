@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ciflow.functions.payloads import decode_webhooks, encode_webhook
 from ciflow.operators.components import connected_components
 from ciflow.operators.sketches import approx_distinct, heavy_hitters, value_quantiles
-from ciflow.plans.reference_sql import decoded_single_field
+from ciflow.plans.duckdb_sql import decoded_single_field
 from ciflow.session import fresh_dir
 from ciflow.sources.logs import publish, read_log
 
