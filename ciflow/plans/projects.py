@@ -30,14 +30,19 @@ def registry_changes(log: DataFrame) -> DataFrame:
     return decoded.filter(F.col("key").isNotNull() & F.col("kind").isin("upsert", "delete"))
 
 
-def latest_changes(log: DataFrame) -> DataFrame:
-    """Per key, its deciding changelog row: ``key, name, kind, ts, log_offset, log_partition``."""
-    return latest_per_key(registry_changes(log), ["key"], POSITION, ["name", "kind", "ts"])
+def latest_changes(log: DataFrame, carry: tuple[str, ...] = ("name", "kind", "ts")) -> DataFrame:
+    """Per key, its deciding changelog row: ``key``, the ``carry`` columns, ``log_offset, log_partition``.
+
+    Carried columns travel inside one aggregate value, where the optimizer
+    cannot prune them, so callers carry only what they use.
+    """
+    return latest_per_key(registry_changes(log), ["key"], POSITION, list(carry))
 
 
 def live_registry(log: DataFrame) -> DataFrame:
     """The live registry: ``key, name, log_offset`` of keys whose deciding row is not a delete."""
-    return latest_changes(log).filter(F.col("kind") == "upsert").select("key", "name", "log_offset")
+    latest = latest_changes(log, ("name", "kind"))
+    return latest.filter(F.col("kind") == "upsert").select("key", "name", "log_offset")
 
 
 def project_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +128,7 @@ def project_request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def unregistered(requests: DataFrame, changelog: DataFrame) -> DataFrame:
     """Requested keys that are not live in the registry: 'deleted' or 'absent'."""
     asked = requests.groupBy("key").agg(F.count(F.lit(1)).alias("requests"), F.max("ts").alias("last_request_ts"))
-    decided = latest_changes(changelog).select("key", "kind")
+    decided = latest_changes(changelog, ("kind",)).select("key", "kind")
     joined = asked.join(decided, "key", "left").filter(F.col("kind").isNull() | (F.col("kind") == "delete"))
     status = F.when(F.col("kind") == "delete", F.lit("deleted")).otherwise(F.lit("absent"))
     return joined.select("key", "requests", "last_request_ts", status.alias("status"))
