@@ -57,12 +57,25 @@ def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     return reader.parquet(path)
 
 
-def read_kafka_log(spark: SparkSession, servers: str, topic: str, stream: bool = True) -> DataFrame:
-    """A Kafka topic in the envelope schema (needs the Kafka connector on the classpath).
+def kafka_to_envelope(records: DataFrame) -> DataFrame:
+    """Kafka source rows (key, value, partition, offset, timestamp) in the envelope schema.
 
     The broker's partition and offset become ``log_partition`` and
-    ``log_offset``; its timestamp becomes ``ts``.  A stream starts from the
-    earliest offset, so a fresh checkpoint replays the topic.
+    ``log_offset``; its timestamp becomes ``ts``.
+    """
+    return records.select(
+        F.col("key").cast("string").alias("key"),
+        F.col("value").cast("string").alias("value"),
+        F.col("partition").alias("log_partition"),
+        F.col("offset").alias("log_offset"),
+        F.col("timestamp").cast("timestamp_ntz").alias("ts"),
+    )
+
+
+def read_kafka_log(spark: SparkSession, servers: str, topic: str, stream: bool = True) -> DataFrame:
+    """A Kafka topic as an envelope log (needs the Kafka connector on the classpath).
+
+    A stream starts from the earliest offset, so a fresh checkpoint replays the topic.
     """
     reader = spark.readStream if stream else spark.read
     records = (
@@ -72,13 +85,7 @@ def read_kafka_log(spark: SparkSession, servers: str, topic: str, stream: bool =
         .option("startingOffsets", "earliest")
         .load()
     )
-    return records.select(
-        F.col("key").cast("string").alias("key"),
-        F.col("value").cast("string").alias("value"),
-        F.col("partition").alias("log_partition"),
-        F.col("offset").alias("log_offset"),
-        F.col("timestamp").cast("timestamp_ntz").alias("ts"),
-    )
+    return kafka_to_envelope(records)
 
 
 def to_kafka_records(log: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from ciflow.functions.payloads import (
     encode_project,
     encode_webhook,
 )
-from ciflow.sources.logs import ENVELOPE
+from ciflow.sources.logs import ENVELOPE, kafka_to_envelope
 from tests.conftest import data_dir
 
 BIGINT = (-(2**63), 2**63 - 1)
@@ -224,3 +224,14 @@ def test_envelope_schema_reads_every_log(spark):
     for table in ["hook_log", "request_log", "project_log", "build_log"]:
         df = spark.read.parquet(f"{data_dir('odd')}/{table}.parquet")
         assert [(f.name, f.dataType) for f in df.schema] == [(f.name, f.dataType) for f in ENVELOPE]
+
+
+def test_kafka_records_map_onto_the_envelope(spark):
+    # made-up broker records in the Kafka source's schema
+    records = spark.createDataFrame(
+        [(b"org/a", b'{"repo":"org/a"}', 3, 41, None), (None, b"{}", 0, 7, None)],
+        "key binary, value binary, partition int, offset long, timestamp timestamp",
+    )
+    log = kafka_to_envelope(records)
+    assert [(f.name, f.dataType) for f in log.schema] == [(f.name, f.dataType) for f in ENVELOPE]
+    assert {tuple(r)[:4] for r in log.collect()} == {(None, "{}", 0, 7), ("org/a", '{"repo":"org/a"}', 3, 41)}
