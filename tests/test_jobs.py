@@ -189,3 +189,16 @@ def test_keyed_summaries_shuffle_once_on_their_key(spark, job):
     hashed = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert len(hashed) == 1, plan
     assert "partial_" in plan  # combined per task before the exchange
+
+
+def test_command_line_runs_a_job(spark, tmp_path_factory):
+    from ciflow.__main__ import main
+    from ciflow.jobs import JOBS
+
+    assert len(JOBS) == 45
+    out = str(tmp_path_factory.mktemp("run")) + "/counts"
+    assert main(["webhook_count_by_repo", data_dir(ODD), "--output", out]) == 0
+    written = spark.read.parquet(out)
+    assert Counter(map(tuple, written.collect())) == Counter(
+        map(tuple, webhooks.webhook_count_by_repo(spark, data_dir(ODD)).collect())
+    )
