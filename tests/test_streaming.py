@@ -186,3 +186,23 @@ def test_stateful_registry_equals_registry_of_encoded_requests(spark, scratch):
     wait_all(start_project_registry(spark, src, log_dir, f"{scratch}/ck2"))
     via_log = live_registry(spark.read.parquet(log_dir)).select("key", "name")
     assert _rows(read_registry(spark, out), ["key", "name"]) == _rows(via_log, ["key", "name"])
+
+
+def test_counts_run_continuously_on_a_processing_time_trigger(spark, scratch):
+    src, out, ck = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ck"
+    os.makedirs(src)
+    pieces = _ranges("hook_log")
+    _land(src, pieces[0], 0)
+    queries = start_webhook_counts(spark, src, out, ck, processing_time="1 second")
+    try:
+        for q in queries:
+            q.processAllAvailable()
+        _land(src, pieces[1], 1)
+        for q in queries:
+            q.processAllAvailable()
+    finally:
+        for q in queries:
+            q.stop()
+    counts = {r.repo: r.webhook_count for r in read_counts(spark, out).collect()}
+    batch = {r.repo: r.webhook_count for r in counts_by_repo(spark.read.schema(ENVELOPE).parquet(src)).collect()}
+    assert counts == batch
