@@ -23,12 +23,19 @@ def with_trigger(writer: DataStreamWriter, processing_time: str | None) -> DataS
 
 
 def wait_all(queries: list[StreamingQuery]) -> None:
-    """Wait for caught-up queries to stop; raises the first query's failure."""
-    for q in queries:
-        q.awaitTermination()
+    """Wait until every query has stopped, then raise the first failure if any.
+
+    A failing query does not leave the others running: each is waited for.
+    """
+    failures = []
     for q in queries:
-        if q.exception() is not None:
-            raise RuntimeError(f"streaming query {q.name or q.id} failed: {q.exception()}")
+        try:
+            q.awaitTermination()
+        except Exception as err:
+            failures.append((q, err))
+    if failures:
+        q, err = failures[0]
+        raise RuntimeError(f"streaming query {q.name or q.id} failed") from err
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -206,3 +206,20 @@ def test_counts_run_continuously_on_a_processing_time_trigger(spark, scratch):
     counts = {r.repo: r.webhook_count for r in read_counts(spark, out).collect()}
     batch = {r.repo: r.webhook_count for r in counts_by_repo(spark.read.schema(ENVELOPE).parquet(src)).collect()}
     assert counts == batch
+
+
+def test_a_failing_stream_is_reported_after_all_stop(spark, scratch):
+    src, out, ck = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ck"
+    os.makedirs(src)
+    _land(src, _ranges("hook_log")[0], 0)
+    queries = start_webhook_counts(spark, src, out, ck)
+    def fail(batch, batch_id):
+        raise ValueError("made-up failure for the test")
+
+    bad = (
+        spark.readStream.schema(ENVELOPE).parquet(src).writeStream.foreachBatch(fail)
+        .option("checkpointLocation", f"{scratch}/ck-bad").trigger(availableNow=True).start()
+    )
+    with pytest.raises(RuntimeError, match="failed"):
+        wait_all([bad, *queries])
+    assert all(not q.isActive for q in [bad, *queries])
