@@ -67,6 +67,18 @@ def webhook_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted.groupBy("repo", F.to_date("ts").alias("day")).agg(F.count(F.lit(1)).alias("webhook_count"))
 
 
+def webhook_cumulative_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each repository's count as of the end of each day with webhooks: the count store as a time series.
+
+    The days come from the producer timestamp.  The running sum runs over the
+    daily counts, so a busy repository contributes one row per day to the window.
+    """
+    accepted = accepted_webhooks(read_log(spark, data_dir, HOOK_LOG))
+    daily = accepted.groupBy("repo", F.to_date("ts").alias("day")).agg(F.count(F.lit(1)).alias("webhooks"))
+    upto = Window.partitionBy("repo").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return daily.select("repo", "day", "webhooks", F.sum("webhooks").over(upto).alias("webhook_count"))
+
+
 def webhook_top_repos(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """The ``top`` repositories with the most accepted webhooks; ties by name."""
     counts = counts_by_repo(read_log(spark, data_dir, HOOK_LOG))
@@ -162,6 +174,9 @@ WEBHOOK_COUNT_BY_KEY_SQL = (
 WEBHOOK_DAILY_COUNTS_SQL = (
     f"SELECT repo, CAST(ts AS DATE) AS day, count(*) AS webhook_count FROM ({ACCEPTED_WEBHOOKS_SQL}) GROUP BY ALL"
 )
+WEBHOOK_CUMULATIVE_DAILY_COUNTS_SQL = f"""
+SELECT repo, day, webhooks, sum(webhooks) OVER (PARTITION BY repo ORDER BY day) AS webhook_count
+FROM (SELECT repo, CAST(ts AS DATE) AS day, count(*) AS webhooks FROM ({ACCEPTED_WEBHOOKS_SQL}) GROUP BY ALL)"""
 WEBHOOK_TOP_REPOS_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY webhook_count DESC, repo) AS INTEGER) AS rank, repo, webhook_count
 FROM ({WEBHOOK_COUNT_BY_REPO_SQL}) ORDER BY webhook_count DESC, repo LIMIT 10"""

@@ -14,6 +14,7 @@ CASES = [
     (webhooks.webhook_count_by_repo, webhooks.WEBHOOK_COUNT_BY_REPO_SQL),
     (webhooks.webhook_count_by_key, webhooks.WEBHOOK_COUNT_BY_KEY_SQL),
     (webhooks.webhook_daily_counts, webhooks.WEBHOOK_DAILY_COUNTS_SQL),
+    (webhooks.webhook_cumulative_daily_counts, webhooks.WEBHOOK_CUMULATIVE_DAILY_COUNTS_SQL),
     (webhooks.webhook_top_repos, webhooks.WEBHOOK_TOP_REPOS_SQL),
     (webhooks.webhook_reject_counts, webhooks.WEBHOOK_REJECT_COUNTS_SQL),
     (webhooks.webhook_key_mismatch, webhooks.WEBHOOK_KEY_MISMATCH_SQL),
