@@ -123,8 +123,8 @@ def running_max_before(
     With ``distinct`` rows equal on the group and order columns are taken once.
     """
     sliced = ordered_slices(df, group_cols, order_cols, slices, distinct)
-    local_w = Window.partitionBy(*group_cols, SLICE).orderBy(*_as_cols(order_cols)).rowsBetween(Window.unboundedPreceding, -1)
-    local = sliced.withColumn("_local", F.max(value).over(local_w))
+    earlier = Window.partitionBy(*group_cols, SLICE).orderBy(*_as_cols(order_cols))
+    local = sliced.withColumn("_local", F.max(value).over(earlier.rowsBetween(Window.unboundedPreceding, -1)))
     tops = sliced.groupBy(*group_cols, SLICE).agg(F.max(value).alias("_top"))
     before = Window.partitionBy(*group_cols).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     carry = tops.select(*group_cols, SLICE, F.max("_top").over(before).alias("_carry")).filter(F.col("_carry").isNotNull())

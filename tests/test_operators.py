@@ -95,7 +95,8 @@ def test_connected_components_match_union_find(spark):
 def test_latest_per_key_takes_highest_position(spark):
     rows = [("a", "v1", 1, 0), ("b", "v1", 2, 0), ("a", "v2", 3, 0), ("a", "v0", 3, 1), ("b", None, 4, 0)]
     df = spark.createDataFrame(rows, "key string, value string, log_offset long, log_partition int")
-    got = {(r.key, r.value, r.log_offset) for r in latest_per_key(df, ["key"], ["log_offset", "log_partition"], ["value"]).collect()}
+    latest = latest_per_key(df, ["key"], ["log_offset", "log_partition"], ["value"])
+    got = {(r.key, r.value, r.log_offset) for r in latest.collect()}
     assert got == {("a", "v0", 3), ("b", None, 4)}
 
 

@@ -131,7 +131,8 @@ def test_project_table_stream_equals_batch(spark, scratch):
         log = spark.read.schema(ENVELOPE).parquet(src)
         assert _rows(read_registry(spark, out), ["key", "name"]) == _rows(live_registry(log), ["key", "name"])
         expected = latest_changes(log).select("key", "name", (F.col("kind") == "delete").alias("deleted"))
-        assert _rows(read_change_stream(spark, out), ["key", "name", "deleted"]) == _rows(expected, ["key", "name", "deleted"])
+        cols = ["key", "name", "deleted"]
+        assert _rows(read_change_stream(spark, out), cols) == _rows(expected, cols)
     changes = spark.read.parquet(f"{out}/changes")
     assert read_audit(spark, out).count() == changes.count()
     assert spark.read.parquet(f"{out}/quarantine").filter(F.col("reason").isNull()).count() == 0
