@@ -144,6 +144,7 @@ def test_webhook_reasons(spark):
         assert py_webhook(value) == (repo, reason), value
 
 
+# Made-up build values, including deliberately broken ones.
 BUILD_CASES = [
     ('{"number":1,"webhook":{"repo":"a"}}', 1, "a", None),
     ('{"number":-8,"webhook":{"repo":"a","ref":"x"},"status":"queued"}', -8, "a", None),
@@ -171,6 +172,7 @@ def test_build_reasons(spark):
 
 
 def test_project_kinds(spark):
+    # made-up changelog values, including deliberately broken ones
     cases = [
         ('{"name":"x","owner":"o"}', "x", "upsert", None),
         (None, None, "delete", None),
