@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 
 from ciflow.operators.components import connected_components
 from ciflow.operators.latest import latest_per_key
-from ciflow.operators.ordered import number_within_groups, running_max_before
+from ciflow.operators.ordered import SLICE, number_within_groups, ordered_slices, running_max_before
 from ciflow.operators.sketches import approx_distinct, heavy_hitters, value_quantiles
 
 
@@ -43,6 +43,15 @@ def test_numbering_matches_sort_with_hot_group(spark):
         assert keys == sorted(keys), g
 
 
+def test_a_hot_group_is_cut_across_slices(spark):
+    df = spark.createDataFrame(_skewed_rows(), "g string, t int, p int, o int")
+    sliced = ordered_slices(df, ["g"], ["t", "p", "o"], slices=16)
+    per_slice = {r[SLICE]: r["count"] for r in sliced.filter("g = 'hot'").groupBy(SLICE).count().collect()}
+    hot = sum(per_slice.values())
+    assert len(per_slice) >= 8
+    assert max(per_slice.values()) < hot / 4
+
+
 def test_numbering_with_one_slice_equals_many(spark):
     df = spark.createDataFrame(_skewed_rows(3), "g string, t int, p int, o int").dropDuplicates()
     one = {(r.g, r.t, r.p, r.o, r.number) for r in number_within_groups(df, ["g"], ["t", "p", "o"], slices=1).collect()}

@@ -224,3 +224,16 @@ def test_a_failing_stream_is_reported_after_all_stop(spark, scratch):
     with pytest.raises(RuntimeError, match="failed"):
         wait_all([bad, *queries])
     assert all(not q.isActive for q in [bad, *queries])
+
+
+def test_build_numbering_over_several_micro_batches_in_one_run(spark, scratch):
+    src, out, ck = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ck"
+    os.makedirs(src)
+    for n, piece in enumerate(_ranges("hook_log", parts=4)):
+        _land(src, piece, n)
+    wait_all(start_build_numbering(spark, src, out, ck, max_files_per_trigger=1))
+    assert len([d for d in os.listdir(f"{ck}/builds/commits") if not d.startswith(".")]) == 4
+    per_repo = {}
+    for r in read_builds(spark, out).collect():
+        per_repo.setdefault(r.key, []).append(r.number)
+    assert all(sorted(v) == list(range(1, len(v) + 1)) for v in per_repo.values())
