@@ -114,14 +114,19 @@ def publish(
     path: str,
     order_cols: list[str | Column],
     partitions: int = 8,
-) -> DataFrame:
+) -> None:
     """Append ``rows`` (columns key, value, ts and the order columns) to the log at ``path``.
 
     The log partition follows from the key; offsets continue after the log's
     current highest offset of each partition and rise with ``order_cols``.
     Numbering is skew-safe (see :func:`ciflow.operators.ordered.number_within_groups`),
     so a partition holding most of the rows is still cut across many tasks.
-    Returns the appended rows as read back from ``path``'s new files.
+    Read the log back from ``path``: recomputing the rows after the append
+    would count the appended rows among the existing ones.
+
+    Publish only into folders written by batch jobs: readers of a folder that a
+    streaming file sink writes follow the sink's metadata log and skip any other
+    files, so batch appends there would be silently lost.
     """
     from ciflow.operators.ordered import number_within_groups
 
@@ -137,7 +142,6 @@ def publish(
         offset = F.col("_position") - 1
     out = numbered.select("key", "value", "log_partition", offset.cast("long").alias("log_offset"), "ts")
     out.write.mode("append").parquet(path)
-    return out
 
 
 def write_batch(batch: DataFrame, batch_id: int, path: str) -> None:

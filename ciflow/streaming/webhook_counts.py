@@ -67,8 +67,18 @@ def read_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def read_count_state(spark: SparkSession, checkpoint_dir: str) -> DataFrame:
-    """The counts as held in the streaming state store: ``repo, webhook_count``."""
-    state = spark.read.format("statestore").load(f"{checkpoint_dir}/counts")
+    """The counts as held in the streaming state store: ``repo, webhook_count``.
+
+    Before the first micro-batch has committed there is no state to read; that
+    is reported at once rather than waited for.
+    """
+    try:
+        state = spark.read.format("statestore").load(f"{checkpoint_dir}/counts")
+        state.schema
+    except Exception as err:
+        if "COMMITTED_BATCH_UNAVAILABLE" in str(err) or "does not exist" in str(err):
+            raise RuntimeError(f"no committed micro-batch of the count stream at {checkpoint_dir} yet") from err
+        raise
     return state.select(F.col("key.repo").alias("repo"), F.col("value.count").alias("webhook_count"))
 
 

@@ -237,3 +237,8 @@ def test_build_numbering_over_several_micro_batches_in_one_run(spark, scratch):
     for r in read_builds(spark, out).collect():
         per_repo.setdefault(r.key, []).append(r.number)
     assert all(sorted(v) == list(range(1, len(v) + 1)) for v in per_repo.values())
+
+
+def test_count_state_before_any_batch_is_reported(spark, scratch):
+    with pytest.raises(RuntimeError, match="no committed micro-batch"):
+        read_count_state(spark, f"{scratch}/never-started").collect()
