@@ -99,8 +99,16 @@ def fail_on_reject(decoded: DataFrame, reason: str = "reason") -> DataFrame:
 def with_json_document(df: DataFrame, value: str = "value", out: str = "_doc") -> DataFrame:
     """Adds ``out``, the VARIANT of ``value`` when it is exactly one JSON document."""
     df.sparkSession.conf.set(ALLOW_DUPLICATE_KEYS, "true")
-    staged = spread_small(df).withColumn("_wrapped", F.try_parse_json(F.concat(F.lit("["), F.col(value), F.lit("]"))))
-    return staged.withColumn(out, _document_of(F.col("_wrapped"), F.col(value))).drop("_wrapped")
+    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(value), F.lit("]")))
+    staged = spread_small(df).withColumn("_wrapped", wrapped)
+    staged = staged.withColumn("_first", _variant("_wrapped", "$[0]")).withColumn(
+        "_alone", _variant("_wrapped", "$[1]").isNull()
+    )
+    closed = (F.instr(F.col(value), "]") == 0) | F.json_object_keys(
+        F.concat(F.lit('{"k":'), F.col(value), F.lit("}"))
+    ).isNotNull()
+    document = F.when(F.col("_first").isNotNull() & F.col("_alone") & closed, F.col("_first"))
+    return staged.withColumn(out, document).drop("_wrapped", "_first", "_alone")
 
 
 def decode_webhooks(log: DataFrame, value: str = "value", strict: bool = False) -> DataFrame:
