@@ -50,12 +50,15 @@ def webhook_log_decode(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Every row of the webhook log, typed: accepted with its repo, or rejected with a reason.
 
     The rows are written once to ``out_dir`` split by outcome; the rejected half
-    (``outcome=rejected``) is the quarantine that producers are asked to fix.
+    (``outcome=rejected``) is the quarantine that producers are asked to fix, and
+    keeps the raw value so that a fixed record can be replayed.
     """
     out = out_dir or fresh_dir(spark, "webhook_log_decode")
+    rejected = F.col("reason").isNotNull()
     decoded = decode_webhooks(read_log(spark, data_dir, HOOK_LOG)).select(
         "log_partition", "log_offset", "key", "repo", "reason", "ts",
-        F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected")).alias("outcome"),
+        F.when(rejected, F.col("value")).alias("value"),
+        F.when(rejected, F.lit("rejected")).otherwise(F.lit("accepted")).alias("outcome"),
     )
     decoded.write.mode("overwrite").partitionBy("outcome").parquet(out)
     return spark.read.parquet(out).select("log_partition", "log_offset", "key", "repo", "reason", "ts")

@@ -117,6 +117,9 @@ def test_decode_quarantine_holds_the_rejects(spark):
     quarantine = spark.read.parquet(f"{out}/outcome=rejected")
     assert quarantine.count() == decoded.filter(F.col("reason").isNotNull()).count()
     assert quarantine.filter(F.col("reason").isNull()).count() == 0
+    raw = read_table(spark, data_dir(ODD), "hook_log").select("log_partition", "log_offset", "value")
+    kept = quarantine.select("log_partition", "log_offset", "value")
+    assert kept.subtract(raw).count() == 0  # the raw values are kept as they were
 
 
 @pytest.mark.parametrize("folder", [ODD, "sf0.01"])
