@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from ciflow.sources.logs import write_batch
+
 # State lives in RocksDB, off the JVM heap, so state grows with keys without memory pressure.
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -52,5 +54,61 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def latest_by_batch(changes: DataFrame, key: str, value_cols: list[str]) -> DataFrame:
     """Per key, the values of the last micro-batch that emitted it (changes carry ``batch_id``)."""
-    latest = F.max_by(F.struct(*value_cols), F.col("batch_id")).alias("_v")
+    latest = F.max_by(F.struct(*dict.fromkeys(value_cols)), F.col("batch_id")).alias("_v")
     return changes.groupBy(key).agg(latest).select(key, *[F.col(f"_v.{c}").alias(c) for c in value_cols])
+
+
+def snapshot_path(folder: str) -> str:
+    """Where snapshots of the per-batch table ``folder`` go."""
+    return f"{folder.rstrip('/')}_snapshot"
+
+
+def write_changes(
+    batch: DataFrame, batch_id: int, folder: str, key: str, value_cols: list[str], snapshot_every: int
+) -> None:
+    """Write a micro-batch's changed rows; every ``snapshot_every`` batches also a snapshot.
+
+    A snapshot ``upto=N`` holds each key's latest values over batches 0..N, built
+    from the previous snapshot and the batches after it, so readers need only
+    the newest snapshot and the batches after it.  A retried batch rewrites its
+    own folders, so both writes are idempotent.
+    """
+    write_batch(batch, batch_id, folder)
+    if snapshot_every and (batch_id + 1) % snapshot_every == 0:
+        spark = batch.sparkSession
+        changes = changes_since_snapshot(spark, folder, upto=batch_id)
+        latest = latest_by_batch(changes, key, [*value_cols, "batch_id"])
+        latest.write.mode("overwrite").parquet(f"{snapshot_path(folder)}/upto={batch_id}")
+
+
+def changes_since_snapshot(spark: SparkSession, folder: str, upto: int | None = None) -> DataFrame:
+    """The newest snapshot's rows plus the batches after it (up to ``upto``), with ``batch_id``."""
+    batches = spark.read.parquet(folder)
+    if upto is not None:
+        batches = batches.filter(F.col("batch_id") <= upto)
+    try:
+        snapshots = spark.read.parquet(snapshot_path(folder))
+        marks = snapshots.select("upto").distinct()
+        if upto is not None:
+            marks = marks.filter(F.col("upto") < upto)
+        newest = marks.agg(F.max("upto")).first()[0]
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return batches
+        raise
+    if newest is None:
+        return batches
+    base = snapshots.filter(F.col("upto") == newest).drop("upto")
+    return base.unionByName(batches.filter(F.col("batch_id") > newest))
+
+
+def read_latest(spark: SparkSession, folder: str, key: str, value_cols: list[str], schema: str) -> DataFrame:
+    """Per key, its latest values from a per-batch table and its snapshots (empty before any batch)."""
+    try:
+        changes = changes_since_snapshot(spark, folder)
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            changes = spark.createDataFrame([], schema)
+        else:
+            raise
+    return latest_by_batch(changes, key, value_cols)

@@ -21,13 +21,14 @@ from pyspark.sql import functions as F
 
 from ciflow.functions.payloads import decode_projects, encode_project
 from ciflow.session import fresh_dir
-from ciflow.sources.logs import ENVELOPE_COLUMNS, read_log_stream, table_path, write_batch
-from ciflow.streaming.common import latest_by_batch, prepare_state, read_or_empty, wait_all, with_trigger
+from ciflow.sources.logs import ENVELOPE_COLUMNS, read_log_stream, table_path
+from ciflow.streaming.common import prepare_state, read_latest, wait_all, with_trigger, write_changes
 
 # Label of the registry's audit lines, as the service prints its table's changes.
 AUDIT_LABEL = "Project-KTable"
 CHANGES = "key STRING, name STRING, deleted BOOLEAN, log_offset BIGINT, log_partition INT, batch_id INT"
 POSITION = ["log_offset", "log_partition"]
+CHANGE_VALUES = ["name", "deleted", *POSITION]
 
 
 def audit_lines(changes: DataFrame, label: str = AUDIT_LABEL) -> DataFrame:
@@ -36,9 +37,9 @@ def audit_lines(changes: DataFrame, label: str = AUDIT_LABEL) -> DataFrame:
     return changes.select(F.format_string("[%s]: %s, %s", F.lit(label), F.col("key"), shown).alias("value"))
 
 
-def _emit_changes(out_dir: str, label: str):
+def _emit_changes(out_dir: str, label: str, snapshot_every: int):
     def emit(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, batch_id, f"{out_dir}/changes")
+        write_changes(batch, batch_id, f"{out_dir}/changes", "key", CHANGE_VALUES, snapshot_every)
         written = batch.sparkSession.read.parquet(f"{out_dir}/changes/batch_id={batch_id}")
         audit_lines(written, label).write.mode("overwrite").text(f"{out_dir}/audit/batch_id={batch_id}")
 
@@ -53,8 +54,13 @@ def start_project_table(
     label: str = AUDIT_LABEL,
     processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
+    snapshot_every: int = 100,
 ):
-    """Starts the quarantine and registry queries over a project changelog."""
+    """Starts the quarantine and registry queries over a project changelog.
+
+    Every ``snapshot_every`` micro-batches the registry's latest changes are
+    also written whole as a snapshot, which bounds what a reader merges.
+    """
     prepare_state(spark)
     decoded = decode_projects(read_log_stream(spark, log_path, max_files_per_trigger))
     rejects = decoded.filter(F.col("kind") == "reject").select(*ENVELOPE_COLUMNS, "reason")
@@ -70,7 +76,7 @@ def start_project_table(
     registry = with_trigger(
         table.writeStream.outputMode("update")
         .option("checkpointLocation", f"{checkpoint_dir}/registry")
-        .foreachBatch(_emit_changes(out_dir, label)),
+        .foreachBatch(_emit_changes(out_dir, label, snapshot_every)),
         processing_time,
     ).start()
     return [quarantine, registry]
@@ -78,8 +84,8 @@ def start_project_table(
 
 def read_change_stream(spark: SparkSession, out_dir: str) -> DataFrame:
     """Each key's last emitted change: ``key, name, deleted`` (a delete has a null name)."""
-    changes = read_or_empty(spark, f"{out_dir}/changes", CHANGES)
-    return latest_by_batch(changes, "key", ["name", "deleted"])
+    latest = read_latest(spark, f"{out_dir}/changes", "key", CHANGE_VALUES, CHANGES)
+    return latest.select("key", "name", "deleted")
 
 
 def read_registry(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -115,6 +121,7 @@ def start_stateful_registry(
     checkpoint_dir: str,
     processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
+    snapshot_every: int = 100,
 ):
     """Starts the query that keeps the registry straight from create requests (the request is the name)."""
     prepare_state(spark)
@@ -127,7 +134,9 @@ def start_stateful_registry(
     writer = (
         table.writeStream.outputMode("update")
         .option("checkpointLocation", f"{checkpoint_dir}/registry")
-        .foreachBatch(lambda batch, batch_id: write_batch(batch, batch_id, target))
+        .foreachBatch(
+            lambda batch, batch_id: write_changes(batch, batch_id, target, "key", CHANGE_VALUES, snapshot_every)
+        )
     )
     return [with_trigger(writer, processing_time).start()]
 

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from ciflow.functions.payloads import decode_webhooks
 from ciflow.session import fresh_dir
-from ciflow.sources.logs import ENVELOPE_COLUMNS, read_log_stream, table_path, write_batch
-from ciflow.streaming.common import latest_by_batch, prepare_state, read_or_empty, wait_all, with_trigger
+from ciflow.sources.logs import ENVELOPE_COLUMNS, read_log_stream, table_path
+from ciflow.streaming.common import prepare_state, read_latest, wait_all, with_trigger, write_changes
 
 COUNT_QUERY = "webhook_counts"
 
@@ -35,8 +35,13 @@ def start_webhook_counts(
     checkpoint_dir: str,
     processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
+    snapshot_every: int = 100,
 ):
-    """Starts the quarantine and count queries; returns them."""
+    """Starts the quarantine and count queries; returns them.
+
+    Every ``snapshot_every`` micro-batches the count table is also written whole
+    as a snapshot, so reading it never has to merge more than that many batches.
+    """
     prepare_state(spark)
     decoded = decode_webhooks(read_log_stream(spark, log_path, max_files_per_trigger))
     rejects = decoded.filter(F.col("reason").isNotNull()).select(*ENVELOPE_COLUMNS, "reason")
@@ -54,7 +59,9 @@ def start_webhook_counts(
         counts.writeStream.outputMode("update")
         .queryName(_query_name(checkpoint_dir))
         .option("checkpointLocation", f"{checkpoint_dir}/counts")
-        .foreachBatch(lambda batch, batch_id: write_batch(batch, batch_id, target)),
+        .foreachBatch(
+            lambda batch, batch_id: write_changes(batch, batch_id, target, "repo", ["webhook_count"], snapshot_every)
+        ),
         processing_time,
     ).start()
     return [quarantine, counting]
@@ -62,8 +69,8 @@ def start_webhook_counts(
 
 def read_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """The count table as of the last committed micro-batch: ``repo, webhook_count``."""
-    changes = read_or_empty(spark, f"{out_dir}/counts", "repo STRING, webhook_count BIGINT, batch_id INT")
-    return latest_by_batch(changes, "repo", ["webhook_count"])
+    schema = "repo STRING, webhook_count BIGINT, batch_id INT"
+    return read_latest(spark, f"{out_dir}/counts", "repo", ["webhook_count"], schema)
 
 
 def read_count_state(spark: SparkSession, checkpoint_dir: str) -> DataFrame:

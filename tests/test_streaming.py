@@ -242,3 +242,22 @@ def test_build_numbering_over_several_micro_batches_in_one_run(spark, scratch):
 def test_count_state_before_any_batch_is_reported(spark, scratch):
     with pytest.raises(RuntimeError, match="no committed micro-batch"):
         read_count_state(spark, f"{scratch}/never-started").collect()
+
+
+@pytest.mark.parametrize("every", [1, 2])
+def test_snapshots_do_not_change_what_readers_see(spark, scratch, every):
+    src, out, ck = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ck"
+    logs, reg_out, reg_ck = f"{scratch}/plog", f"{scratch}/reg", f"{scratch}/reg-ck"
+    os.makedirs(src)
+    os.makedirs(logs)
+    for n, (hooks, changes) in enumerate(zip(_ranges("hook_log"), _ranges("project_log"))):
+        _land(src, hooks, n)
+        _land(logs, changes, n)
+        wait_all(start_webhook_counts(spark, src, out, ck, snapshot_every=every))
+        wait_all(start_project_table(spark, logs, reg_out, reg_ck, snapshot_every=every))
+    assert os.path.isdir(f"{out}/counts_snapshot") and os.path.isdir(f"{reg_out}/changes_snapshot")
+    counts = {r.repo: r.webhook_count for r in read_counts(spark, out).collect()}
+    batch = {r.repo: r.webhook_count for r in counts_by_repo(spark.read.schema(ENVELOPE).parquet(src)).collect()}
+    assert counts == batch
+    log = spark.read.schema(ENVELOPE).parquet(logs)
+    assert _rows(read_registry(spark, reg_out), ["key", "name"]) == _rows(live_registry(log), ["key", "name"])
