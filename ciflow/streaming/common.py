@@ -40,16 +40,10 @@ def wait_all(queries: list[StreamingQuery]) -> None:
         raise RuntimeError(f"streaming query {q.name or q.id} failed") from err
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Parquet at ``path``, or an empty table of ``schema`` when nothing has been written yet."""
-    try:
-        df = spark.read.parquet(path)
-        df.schema
-        return df
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
+def _nothing_written(err: Exception) -> bool:
+    """Whether a read failed only because nothing has been written at the path yet."""
+    text = str(err)
+    return any(m in text for m in ("PATH_NOT_FOUND", "does not exist", "UNABLE_TO_INFER_SCHEMA"))
 
 
 def latest_by_batch(changes: DataFrame, key: str, value_cols: list[str]) -> DataFrame:
@@ -93,7 +87,7 @@ def changes_since_snapshot(spark: SparkSession, folder: str, upto: int | None =
             marks = marks.filter(F.col("upto") < upto)
         newest = marks.agg(F.max("upto")).first()[0]
     except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+        if _nothing_written(err):
             return batches
         raise
     if newest is None:
@@ -107,8 +101,7 @@ def read_latest(spark: SparkSession, folder: str, key: str, value_cols: list[str
     try:
         changes = changes_since_snapshot(spark, folder)
     except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            changes = spark.createDataFrame([], schema)
-        else:
+        if not _nothing_written(err):
             raise
+        changes = spark.createDataFrame([], schema)
     return latest_by_batch(changes, key, value_cols)
