@@ -205,3 +205,15 @@ def test_command_line_runs_a_job(spark, tmp_path_factory):
     assert Counter(map(tuple, written.collect())) == Counter(
         map(tuple, webhooks.webhook_count_by_repo(spark, data_dir(ODD)).collect())
     )
+
+
+def test_no_job_plans_a_cross_or_nested_loop_join(spark):
+    from ciflow.jobs import JOBS
+
+    batch_jobs = {name: job for name, job in JOBS.items() if job.__module__.startswith("ciflow.plans")}
+    assert len(batch_jobs) >= 38
+    for name, job in batch_jobs.items():
+        df = job(spark, data_dir(ODD))
+        df.collect()
+        plan = _plan(df)
+        assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan, name
