@@ -1,49 +1,53 @@
 """Build numbering as a stream: one counter per repository that survives restarts.
 
-Accepted webhooks are grouped by repository in each micro-batch; the group's
-rows are sorted by (ts, log_partition, log_offset) and numbered on from the
-repository's counter, kept in the state store.  A number once written never
-changes: later rows, even with an earlier ts, continue from the counter.  The
-builds are appended to a build log folder by the exactly-once file sink, so a
-restart neither repeats nor skips a build.  Rejected rows are quarantined.
-
-A repository's rows of one micro-batch are numbered together in one task, so
-``max_files_per_trigger`` bounds the work of the busiest repository.
+Every micro-batch of accepted webhooks is numbered within each repository by
+(ts, log_partition, log_offset) over ordered slices, so a repository holding a
+large share of a batch is numbered by many tasks rather than sorted in one.
+Each repository's numbers then continue from its counter: the highest number
+it reached in earlier batches, kept in a per-batch counter table.  A number
+once written never changes: later rows, even with an earlier ts, continue from
+the counter.
+
+Micro-batch ``N`` writes its builds to ``<out>/build_log/batch_id=N`` and the
+counters it moved to ``<out>/counters/batch_id=N``, reading only counters of
+earlier batches.  A retried batch sees the same input and the same counters and
+overwrites its own folders, so a restart neither repeats nor skips a build.
+Rejected rows are quarantined by a second query (exactly-once file sink).
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ciflow.functions.payloads import decode_webhooks, encode_build
+from ciflow.operators.ordered import number_within_groups
 from ciflow.session import fresh_dir
-from ciflow.sources.logs import ENVELOPE_COLUMNS, read_log_stream, table_path
-from ciflow.streaming.common import prepare_state, wait_all, with_trigger
+from ciflow.sources.logs import ENVELOPE_COLUMNS, read_log_stream, table_path, write_batch
+from ciflow.streaming.common import read_latest, wait_all, with_trigger, write_changes
 
-# The numbering function runs in Python workers; ship it with the job rather than
-# requiring this package to be installed on every executor.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-NUMBERED = "repo STRING, number BIGINT, log_partition INT, log_offset BIGINT, ts TIMESTAMP_NTZ"
-COUNTER = "last BIGINT"
 ORDER = ["ts", "log_partition", "log_offset"]
-
-
-def continue_numbers(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Numbers one repository's rows of a micro-batch after its last number, and saves the new last."""
-    last = int(state.get[0]) if state.exists else 0
-    rows = pd.concat(list(chunks), ignore_index=True).sort_values(ORDER, kind="stable")
-    rows["number"] = np.arange(last + 1, last + 1 + len(rows), dtype="int64")
-    state.update((last + len(rows),))
-    yield rows[["repo", "number", "log_partition", "log_offset", "ts"]]
+COUNTERS = "repo STRING, last BIGINT, batch_id INT"
+
+
+def number_batch(batch: DataFrame, batch_id: int, out_dir: str, snapshot_every: int) -> None:
+    """Numbers one micro-batch of accepted webhooks on from each repository's counter."""
+    spark = batch.sparkSession
+    counters_dir, builds_dir = f"{out_dir}/counters", f"{out_dir}/build_log"
+    local = number_within_groups(batch, ["repo"], ORDER, out="_local")
+    # one row per repository seen so far; the planner broadcasts it or shuffles by its measured size
+    counters = read_latest(spark, counters_dir, "repo", ["last"], COUNTERS, upto=batch_id - 1)
+    numbered = local.join(counters, "repo", "left").withColumn(
+        "number", F.col("_local") + F.coalesce(F.col("last"), F.lit(0))
+    )
+    builds = numbered.select(
+        F.col("repo").alias("key"), "number", encode_build(F.col("number"), F.col("repo")).alias("value"),
+        "log_partition", "log_offset", "ts",
+    )
+    write_batch(builds, batch_id, builds_dir)
+    written = spark.read.parquet(f"{builds_dir}/batch_id={batch_id}")
+    moved = written.groupBy(F.col("key").alias("repo")).agg(F.max("number").alias("last"))
+    write_changes(moved, batch_id, counters_dir, "repo", ["last"], snapshot_every)
 
 
 def start_build_numbering(
@@ -53,9 +57,13 @@ def start_build_numbering(
     checkpoint_dir: str,
     processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
+    snapshot_every: int = 100,
 ):
-    """Starts the quarantine and numbering queries; builds go to ``<out>/build_log``."""
-    prepare_state(spark)
+    """Starts the quarantine and numbering queries; builds go to ``<out>/build_log``.
+
+    Every ``snapshot_every`` micro-batches the counters are also written whole,
+    so a batch never merges more than that many earlier counter batches.
+    """
     decoded = decode_webhooks(read_log_stream(spark, log_path, max_files_per_trigger))
     rejects = decoded.filter(F.col("reason").isNotNull()).select(*ENVELOPE_COLUMNS, "reason")
     quarantine = with_trigger(
@@ -63,17 +71,12 @@ def start_build_numbering(
         processing_time,
     ).start(f"{out_dir}/quarantine")
     accepted = decoded.filter(F.col("reason").isNull()).select("repo", "log_partition", "log_offset", "ts")
-    numbered = accepted.groupBy("repo").applyInPandasWithState(
-        continue_numbers, NUMBERED, COUNTER, "append", GroupStateTimeout.NoTimeout
-    )
-    builds = numbered.select(
-        F.col("repo").alias("key"), "number", encode_build(F.col("number"), F.col("repo")).alias("value"),
-        "log_partition", "log_offset", "ts",
-    )
     writing = with_trigger(
-        builds.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint_dir}/builds"),
+        accepted.writeStream.option("checkpointLocation", f"{checkpoint_dir}/builds").foreachBatch(
+            lambda batch, batch_id: number_batch(batch, batch_id, out_dir, snapshot_every)
+        ),
         processing_time,
-    ).start(f"{out_dir}/build_log")
+    ).start()
     return [quarantine, writing]
 
 

@@ -96,10 +96,15 @@ def changes_since_snapshot(spark: SparkSession, folder: str, upto: int | None =
     return base.unionByName(batches.filter(F.col("batch_id") > newest))
 
 
-def read_latest(spark: SparkSession, folder: str, key: str, value_cols: list[str], schema: str) -> DataFrame:
-    """Per key, its latest values from a per-batch table and its snapshots (empty before any batch)."""
+def read_latest(
+    spark: SparkSession, folder: str, key: str, value_cols: list[str], schema: str, upto: int | None = None
+) -> DataFrame:
+    """Per key, its latest values from a per-batch table and its snapshots (empty before any batch).
+
+    With ``upto`` only batches up to that id count, as a retried batch needs.
+    """
     try:
-        changes = changes_since_snapshot(spark, folder)
+        changes = changes_since_snapshot(spark, folder, upto)
     except Exception as err:
         if not _nothing_written(err):
             raise

@@ -47,6 +47,9 @@ def _ranges(table: str, parts: int = 3):
     return out
 
 
+COALESCE = "spark.sql.adaptive.coalescePartitions.enabled"
+
+
 def _land(folder: str, piece: pa.Table, n: int) -> None:
     pq.write_table(piece, os.path.join(folder, f"part-{n:03d}.parquet"))
 
@@ -261,3 +264,39 @@ def test_snapshots_do_not_change_what_readers_see(spark, scratch, every):
     assert counts == batch
     log = spark.read.schema(ENVELOPE).parquet(logs)
     assert _rows(read_registry(spark, reg_out), ["key", "name"]) == _rows(live_registry(log), ["key", "name"])
+
+
+def test_retried_numbering_batch_rewrites_the_same_builds(spark, scratch):
+    from ciflow.streaming.builds import number_batch
+
+    out = f"{scratch}/out"
+    # made-up webhooks: repository "hot" holds most rows, spread over many slices
+    first = [("hot", 0, i, i) for i in range(0, 400)] + [("cold", 1, i, i) for i in range(0, 5)]
+    second = [("hot", 0, i, i) for i in range(400, 700)] + [("new", 1, i, i) for i in range(5, 8)]
+
+    def frame(rows):
+        return spark.createDataFrame(rows, "repo STRING, log_partition INT, log_offset BIGINT, t BIGINT").select(
+            "repo", "log_partition", "log_offset", F.timestamp_seconds("t").cast("timestamp_ntz").alias("ts")
+        )
+
+    # sixteen uncoalesced slices, so "hot" is numbered by several tasks
+    previous = spark.conf.get("spark.sql.shuffle.partitions"), spark.conf.get(COALESCE)
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    spark.conf.set(COALESCE, "false")
+    try:
+        number_batch(frame(first), 0, out, snapshot_every=0)
+        number_batch(frame(second), 1, out, snapshot_every=0)
+        once = _rows(read_builds(spark, out), ["key", "number", "log_offset"])
+        number_batch(frame(second), 1, out, snapshot_every=0)
+        again = _rows(read_builds(spark, out), ["key", "number", "log_offset"])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous[0])
+        spark.conf.set(COALESCE, previous[1])
+    assert once == again
+    numbers = {}
+    for (key, number, offset), c in once.items():
+        assert c == 1
+        numbers.setdefault(key, []).append((offset, number))
+    assert sorted(numbers["hot"]) == [(i, i + 1) for i in range(700)]
+    assert sorted(numbers["cold"]) == [(i, i + 1) for i in range(5)]
+    assert sorted(numbers["new"]) == [(5, 1), (6, 2), (7, 3)]
