@@ -12,7 +12,7 @@ Micro-batch ``N`` writes its builds to ``<out>/build_log/batch_id=N`` and the
 counters it moved to ``<out>/counters/batch_id=N``, reading only counters of
 earlier batches.  A retried batch sees the same input and the same counters and
 overwrites its own folders, so a restart neither repeats nor skips a build.
-Rejected rows are quarantined by a second query (exactly-once file sink).
+Rejected rows, with their reason, go to ``<out>/quarantine/batch_id=N``.
 """
 
 from __future__ import annotations
@@ -30,11 +30,14 @@ ORDER = ["ts", "log_partition", "log_offset"]
 COUNTERS = "repo STRING, last BIGINT, batch_id INT"
 
 
-def number_batch(batch: DataFrame, batch_id: int, out_dir: str, snapshot_every: int) -> None:
-    """Numbers one micro-batch of accepted webhooks on from each repository's counter."""
-    spark = batch.sparkSession
+def number_batch(accepted: DataFrame, batch_id: int, out_dir: str, snapshot_every: int) -> None:
+    """Numbers micro-batch ``batch_id`` of accepted webhooks on from each repository's counter.
+
+    ``accepted`` holds ``repo, log_partition, log_offset, ts``.
+    """
+    spark = accepted.sparkSession
     counters_dir, builds_dir = f"{out_dir}/counters", f"{out_dir}/build_log"
-    local = number_within_groups(batch, ["repo"], ORDER, out="_local")
+    local = number_within_groups(accepted, ["repo"], ORDER, out="_local")
     # one row per repository seen so far; the planner broadcasts it or shuffles by its measured size
     counters = read_latest(spark, counters_dir, "repo", ["last"], COUNTERS, upto=batch_id - 1)
     numbered = local.join(counters, "repo", "left").withColumn(
@@ -50,6 +53,23 @@ def number_batch(batch: DataFrame, batch_id: int, out_dir: str, snapshot_every:
     write_changes(moved, batch_id, counters_dir, "repo", ["last"], snapshot_every)
 
 
+def process_batch(batch: DataFrame, batch_id: int, out_dir: str, snapshot_every: int) -> None:
+    """Decodes a micro-batch of the webhook log, quarantines its rejects and numbers its accepted webhooks.
+
+    Decoding here rather than in the stream lets a micro-batch that arrives in
+    few partitions be spread over all cores first, as batch jobs do.
+    """
+    # the quarantine write, range sampling and the slice write all read the batch: decode it once
+    decoded = decode_webhooks(batch).select(*ENVELOPE_COLUMNS, "repo", "reason").persist()
+    try:
+        rejects = decoded.filter(F.col("reason").isNotNull()).select(*ENVELOPE_COLUMNS, "reason")
+        write_batch(rejects, batch_id, f"{out_dir}/quarantine")
+        accepted = decoded.filter(F.col("reason").isNull()).select("repo", "log_partition", "log_offset", "ts")
+        number_batch(accepted, batch_id, out_dir, snapshot_every)
+    finally:
+        decoded.unpersist()
+
+
 def start_build_numbering(
     spark: SparkSession,
     log_path: str,
@@ -59,25 +79,19 @@ def start_build_numbering(
     max_files_per_trigger: int | None = None,
     snapshot_every: int = 100,
 ):
-    """Starts the quarantine and numbering queries; builds go to ``<out>/build_log``.
+    """Starts the numbering query; builds go to ``<out>/build_log``, rejects to ``<out>/quarantine``.
 
     Every ``snapshot_every`` micro-batches the counters are also written whole,
     so a batch never merges more than that many earlier counter batches.
     """
-    decoded = decode_webhooks(read_log_stream(spark, log_path, max_files_per_trigger))
-    rejects = decoded.filter(F.col("reason").isNotNull()).select(*ENVELOPE_COLUMNS, "reason")
-    quarantine = with_trigger(
-        rejects.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint_dir}/quarantine"),
-        processing_time,
-    ).start(f"{out_dir}/quarantine")
-    accepted = decoded.filter(F.col("reason").isNull()).select("repo", "log_partition", "log_offset", "ts")
+    log = read_log_stream(spark, log_path, max_files_per_trigger)
     writing = with_trigger(
-        accepted.writeStream.option("checkpointLocation", f"{checkpoint_dir}/builds").foreachBatch(
-            lambda batch, batch_id: number_batch(batch, batch_id, out_dir, snapshot_every)
+        log.writeStream.option("checkpointLocation", f"{checkpoint_dir}/builds").foreachBatch(
+            lambda batch, batch_id: process_batch(batch, batch_id, out_dir, snapshot_every)
         ),
         processing_time,
     ).start()
-    return [quarantine, writing]
+    return [writing]
 
 
 def read_builds(spark: SparkSession, out_dir: str) -> DataFrame:
