@@ -41,6 +41,7 @@ def ordered_slices(
     slices: int | None = None,
     distinct: bool = False,
     indexed: bool = False,
+    path: str | None = None,
 ) -> DataFrame:
     """Range-partitions ``df`` on (group, order) and tags each row with its slice number.
 
@@ -54,7 +55,9 @@ def ordered_slices(
     Slice numbers rise with the sort key: every row of slice ``k`` sorts before
     every row of slice ``k + 1``.  The result is written to (and read back
     from) a fresh folder under the shared checkpoint folder, so the numbers
-    stay fixed however often it is read.
+    stay fixed however often it is read.  A caller that runs the same step
+    again and again (a stream, per micro-batch) may pass its own ``path``,
+    which each call replaces, so old slices do not pile up.
     """
     spark = df.sparkSession
     keys = [*_as_cols(group_cols), *_as_cols(order_cols)]
@@ -66,8 +69,11 @@ def ordered_slices(
     tagged = ranged.withColumn(SLICE, F.spark_partition_id())
     if indexed:
         tagged = tagged.sortWithinPartitions(*keys).withColumn(INDEX, F.monotonically_increasing_id())
-    path = fresh_dir(spark, "slices")
-    tagged.write.parquet(path)
+    if path is None:
+        path = fresh_dir(spark, "slices")
+        tagged.write.parquet(path)
+    else:
+        tagged.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -85,6 +91,7 @@ def number_within_groups(
     order_cols: list[str | Column],
     out: str = "number",
     slices: int | None = None,
+    path: str | None = None,
 ) -> DataFrame:
     """Adds ``out``: the 1-based position of each row within its group, by ``order_cols``.
 
@@ -94,8 +101,9 @@ def number_within_groups(
     rows of the group in earlier slices.  The run table has one row per
     (group, slice), about one per group plus one per slice: with few groups the
     planner broadcasts it and the range exchange is the only shuffle of the rows.
+    ``path`` is where the sliced rows go (see :func:`ordered_slices`).
     """
-    sliced = ordered_slices(df, group_cols, order_cols, slices, indexed=True)
+    sliced = ordered_slices(df, group_cols, order_cols, slices, indexed=True, path=path)
     runs = sliced.groupBy(*group_cols, SLICE).agg(F.min(INDEX).alias("_start"), F.count(F.lit(1)).alias("_size"))
     before = Window.partitionBy(*group_cols).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     runs = runs.select(

@@ -12,7 +12,10 @@ Micro-batch ``N`` writes its builds to ``<out>/build_log/batch_id=N`` and the
 counters it moved to ``<out>/counters/batch_id=N``, reading only counters of
 earlier batches.  A retried batch sees the same input and the same counters and
 overwrites its own folders, so a restart neither repeats nor skips a build.
-Rejected rows, with their reason, go to ``<out>/quarantine/batch_id=N``.
+Rejected rows, with their reason, go to ``<out>/quarantine/batch_id=N``.  The
+sorted slices of the batch being numbered are kept in ``<checkpoint>/slices``,
+which each batch replaces, so scratch space stays one batch in size however
+long the stream runs.
 """
 
 from __future__ import annotations
@@ -30,14 +33,18 @@ ORDER = ["ts", "log_partition", "log_offset"]
 COUNTERS = "repo STRING, last BIGINT, batch_id INT"
 
 
-def number_batch(accepted: DataFrame, batch_id: int, out_dir: str, snapshot_every: int) -> None:
+def number_batch(
+    accepted: DataFrame, batch_id: int, out_dir: str, snapshot_every: int, slices_dir: str | None = None
+) -> None:
     """Numbers micro-batch ``batch_id`` of accepted webhooks on from each repository's counter.
 
-    ``accepted`` holds ``repo, log_partition, log_offset, ts``.
+    ``accepted`` holds ``repo, log_partition, log_offset, ts``.  The batch's
+    ordered slices go to ``slices_dir``, replacing the previous batch's, or to a
+    fresh folder when it is not given.
     """
     spark = accepted.sparkSession
     counters_dir, builds_dir = f"{out_dir}/counters", f"{out_dir}/build_log"
-    local = number_within_groups(accepted, ["repo"], ORDER, out="_local")
+    local = number_within_groups(accepted, ["repo"], ORDER, out="_local", path=slices_dir)
     # one row per repository seen so far; the planner broadcasts it or shuffles by its measured size
     counters = read_latest(spark, counters_dir, "repo", ["last"], COUNTERS, upto=batch_id - 1)
     numbered = local.join(counters, "repo", "left").withColumn(
@@ -53,7 +60,7 @@ def number_batch(accepted: DataFrame, batch_id: int, out_dir: str, snapshot_ever
     write_changes(moved, batch_id, counters_dir, "repo", ["last"], snapshot_every)
 
 
-def process_batch(batch: DataFrame, batch_id: int, out_dir: str, snapshot_every: int) -> None:
+def process_batch(batch: DataFrame, batch_id: int, out_dir: str, checkpoint_dir: str, snapshot_every: int) -> None:
     """Decodes a micro-batch of the webhook log, quarantines its rejects and numbers its accepted webhooks.
 
     Decoding here rather than in the stream lets a micro-batch that arrives in
@@ -65,7 +72,7 @@ def process_batch(batch: DataFrame, batch_id: int, out_dir: str, snapshot_every:
         rejects = decoded.filter(F.col("reason").isNotNull()).select(*ENVELOPE_COLUMNS, "reason")
         write_batch(rejects, batch_id, f"{out_dir}/quarantine")
         accepted = decoded.filter(F.col("reason").isNull()).select("repo", "log_partition", "log_offset", "ts")
-        number_batch(accepted, batch_id, out_dir, snapshot_every)
+        number_batch(accepted, batch_id, out_dir, snapshot_every, slices_dir=f"{checkpoint_dir}/slices")
     finally:
         decoded.unpersist()
 
@@ -87,7 +94,7 @@ def start_build_numbering(
     log = read_log_stream(spark, log_path, max_files_per_trigger)
     writing = with_trigger(
         log.writeStream.option("checkpointLocation", f"{checkpoint_dir}/builds").foreachBatch(
-            lambda batch, batch_id: process_batch(batch, batch_id, out_dir, snapshot_every)
+            lambda batch, batch_id: process_batch(batch, batch_id, out_dir, checkpoint_dir, snapshot_every)
         ),
         processing_time,
     ).start()

@@ -236,6 +236,8 @@ def test_build_numbering_over_several_micro_batches_in_one_run(spark, scratch):
         _land(src, piece, n)
     wait_all(start_build_numbering(spark, src, out, ck, max_files_per_trigger=1))
     assert len([d for d in os.listdir(f"{ck}/builds/commits") if not d.startswith(".")]) == 4
+    # the four batches shared one slices folder, replaced by each
+    assert [d for d in os.listdir(ck) if "slices" in d] == ["slices"]
     per_repo = {}
     for r in read_builds(spark, out).collect():
         per_repo.setdefault(r.key, []).append(r.number)
