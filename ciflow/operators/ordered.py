@@ -92,6 +92,7 @@ def number_within_groups(
     out: str = "number",
     slices: int | None = None,
     path: str | None = None,
+    offsets: DataFrame | None = None,
 ) -> DataFrame:
     """Adds ``out``: the 1-based position of each row within its group, by ``order_cols``.
 
@@ -102,6 +103,11 @@ def number_within_groups(
     (group, slice), about one per group plus one per slice: with few groups the
     planner broadcasts it and the range exchange is the only shuffle of the rows.
     ``path`` is where the sliced rows go (see :func:`ordered_slices`).
+
+    ``offsets`` (the group columns and ``offset``, one row per group) shifts
+    each group's numbers: they run on from its offset, from 1 for groups it
+    lacks.  The offsets join the run table, not the rows, so a large group
+    never meets a join keyed by the group alone.
     """
     sliced = ordered_slices(df, group_cols, order_cols, slices, indexed=True, path=path)
     runs = sliced.groupBy(*group_cols, SLICE).agg(F.min(INDEX).alias("_start"), F.count(F.lit(1)).alias("_size"))
@@ -109,6 +115,12 @@ def number_within_groups(
     runs = runs.select(
         *group_cols, SLICE, "_start", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_carry")
     )
+    if offsets is not None:
+        base = offsets.select(*[F.col(g).alias(f"_o_{g}") for g in group_cols], F.col("offset").alias("_base"))
+        on = reduce(lambda a, b: a & b, [runs[g].eqNullSafe(base[f"_o_{g}"]) for g in group_cols])
+        runs = runs.join(base, on, "left").select(
+            *group_cols, SLICE, "_start", (F.col("_carry") + F.coalesce(F.col("_base"), F.lit(0))).alias("_carry")
+        )
     keys = [*group_cols, SLICE]
     renamed = runs.select(*[F.col(k).alias(f"_r_{k}") for k in keys], "_start", "_carry")
     cond = reduce(lambda a, b: a & b, [sliced[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys])

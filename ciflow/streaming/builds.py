@@ -44,11 +44,10 @@ def number_batch(
     """
     spark = accepted.sparkSession
     counters_dir, builds_dir = f"{out_dir}/counters", f"{out_dir}/build_log"
-    local = number_within_groups(accepted, ["repo"], ORDER, out="_local", path=slices_dir)
-    # one row per repository seen so far; the planner broadcasts it or shuffles by its measured size
+    # one row per repository seen so far; it meets the batch's run table, not its rows
     counters = read_latest(spark, counters_dir, "repo", ["last"], COUNTERS, upto=batch_id - 1)
-    numbered = local.join(counters, "repo", "left").withColumn(
-        "number", F.col("_local") + F.coalesce(F.col("last"), F.lit(0))
+    numbered = number_within_groups(
+        accepted, ["repo"], ORDER, path=slices_dir, offsets=counters.withColumnRenamed("last", "offset")
     )
     builds = numbered.select(
         F.col("repo").alias("key"), "number", encode_build(F.col("number"), F.col("repo")).alias("value"),

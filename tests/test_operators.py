@@ -43,6 +43,30 @@ def test_numbering_matches_sort_with_hot_group(spark):
         assert keys == sorted(keys), g
 
 
+def test_numbering_runs_on_from_offsets(spark):
+    rows = _skewed_rows()
+    df = spark.createDataFrame(rows, "g string, t int, p int, o int")
+    # offsets for the hot group, a few small ones, the null group and one group with no rows
+    given = {"hot": 1000, "g001": 5, "g002": 0, None: 7, "absent": 99}
+    offsets = spark.createDataFrame(list(given.items()), "g string, offset long")
+    shifted = number_within_groups(df, ["g"], ["t", "p", "o"], slices=16, offsets=offsets).collect()
+    assert len(shifted) == len(rows)
+    per_group = defaultdict(list)
+    for r in shifted:
+        per_group[r.g].append(r.number)
+    for g, numbers in per_group.items():
+        start = given.get(g, 0)
+        assert sorted(numbers) == list(range(start + 1, start + 1 + len(numbers))), g
+    assert Counter((r.g, r.t, r.p, r.o) for r in shifted) == Counter(rows)
+    ordered = defaultdict(list)
+    for r in shifted:
+        ordered[r.g].append(((r.t, r.p, r.o), r.number))
+    for items in ordered.values():
+        items.sort(key=lambda x: x[1])
+        keys = [k for k, _ in items]
+        assert keys == sorted(keys)
+
+
 def test_a_hot_group_is_cut_across_slices(spark):
     df = spark.createDataFrame(_skewed_rows(), "g string, t int, p int, o int")
     sliced = ordered_slices(df, ["g"], ["t", "p", "o"], slices=16)
