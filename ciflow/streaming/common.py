@@ -75,8 +75,14 @@ def write_changes(
         latest.write.mode("overwrite").parquet(f"{snapshot_path(folder)}/upto={batch_id}")
 
 
-def changes_since_snapshot(spark: SparkSession, folder: str, upto: int | None = None) -> DataFrame:
-    """The newest snapshot's rows plus the batches after it (up to ``upto``), with ``batch_id``."""
+def changes_since_snapshot(
+    spark: SparkSession, folder: str, upto: int | None = None, snapshot_at_upto: bool = False
+) -> DataFrame:
+    """The newest snapshot's rows plus the batches after it (up to ``upto``), with ``batch_id``.
+
+    A snapshot taken at ``upto`` itself counts only with ``snapshot_at_upto``:
+    batch ``upto`` may be writing it, while a later batch reads it complete.
+    """
     batches = spark.read.parquet(folder)
     if upto is not None:
         batches = batches.filter(F.col("batch_id") <= upto)
@@ -84,7 +90,7 @@ def changes_since_snapshot(spark: SparkSession, folder: str, upto: int | None =
         snapshots = spark.read.parquet(snapshot_path(folder))
         marks = snapshots.select("upto").distinct()
         if upto is not None:
-            marks = marks.filter(F.col("upto") < upto)
+            marks = marks.filter(F.col("upto") <= upto if snapshot_at_upto else F.col("upto") < upto)
         newest = marks.agg(F.max("upto")).first()[0]
     except Exception as err:
         if _nothing_written(err):
@@ -101,10 +107,11 @@ def read_latest(
 ) -> DataFrame:
     """Per key, its latest values from a per-batch table and its snapshots (empty before any batch).
 
-    With ``upto`` only batches up to that id count, as a retried batch needs.
+    With ``upto`` only batches up to that id count, as a retried batch needs;
+    call it with ``upto`` below the batch being written.
     """
     try:
-        changes = changes_since_snapshot(spark, folder, upto)
+        changes = changes_since_snapshot(spark, folder, upto, snapshot_at_upto=True)
     except Exception as err:
         if not _nothing_written(err):
             raise

@@ -268,7 +268,8 @@ def test_snapshots_do_not_change_what_readers_see(spark, scratch, every):
     assert _rows(read_registry(spark, reg_out), ["key", "name"]) == _rows(live_registry(log), ["key", "name"])
 
 
-def test_retried_numbering_batch_rewrites_the_same_builds(spark, scratch):
+@pytest.mark.parametrize("every", [0, 1])
+def test_retried_numbering_batch_rewrites_the_same_builds(spark, scratch, every):
     from ciflow.streaming.builds import number_batch
 
     out = f"{scratch}/out"
@@ -286,10 +287,10 @@ def test_retried_numbering_batch_rewrites_the_same_builds(spark, scratch):
     spark.conf.set("spark.sql.shuffle.partitions", "16")
     spark.conf.set(COALESCE, "false")
     try:
-        number_batch(frame(first), 0, out, snapshot_every=0)
-        number_batch(frame(second), 1, out, snapshot_every=0)
+        number_batch(frame(first), 0, out, snapshot_every=every)
+        number_batch(frame(second), 1, out, snapshot_every=every)
         once = _rows(read_builds(spark, out), ["key", "number", "log_offset"])
-        number_batch(frame(second), 1, out, snapshot_every=0)
+        number_batch(frame(second), 1, out, snapshot_every=every)
         again = _rows(read_builds(spark, out), ["key", "number", "log_offset"])
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous[0])
