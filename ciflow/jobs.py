@@ -17,7 +17,8 @@ JOBS: dict[str, Job] = {
     for f in [
         webhooks.webhook_count_by_repo, webhooks.webhook_count_by_key, webhooks.webhook_log_decode,
         webhooks.webhook_daily_counts, webhooks.webhook_cumulative_daily_counts,
-        webhooks.webhook_top_repos, webhooks.webhook_reject_counts,
+        webhooks.webhook_top_repos, webhooks.webhook_daily_active_repos, webhooks.webhook_hourly_peaks,
+        webhooks.webhook_reject_counts,
         webhooks.webhook_key_mismatch, webhooks.webhook_publish, webhooks.webhook_distinct_repos_approx,
         webhooks.webhook_heavy_hitters_approx, webhooks.webhook_count_quantiles_approx, webhooks.repo_alias_groups,
         log_audits.webhook_redeliveries, log_audits.webhook_log_dedup, log_audits.webhook_late_records,

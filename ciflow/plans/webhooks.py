@@ -82,6 +82,56 @@ def webhook_cumulative_daily_counts(spark: SparkSession, data_dir: str) -> DataF
     return daily.select("repo", "day", "webhooks", F.sum("webhooks").over(upto).alias("webhook_count"))
 
 
+def daily_active_repos(log: DataFrame) -> DataFrame:
+    """``day, active_repos, webhooks`` over a webhook log's accepted rows.
+
+    The (repository, day) pairs are counted per task before the shuffle, and
+    the days are then summed from those pairs, so a repository that sends a
+    third of the log costs one row per task in each exchange.
+    """
+    accepted = accepted_webhooks(log)
+    pairs = accepted.groupBy("repo", F.to_date("ts").alias("day")).agg(F.count(F.lit(1)).alias("_n"))
+    return pairs.groupBy("day").agg(
+        F.count(F.lit(1)).alias("active_repos"), F.sum("_n").cast("long").alias("webhooks")
+    )
+
+
+def webhook_daily_active_repos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per producer-time day: repositories with accepted webhooks that day, and the webhooks."""
+    return daily_active_repos(read_log(spark, data_dir, HOOK_LOG))
+
+
+def hourly_peaks(log: DataFrame) -> DataFrame:
+    """``repo, peak_hour, peak_webhooks, active_hours, webhooks`` over a webhook log's accepted rows.
+
+    Hours are tumbling event-time windows; on a tie the earliest hour wins.
+    Both aggregations combine per task, so a busy repository is one row per
+    task in each exchange.
+    """
+    accepted = accepted_webhooks(log)
+    hourly = accepted.groupBy("repo", F.window("ts", "1 hour").start.alias("hour")).agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    # the smallest (-count, hour) is the busiest hour, the earliest among equals
+    peak = F.min(F.struct((-F.col("_n")).alias("_neg"), F.col("hour"))).alias("_peak")
+    per_repo = hourly.groupBy("repo").agg(
+        peak, F.count(F.lit(1)).alias("active_hours"), F.sum("_n").cast("long").alias("webhooks")
+    )
+    return per_repo.select(
+        "repo", F.col("_peak.hour").alias("peak_hour"), (-F.col("_peak._neg")).alias("peak_webhooks"),
+        "active_hours", "webhooks",
+    )
+
+
+def webhook_hourly_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per repository: its busiest producer-time hour and how many webhooks arrived in it.
+
+    This sizes build runners for bursts rather than averages.  Also reported:
+    hours with at least one webhook, and all accepted webhooks.
+    """
+    return hourly_peaks(read_log(spark, data_dir, HOOK_LOG))
+
+
 def webhook_top_repos(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """The ``top`` repositories with the most accepted webhooks; ties by name."""
     counts = counts_by_repo(read_log(spark, data_dir, HOOK_LOG))
@@ -180,6 +230,17 @@ WEBHOOK_DAILY_COUNTS_SQL = (
 WEBHOOK_CUMULATIVE_DAILY_COUNTS_SQL = f"""
 SELECT repo, day, webhooks, sum(webhooks) OVER (PARTITION BY repo ORDER BY day) AS webhook_count
 FROM (SELECT repo, CAST(ts AS DATE) AS day, count(*) AS webhooks FROM ({ACCEPTED_WEBHOOKS_SQL}) GROUP BY ALL)"""
+WEBHOOK_DAILY_ACTIVE_REPOS_SQL = f"""
+SELECT day, count(*) AS active_repos, CAST(sum(webhook_count) AS BIGINT) AS webhooks
+FROM ({WEBHOOK_DAILY_COUNTS_SQL}) GROUP BY day"""
+WEBHOOK_HOURLY_PEAKS_SQL = f"""
+WITH hourly AS (SELECT repo, date_trunc('hour', ts) AS hour, count(*) AS n FROM ({ACCEPTED_WEBHOOKS_SQL}) GROUP BY ALL)
+SELECT repo, hour AS peak_hour, n AS peak_webhooks, active_hours, webhooks FROM (
+  SELECT repo, hour, n, count(*) OVER (PARTITION BY repo) AS active_hours,
+         CAST(sum(n) OVER (PARTITION BY repo) AS BIGINT) AS webhooks,
+         row_number() OVER (PARTITION BY repo ORDER BY n DESC, hour) AS rk
+  FROM hourly)
+WHERE rk = 1"""
 WEBHOOK_TOP_REPOS_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY webhook_count DESC, repo) AS INTEGER) AS rank, repo, webhook_count
 FROM ({WEBHOOK_COUNT_BY_REPO_SQL}) ORDER BY webhook_count DESC, repo LIMIT 10"""

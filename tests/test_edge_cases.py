@@ -6,7 +6,7 @@ import datetime as dt
 
 from ciflow.plans.lookups import answer_count_lookups, answer_project_lookups
 from ciflow.plans.projects import compact_changelog, key_history, live_registry
-from ciflow.plans.webhooks import counts_by_key, counts_by_repo
+from ciflow.plans.webhooks import counts_by_key, counts_by_repo, daily_active_repos, hourly_peaks
 from ciflow.sources.logs import ENVELOPE
 
 T0 = dt.datetime(2026, 3, 1)
@@ -72,3 +72,31 @@ def test_lookups_of_unknown_keys(spark):
     registry = live_registry(_log(spark, [("a", name("A")), ("", name("empty"))]))
     got = {(r.request_id, r.name) for r in answer_project_lookups(lookups, registry).collect()}
     assert got == {(4, "A"), (5, None), (6, None)}
+
+
+def _timed_log(spark, records):
+    rows = [(None, v, 0, i, T0 + dt.timedelta(minutes=m)) for i, (v, m) in enumerate(records)]
+    return spark.createDataFrame(rows, ENVELOPE)
+
+
+def test_hourly_peak_takes_the_earliest_of_equal_hours(spark):
+    # made-up webhooks: "a" has two in hour 10, one in hour 11 and two in hour 12
+    log = _timed_log(spark, [
+        (hook("a"), 600), (hook("a"), 659), (hook("a"), 660), (hook("a"), 720), (hook("a"), 779),
+        (hook("b"), 61), ("not json", 62), (None, 63),
+    ])
+    got = {r.repo: tuple(r)[1:] for r in hourly_peaks(log).collect()}
+    assert got == {
+        "a": (T0 + dt.timedelta(hours=10), 2, 3, 5),
+        "b": (T0 + dt.timedelta(hours=1), 1, 1, 1),
+    }
+
+
+def test_daily_active_repos_count_each_repository_once_a_day(spark):
+    day = 24 * 60
+    # made-up webhooks over two days; rejects count nowhere
+    log = _timed_log(spark, [
+        (hook("a"), 1), (hook("a"), 2), (hook("b"), 3), (hook("a"), day + 1), ("{}", day + 2),
+    ])
+    got = {r.day: (r.active_repos, r.webhooks) for r in daily_active_repos(log).collect()}
+    assert got == {T0.date(): (2, 3), (T0 + dt.timedelta(days=1)).date(): (1, 1)}

@@ -16,6 +16,8 @@ CASES = [
     (webhooks.webhook_daily_counts, webhooks.WEBHOOK_DAILY_COUNTS_SQL),
     (webhooks.webhook_cumulative_daily_counts, webhooks.WEBHOOK_CUMULATIVE_DAILY_COUNTS_SQL),
     (webhooks.webhook_top_repos, webhooks.WEBHOOK_TOP_REPOS_SQL),
+    (webhooks.webhook_daily_active_repos, webhooks.WEBHOOK_DAILY_ACTIVE_REPOS_SQL),
+    (webhooks.webhook_hourly_peaks, webhooks.WEBHOOK_HOURLY_PEAKS_SQL),
     (webhooks.webhook_reject_counts, webhooks.WEBHOOK_REJECT_COUNTS_SQL),
     (webhooks.webhook_key_mismatch, webhooks.WEBHOOK_KEY_MISMATCH_SQL),
     (webhooks.repo_alias_groups, webhooks.REPO_ALIAS_GROUPS_SQL),
