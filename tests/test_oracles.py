@@ -63,7 +63,8 @@ def test_batch_job_matches_sql(spark, folder, job, sql):
     assert_same_rows(rows_of_spark(job(spark, where)), rows_of_duck(duck(where), sql))
 
 
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
 @pytest.mark.parametrize("job,sql", STREAM_CASES, ids=[c[0].__name__ for c in STREAM_CASES])
-def test_stream_job_matches_sql(spark, job, sql):
-    where = data_dir("odd")
+def test_stream_job_matches_sql(spark, folder, job, sql):
+    where = data_dir(folder)
     assert_same_rows(rows_of_spark(job(spark, where)), rows_of_duck(duck(where), sql))
