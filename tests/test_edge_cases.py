@@ -100,3 +100,18 @@ def test_daily_active_repos_count_each_repository_once_a_day(spark):
     ])
     got = {r.day: (r.active_repos, r.webhooks) for r in daily_active_repos(log).collect()}
     assert got == {T0.date(): (2, 3), (T0 + dt.timedelta(days=1)).date(): (1, 1)}
+
+
+def test_hours_and_days_do_not_depend_on_the_session_time_zone(spark):
+    # made-up webhooks around day and hour boundaries
+    log = _timed_log(spark, [(hook("a"), m) for m in (59, 60, 61, 1439, 1440, 1441, 1470, 1500)])
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        utc = (set(map(tuple, hourly_peaks(log).collect())), set(map(tuple, daily_active_repos(log).collect())))
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        shifted = (set(map(tuple, hourly_peaks(log).collect())), set(map(tuple, daily_active_repos(log).collect())))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert utc == shifted
+    # hours 0, 1, 23, 24 and 25 have webhooks; hour 24 has three
+    assert utc[0] == {("a", T0 + dt.timedelta(hours=24), 3, 5, 8)}
