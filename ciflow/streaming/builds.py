@@ -65,8 +65,11 @@ def process_batch(batch: DataFrame, batch_id: int, out_dir: str, checkpoint_dir:
     Decoding here rather than in the stream lets a micro-batch that arrives in
     few partitions be spread over all cores first, as batch jobs do.
     """
-    # the quarantine write, range sampling and the slice write all read the batch: decode it once
-    decoded = decode_webhooks(batch).select(*ENVELOPE_COLUMNS, "repo", "reason").persist()
+    # the quarantine write, range sampling and the slice write all read the batch: decode it once,
+    # and cache the raw value only for rejects, the rows that keep it
+    reject_value = F.when(F.col("reason").isNotNull(), F.col("value")).alias("value")
+    kept = [reject_value if c == "value" else F.col(c) for c in ENVELOPE_COLUMNS]
+    decoded = decode_webhooks(batch).select(*kept, "repo", "reason").persist()
     try:
         rejects = decoded.filter(F.col("reason").isNotNull()).select(*ENVELOPE_COLUMNS, "reason")
         write_batch(rejects, batch_id, f"{out_dir}/quarantine")

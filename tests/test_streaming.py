@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from ciflow.functions.payloads import decode_webhooks
 from ciflow.plans.projects import live_registry, latest_changes
 from ciflow.plans.webhooks import counts_by_repo
 from ciflow.sources.logs import ENVELOPE
@@ -238,6 +239,10 @@ def test_build_numbering_over_several_micro_batches_in_one_run(spark, scratch):
     assert len([d for d in os.listdir(f"{ck}/builds/commits") if not d.startswith(".")]) == 4
     # the four batches shared one slices folder, replaced by each
     assert [d for d in os.listdir(ck) if "slices" in d] == ["slices"]
+    # the quarantine keeps each reject's raw value
+    cols = ["log_partition", "log_offset", "value", "reason"]
+    expected = decode_webhooks(spark.read.schema(ENVELOPE).parquet(src)).filter(F.col("reason").isNotNull())
+    assert _rows(spark.read.parquet(f"{out}/quarantine"), cols) == _rows(expected, cols)
     per_repo = {}
     for r in read_builds(spark, out).collect():
         per_repo.setdefault(r.key, []).append(r.number)
