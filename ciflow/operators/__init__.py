@@ -4,6 +4,7 @@ from ciflow.operators.components import connected_components
 from ciflow.operators.latest import latest_per_key
 from ciflow.operators.ordered import number_within_groups, ordered_slices, running_max_before
 from ciflow.operators.sketches import approx_distinct, heavy_hitters, value_quantiles
+from ciflow.operators.spread import spread_join
 
 __all__ = [
     "approx_distinct",
@@ -13,5 +14,6 @@ __all__ = [
     "number_within_groups",
     "ordered_slices",
     "running_max_before",
+    "spread_join",
     "value_quantiles",
 ]

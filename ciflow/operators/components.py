@@ -5,53 +5,56 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ciflow.operators.spread import spread_join
 from ciflow.session import fresh_dir
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Labels every vertex that has an edge with the least vertex of its component.
 
-    Returns ``(vertex, component)``.  Each round lets every vertex take the
-    least label among its neighbours, then jumps each label to its own label
-    (pointer jumping), so long chains converge in few rounds.  Labels only
-    decrease and always name a vertex of the same component; at the fixed point
-    every edge joins equal labels, which is then the component's least vertex.
+    Returns ``(vertex, component)``.  In each round every vertex takes the least
+    label among its neighbours, the root of each label takes the least label
+    that any of its vertices sees, and then every label is replaced by its own
+    label (pointer jumping).  Merging at the roots keeps the number of rounds
+    near the logarithm of the longest chain, whatever the order of its names;
+    the loop runs until a round changes nothing.  Labels only decrease and
+    always name a vertex of the same component, so at that point every edge
+    joins equal labels, which are the component's least vertex.
+
     Every round's labels are written as a table under the shared checkpoint
     folder and read back: that cuts the lineage, survives lost executors, and
-    starts each round from the table's real size rather than an estimate that
-    would compound over the rounds.
+    starts each round from the table's real size.  The join on the label, which
+    a giant component shares, is dealt over many tasks.
     """
     spark = edges.sparkSession
     folder = fresh_dir(spark, "components")
 
     def settle(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
 
     pairs = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).filter(
         F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b"))
     )
     both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
     both = settle(both, "edges")
-    labels = both.groupBy("a").agg(F.min("b").alias("m")).select(
-        F.col("a").alias("v"), F.least(F.col("a"), F.col("m")).alias("label")
-    )
-    labels = settle(labels, "labels-0")
-    for round_no in range(1, max_rounds + 1):
-        offered = (
-            both.join(labels.select(F.col("v").alias("b"), F.col("label").alias("nl")), "b")
-            .groupBy("a")
-            .agg(F.min("nl").alias("nl"))
-        )
-        moved = labels.join(offered.withColumnRenamed("a", "v"), "v", "left").select(
-            "v", F.col("label").alias("before"), F.least(F.col("label"), F.col("nl")).alias("label")
-        )
-        target = moved.select(F.col("v").alias("t"), F.col("label").alias("tl"))
-        jumped = moved.join(target, moved["label"] == target["t"], "left").select(
-            "v", "before", F.least(F.col("label"), F.col("tl")).alias("label")
+    first = both.groupBy("a").agg(F.min("b").alias("m"))
+    labels = settle(first.select(F.col("a").alias("v"), F.least("a", "m").alias("label")), "labels-0")
+    round_no = 0
+    while True:
+        round_no += 1
+        seen = (
+            both.join(labels.select(F.col("v").alias("b"), F.col("label").alias("seen")), "b")
+            .groupBy(F.col("a").alias("v"))
+            .agg(F.min("seen").alias("seen"))
         )
-        written = settle(jumped, f"labels-{round_no}")
-        labels = written.select("v", "label")
-        if written.filter(F.col("before") != F.col("label")).limit(1).count() == 0:
+        offers = labels.join(seen, "v").select("v", "label", F.least("label", "seen").alias("offer"))
+        offers = settle(offers, f"offers-{round_no}")
+        if offers.filter(F.col("offer") < F.col("label")).isEmpty():
             return labels.select(F.col("v").alias("vertex"), F.col("label").alias("component"))
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+        at_root = offers.groupBy(F.col("label").alias("v")).agg(F.min("offer").alias("root_offer"))
+        merged = offers.join(at_root, "v", "left").select("v", F.least("offer", "root_offer").alias("label"))
+        merged = settle(merged, f"merged-{round_no}")
+        moved = merged.filter(F.col("label") < F.col("v")).select(F.col("v").alias("label"), F.col("label").alias("next"))
+        jumped = spread_join(merged, moved, "label", F.col("v"))
+        labels = settle(jumped.select("v", F.coalesce("next", "label").alias("label")), f"labels-{round_no}")

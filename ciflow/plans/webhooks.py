@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ciflow.functions.payloads import decode_webhooks, encode_webhook
 from ciflow.operators.components import connected_components
 from ciflow.operators.sketches import approx_distinct, heavy_hitters, value_quantiles
+from ciflow.operators.spread import spread_join
 from ciflow.plans.duckdb_sql import decoded_single_field
 from ciflow.session import fresh_dir
 from ciflow.sources.logs import publish, read_log
@@ -208,9 +209,9 @@ def repo_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     ).distinct()
     labels = connected_components(links)
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "component").select(
-        F.col("vertex").alias("name"), F.col("component").alias("group_id"), "group_size"
-    )
+    # A giant group shares one label: deal its names over many tasks.
+    sized = spread_join(labels, sizes, "component", F.col("vertex"), "inner")
+    return sized.select(F.col("vertex").alias("name"), F.col("component").alias("group_id"), "group_size")
 
 
 # DuckDB SQL stating what the jobs above return, over a view named hook_log.
