@@ -11,7 +11,7 @@ import json
 import os
 from collections.abc import Iterator
 from functools import cache
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import numpy as np
 import pandas as pd
@@ -61,15 +61,17 @@ class PrefixCounter:
         visible = text.isascii() and text.isprintable()
         letters = text.replace(" ", SPACE_LETTER) if visible else self.as_letters(text)[0][0]
         vocab, pairs, fits = self.vocab, self.pairs, self.fits
-        last, counts = [""], [0]
+        last, counts, begin = [""], [0], 0
         for end in range(1, len(letters) + 1):
-            for start in range(max(0, end - self.longest), end):
+            # Only one token fits; most often it is the last one with one more letter.
+            for start in chain((begin,), range(max(0, end - self.longest), end)):
                 token = letters[start:end]
                 if token in vocab:
                     key = (last[start], token)
                     if pairs[key] if key in pairs else fits(key):
                         last.append(token)
                         counts.append(counts[start] + 1)
+                        begin = start
                         break
             else:
                 raise ValueError(f"the vocabulary cannot encode {text[:40]!r}")
