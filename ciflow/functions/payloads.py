@@ -65,24 +65,6 @@ def settle(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.select(*others, F.inline(F.array(F.struct(*cols))))
 
 
-def spread_small(df: DataFrame) -> DataFrame:
-    """Spreads a batch input over all cores when it arrives in fewer partitions than that.
-
-    Decoding is the costly step of every job; a small log stored as one Parquet
-    row group would otherwise be decoded by a single task.  A large log already
-    has many more splits than cores and is left as it is, so at scale this adds
-    no shuffle.
-    """
-    if df.isStreaming:
-        return df
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # a session without access to the underlying RDD (Spark Connect)
-        return df
-    return df.repartition(cores) if splits < cores else df
-
-
 def fail_on_reject(decoded: DataFrame, reason: str = "reason") -> DataFrame:
     """Stops the job at the first rejected row instead of keeping it, naming its position.
 
@@ -100,7 +82,7 @@ def with_json_document(df: DataFrame, value: str = "value", out: str = "_doc") -
     """Adds ``out``, the VARIANT of ``value`` when it is exactly one JSON document."""
     df.sparkSession.conf.set(ALLOW_DUPLICATE_KEYS, "true")
     wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(value), F.lit("]")))
-    staged = spread_small(df).withColumn("_wrapped", wrapped)
+    staged = df.withColumn("_wrapped", wrapped)
     staged = staged.withColumn("_first", _variant("_wrapped", "$[0]")).withColumn(
         "_alone", _variant("_wrapped", "$[1]").isNull()
     )

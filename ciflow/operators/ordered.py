@@ -61,6 +61,10 @@ def ordered_slices(
     """
     spark = df.sparkSession
     keys = [*_as_cols(group_cols), *_as_cols(order_cols)]
+    # A range exchange reads its input twice, first to sample it: write what is costly to work out.
+    source = fresh_dir(spark, "unsliced")
+    df.write.parquet(source)
+    df = spark.read.schema(df.schema).parquet(source)
     # Without a fixed count, adaptive execution merges neighbouring ranges into
     # slices of its advisory size; merged slices keep their order.
     ranged = df.repartitionByRange(slices, *keys) if slices else df.repartitionByRange(*keys)

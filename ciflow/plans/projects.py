@@ -161,14 +161,14 @@ def form_error_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def project_intake_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, partitions: int = 8) -> DataFrame:
     """Validate form posts, keep rejects with their error, publish accepted posts as create requests.
 
-    Rejects go to ``<out>/rejects``; accepted posts are appended to the request
+    Rejects are appended to ``<out>/rejects``; accepted posts are appended to the request
     log ``<out>/request_log`` with key = value = the name as posted, offsets in
     order of (submitted_at, submission_id).  Returns the request log as read back.
     """
     out = out_dir or fresh_dir(spark, "project_intake")
     checked = validate_forms(read_table(spark, data_dir, PROJECT_FORMS))
     checked.filter(F.col("error").isNotNull()).select("submission_id", "repo", "error").write.mode(
-        "overwrite"
+        "append"
     ).parquet(f"{out}/rejects")
     accepted = checked.filter(F.col("error").isNull()).select(
         F.col("repo").alias("key"), F.col("repo").alias("value"), F.col("submitted_at").alias("ts"), "submission_id"

@@ -40,12 +40,16 @@ def read_log(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ENVELOPE).parquet(table_path(data_dir, name))
 
 
-def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_log_stream(spark: SparkSession, path: str | DataFrame, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of an envelope log with a fixed schema (no inference).
 
     A stream source watches a folder; a log given as a single Parquet file is
-    read as its folder filtered to that file name.
+    read as its folder filtered to that file name.  A stream that is already in
+    the envelope schema, such as a topic through :func:`kafka_to_envelope`, is
+    taken as it is.
     """
+    if isinstance(path, DataFrame):
+        return path
     reader = spark.readStream.schema(ENVELOPE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

@@ -81,7 +81,7 @@ def process_batch(batch: DataFrame, batch_id: int, out_dir: str, checkpoint_dir:
 
 def start_build_numbering(
     spark: SparkSession,
-    log_path: str,
+    log_path: str | DataFrame,
     out_dir: str,
     checkpoint_dir: str,
     processing_time: str | None = None,

@@ -75,10 +75,24 @@ def write_changes(
         latest.write.mode("overwrite").parquet(f"{snapshot_path(folder)}/upto={batch_id}")
 
 
+def newest_snapshot(spark: SparkSession, folder: str, upto: int | None, snapshot_at_upto: bool) -> int | None:
+    """The last batch that the newest complete snapshot covers, found by folder name.
+
+    Spark marks a finished write with a ``_SUCCESS`` file; a snapshot without it
+    is still being written, or was given up, and doesn't count.
+    """
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{snapshot_path(folder)}/upto=*/_SUCCESS")
+    store = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    marks = [int(found.getPath().getParent().getName().split("=")[1]) for found in store.globStatus(pattern) or []]
+    if upto is not None:
+        marks = [n for n in marks if n < upto or (snapshot_at_upto and n == upto)]
+    return max(marks, default=None)
+
+
 def changes_since_snapshot(
     spark: SparkSession, folder: str, upto: int | None = None, snapshot_at_upto: bool = False
 ) -> DataFrame:
-    """The newest snapshot's rows plus the batches after it (up to ``upto``), with ``batch_id``.
+    """The newest complete snapshot's rows plus the batches after it (up to ``upto``), with ``batch_id``.
 
     A snapshot taken at ``upto`` itself counts only with ``snapshot_at_upto``:
     batch ``upto`` may be writing it, while a later batch reads it complete.
@@ -86,19 +100,10 @@ def changes_since_snapshot(
     batches = spark.read.parquet(folder)
     if upto is not None:
         batches = batches.filter(F.col("batch_id") <= upto)
-    try:
-        snapshots = spark.read.parquet(snapshot_path(folder))
-        marks = snapshots.select("upto").distinct()
-        if upto is not None:
-            marks = marks.filter(F.col("upto") <= upto if snapshot_at_upto else F.col("upto") < upto)
-        newest = marks.agg(F.max("upto")).first()[0]
-    except Exception as err:
-        if _nothing_written(err):
-            return batches
-        raise
+    newest = newest_snapshot(spark, folder, upto, snapshot_at_upto)
     if newest is None:
         return batches
-    base = snapshots.filter(F.col("upto") == newest).drop("upto")
+    base = spark.read.parquet(f"{snapshot_path(folder)}/upto={newest}")
     return base.unionByName(batches.filter(F.col("batch_id") > newest))
 
 

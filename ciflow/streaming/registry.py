@@ -16,7 +16,7 @@ intermediate values appear depends on micro-batch boundaries.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ciflow.functions.payloads import decode_projects, encode_project
@@ -32,9 +32,20 @@ CHANGE_VALUES = ["name", "deleted", *POSITION]
 
 
 def audit_lines(changes: DataFrame, label: str = AUDIT_LABEL) -> DataFrame:
-    """One ``[label]: key, Project(name)`` line per change; a delete reads ``[label]: key, null``."""
-    shown = F.when(F.col("deleted"), F.lit("null")).otherwise(F.concat(F.lit("Project("), F.col("name"), F.lit(")")))
-    return changes.select(F.format_string("[%s]: %s, %s", F.lit(label), F.col("key"), shown).alias("value"))
+    """One ``[label]: key, Project(name)`` line per change; a delete reads ``[label]: key, null``.
+
+    Backslashes and line breaks in a key or name are escaped (``\\\\``, ``\\n``, ``\\r``),
+    so a change never takes more than one line.
+    """
+    key, name = _one_line(F.col("key")), _one_line(F.col("name"))
+    shown = F.when(F.col("deleted"), F.lit("null")).otherwise(F.concat(F.lit("Project("), name, F.lit(")")))
+    return changes.select(F.format_string("[%s]: %s, %s", F.lit(label), key, shown).alias("value"))
+
+
+def _one_line(text: Column) -> Column:
+    for raw, escaped in (("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r")):
+        text = F.replace(text, F.lit(raw), F.lit(escaped))
+    return text
 
 
 def _emit_changes(out_dir: str, label: str, snapshot_every: int):
@@ -48,7 +59,7 @@ def _emit_changes(out_dir: str, label: str, snapshot_every: int):
 
 def start_project_table(
     spark: SparkSession,
-    log_path: str,
+    log_path: str | DataFrame,
     out_dir: str,
     checkpoint_dir: str,
     label: str = AUDIT_LABEL,
@@ -101,7 +112,7 @@ def read_audit(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def start_project_registry(
     spark: SparkSession,
-    request_log_path: str,
+    request_log_path: str | DataFrame,
     project_log_path: str,
     checkpoint_dir: str,
     processing_time: str | None = None,
@@ -116,7 +127,7 @@ def start_project_registry(
 
 def start_stateful_registry(
     spark: SparkSession,
-    request_log_path: str,
+    request_log_path: str | DataFrame,
     out_dir: str,
     checkpoint_dir: str,
     processing_time: str | None = None,

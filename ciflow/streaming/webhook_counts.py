@@ -30,7 +30,7 @@ def _query_name(checkpoint_dir: str) -> str:
 
 def start_webhook_counts(
     spark: SparkSession,
-    log_path: str,
+    log_path: str | DataFrame,
     out_dir: str,
     checkpoint_dir: str,
     processing_time: str | None = None,
