@@ -140,7 +140,7 @@ def test_mixing_keeps_every_row(spark):
 def test_secret_spans(spark):
     # credentials made up for the test
     texts = ["api_key = 'abcdef1' and token: abc", "AKIA" + "A1" * 9, "deadbeef" * 4, "key gH7fK2mQ9xZ4vB8nL1pR6tW3yU5 of ordinary_name_of_things", *ODD_TEXTS]
-    plain = frame(spark, ["these are ordinary words of ordinary names and things in longer sentences"] * 50, 100)
+    plain = frame(spark, ["these are ordinary words of ordinary names and things in longer sentences"] * 3000, 100)
     ratios = secrets.train(frame(spark, texts[:3]).union(plain))
     found = secrets.find_secrets(frame(spark, texts), ratios).orderBy("doc_id").select(secrets.span_text(F.col("secret_spans")).alias("s")).collect()
     assert [r.s for r in found[:4]] == ["assign:0:18", "access:0:22", "hex:0:32", "random:4:31"] and not any(r.s for r in found[4:])
