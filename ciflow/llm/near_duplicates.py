@@ -163,12 +163,15 @@ def near_duplicate_groups(
     texts.  Documents without words are groups of their own.  Rows with a null
     key are left out; equal keys count as one document per row.
 
-    Documents with equal sets are one node.  Each bucket of documents that share
-    a band first compares its members with one of them, chosen by hash, so a
-    bucket of ``n`` gives ``n`` pairs.  Those links join most copies; only pairs
-    of a bucket that are still in different groups, of fitting size, and alike
-    in a short sketch of the signature are compared after that.  No pair that
-    could join two groups is left out.
+    Documents with equal sets are one node.  A node's shingles that no other
+    candidate holds bound what it can share with any of them.  Each bucket of
+    documents that share a band first compares its members with one of them, the
+    one with the least share of such shingles: edits are mostly unique, so this
+    is the text closest to the common original, and a bucket of ``n`` gives
+    ``n`` pairs.  Those links join nearly all copies; only pairs of a bucket that
+    are still in different groups, and that size, bound and a short sketch of the
+    signature leave possible, are compared after that.  No pair that could join
+    two groups is left out.
     """
     docs = docs.filter(F.col(key).isNotNull())
     sketches = settle(sketch(docs, key, text, size), "sketches")
@@ -183,25 +186,41 @@ def near_duplicate_groups(
         lambda i: F.xxhash64(i, F.substring(F.col("signature"), i * (2 * ROWS) + 1, F.lit(2 * ROWS))),
     )
     members = nodes.select("id", F.explode(bands).alias("band"))
-    shared = members.groupBy("band").agg(F.min(F.struct(F.xxhash64("band", "id").alias("h"), "id")).alias("hub"),
-                                         F.count(F.lit(1)).alias("n")).filter("n > 1")
-    shared = settle(shared.select("band", F.col("hub.id").alias("hub")), "bands")
-    members = settle(members.join(shared, "band"), "members")
+    shared = members.groupBy("band").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("band")
+    members = settle(members.join(settle(shared, "bands"), "band"), "members")
+
+    sets = shingle_sets(docs, members.select("id").distinct(), key, text, size)
+    sets = settle(sets.dropDuplicates(["id"]), "sets")
+    held = sets.select("id", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    alone = held.agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("holders")).filter("holders = 1")
+    alone = settle(alone.groupBy("id").agg(F.count(F.lit(1)).alias("alone")), "alone")
+    # "common": the shingles that a node shares with any other, the most it can share with one.
+    profiles = nodes.join(sets.select("id"), "id").join(alone, "id", "left").select(
+        "id", "n", (F.col("n") - F.coalesce("alone", F.lit(0))).alias("common"), "signature", *SKETCH
+    )
+    profiles = settle(profiles, "profiles")
+    central = F.struct((-F.col("common") / F.col("n")).alias("rank"), F.xxhash64("band", "id").alias("h"), "id")
+    hubs = members.join(profiles.select("id", "n", "common"), "id").groupBy("band").agg(F.min(central).alias("hub"))
+    members = settle(members.join(settle(hubs.select("band", F.col("hub.id").alias("hub")), "hubs"), "band"), "dealt")
 
-    signatures = nodes.select("id", "n", "signature")
     likely = still_likely(threshold, miss)
     percent = round(threshold * 100)
 
+    def may_link(na: str, nb: str, ca: str, cb: str) -> Column:
+        """Whether sizes ``n`` and shared shingles ``c`` allow two sets to reach the threshold."""
+        return (100 * F.least(na, nb) >= percent * F.greatest(na, nb)) & (
+            (100 + percent) * F.least(ca, cb) >= percent * (F.col(na) + F.col(nb))
+        )
+
     def confirm(pairs: DataFrame, name: str) -> DataFrame:
         """Those of ``pairs`` (a, b) whose full sets reach the threshold."""
-        pairs = pairs.distinct()
-        left = signatures.select(F.col("id").alias("a"), F.col("n").alias("na"), F.col("signature").alias("sa"))
-        right = signatures.select(F.col("id").alias("b"), F.col("n").alias("nb"), F.col("signature").alias("sb"))
-        fitting = pairs.join(left, "a").join(right, "b")
-        fitting = fitting.filter(100 * F.least("na", "nb") >= percent * F.greatest("na", "nb"))
+        for end in "ab":
+            pairs = pairs.join(profiles.select(
+                F.col("id").alias(end), F.col("n").alias(f"n{end}"), F.col("common").alias(f"c{end}"),
+                F.col("signature").alias(f"s{end}"),
+            ), end)
+        fitting = pairs.filter(may_link("na", "nb", "ca", "cb"))
         alive = settle(fitting.filter(likely("sa", "sb")).select("a", "b", "na", "nb"), f"{name}-likely")
-        wanted = alive.select(F.col("a").alias("id")).union(alive.select("b")).distinct()
-        sets = settle(shingle_sets(docs, wanted, key, text, size).dropDuplicates(["id"]), f"{name}-sets")
         compared = alive.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("la")), "a").join(
             sets.select(F.col("id").alias("b"), F.col("shingles").alias("lb")), "b"
         )
@@ -210,15 +229,19 @@ def near_duplicate_groups(
         return settle(linked.select("a", "b"), f"{name}-links")
 
     ordered = F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")
-    links = confirm(members.filter("id != hub").select(*ordered), "hubs")
+    links = confirm(members.filter("id != hub").select(*ordered).distinct(), "hubs")
     groups = settle(connected_components(links, "a", "b"), "groups")
 
     # What the hubs left apart: members of one bucket in different groups.
-    placed = members.join(nodes.select("id", "n", *SKETCH), "id").join(
+    placed = members.join(profiles.drop("signature"), "id").join(
         groups.withColumnRenamed("vertex", "id"), "id", "left"
     ).withColumn("component", F.coalesce("component", "id"))
-    open_bands = placed.groupBy("band").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).filter("lo < hi")
-    apart = settle(placed.join(settle(open_bands.select("band"), "open-bands"), "band"), "apart")
+    open_bands = placed.groupBy("band").agg(
+        F.min("component").alias("lo"), F.max("component").alias("hi"), F.min("n").alias("least")
+    ).filter("lo < hi")
+    apart = placed.join(settle(open_bands.select("band", "least"), "open-bands"), "band")
+    smallest = F.greatest(F.col("least"), percent * F.col("n") / 100)  # partner that fits a node most easily
+    apart = settle(apart.filter((100 + percent) * F.col("common") >= percent * (F.col("n") + smallest)), "apart")
     a, b = apart.alias("a"), apart.alias("b")
     unlike = reduce(add, [F.bit_count(F.col(f"a.{bits}").bitwiseXOR(F.col(f"b.{bits}"))) for bits in SKETCH])
     candidates = a.join(
@@ -226,10 +249,10 @@ def near_duplicate_groups(
         (F.col("a.band") == F.col("b.band")) & (F.col("a.id") < F.col("b.id"))
         & (F.col("a.component") != F.col("b.component"))
         & (F.col("a.hub") != F.col("a.id")) & (F.col("a.hub") != F.col("b.id"))
-        & (100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n"))
+        & may_link("a.n", "b.n", "a.common", "b.common")
         & (unlike <= most_unlike(threshold, miss)),
     ).select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
-    links = links.union(confirm(candidates, "rest"))
+    links = links.union(confirm(candidates.distinct(), "rest"))
     groups = settle(connected_components(links, "a", "b"), "groups").withColumnRenamed("vertex", "id")
 
     ends = links.select(F.col("a").alias("id")).union(links.select("b"))
