@@ -7,9 +7,9 @@ of at least ``threshold``; a group is everything reachable over links.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
-from operator import add
+from operator import add, and_
 
 import numpy as np
 import pandas as pd
@@ -154,6 +154,56 @@ def still_likely(threshold: float, miss: float) -> Column:
     return likely
 
 
+def still_apart(
+    apart: DataFrame, sets: DataFrame, labels: DataFrame, may_link: Callable[..., Column], most_bits: int
+) -> DataFrame:
+    """Pairs (a, b) of nodes with one hub, in different groups, that may still reach the threshold.
+
+    What two sets share lies in the hub's set or outside it.  Inside, it is at
+    most what either shares with the hub; so a pair either reaches the threshold
+    with that alone, or shares shingles that the hub lacks.  The second kind is
+    found by joining on those shingles, rarest first and only as many as a node
+    can do without (a prefix filter).  One node of each pair lies outside the
+    hub's group, so members of that group are never paired with each other.
+    """
+    mine, hubs = sets.withColumnRenamed("shingles", "own"), sets.select(F.col("id").alias("hub"), "shingles")
+    apart = apart.join(mine, "id").join(hubs, "hub").join(
+        labels.select(F.col("id").alias("hub"), F.col("component").alias("hub_component")), "hub", "left"
+    )
+    apart = apart.select(
+        *(c for c in apart.columns if c not in ("own", "shingles", "hub_component")),
+        (F.col("component") != F.coalesce("hub_component", "hub")).alias("outside"),
+        F.size(F.array_intersect("own", "shingles")).alias("inside"),
+        F.array_except("own", "shingles").alias("extra"),
+    )
+    apart = settle(apart, "extras")
+    extra = apart.select("hub", "id", F.explode("extra").alias("shingle"))
+    held = extra.groupBy("hub", "shingle").agg(F.count(F.lit(1)).alias("holders")).filter("holders > 1")
+    ranked = extra.join(held, ["hub", "shingle"]).groupBy("hub", "id").agg(
+        F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("ranked")
+    )
+    length = F.size("ranked") - F.greatest(F.col("needed") - F.col("inside"), F.lit(1)) + 1
+    nodes = apart.drop("extra")
+    keyed = nodes.join(ranked, ["hub", "id"]).withColumn("length", length.cast("int")).filter("length > 0")
+    keyed = keyed.select(*nodes.columns, F.explode(F.slice("ranked", F.lit(1), F.col("length"))).alias("key"))
+    keyed = settle(keyed.withColumn("key", F.col("key.shingle")), "keyed")
+
+    def pairs(rows: DataFrame, on: list[str], also: Column) -> DataFrame:
+        a, b = rows.filter("outside").alias("a"), rows.alias("b")
+        unlike = reduce(add, [F.bit_count(F.col(f"a.{bits}").bitwiseXOR(F.col(f"b.{bits}"))) for bits in SKETCH])
+        fitting = (
+            reduce(and_, [F.col(f"a.{c}") == F.col(f"b.{c}") for c in on]) & (F.col("a.component") != F.col("b.component"))
+            & (~F.col("b.outside") | (F.col("a.id") < F.col("b.id")))
+            & may_link("a.n", "b.n", "a.common", "b.common") & (unlike <= most_bits) & also
+        )
+        return a.join(b, fitting).select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b"))
+
+    by_hub = may_link("a.n", "b.n", "a.inside", "b.inside")
+    return pairs(keyed, ["hub", "key"], F.lit(True)).union(
+        pairs(nodes.filter("inside >= needed"), ["hub"], by_hub)
+    ).distinct()
+
+
 def near_duplicate_groups(
     docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 4, threshold: float = 0.8, miss: float = 1e-6
 ) -> DataFrame:
@@ -169,8 +219,8 @@ def near_duplicate_groups(
     one with the least share of such shingles: edits are mostly unique, so this
     is the text closest to the common original, and a bucket of ``n`` gives
     ``n`` pairs.  Those links join nearly all copies; only pairs of a bucket that
-    are still in different groups, and that size, bound and a short sketch of the
-    signature leave possible, are compared after that.  No pair that could join
+    are still in different groups, and that ``still_apart`` leaves possible, are
+    compared after that.  No pair that could join
     two groups is left out.
     """
     docs = docs.filter(F.col(key).isNotNull())
@@ -233,26 +283,19 @@ def near_duplicate_groups(
     groups = settle(connected_components(links, "a", "b"), "groups")
 
     # What the hubs left apart: members of one bucket in different groups.
-    placed = members.join(profiles.drop("signature"), "id").join(
-        groups.withColumnRenamed("vertex", "id"), "id", "left"
-    ).withColumn("component", F.coalesce("component", "id"))
+    labels = groups.withColumnRenamed("vertex", "id")
+    placed = members.join(profiles.drop("signature"), "id").join(labels, "id", "left")
+    placed = placed.withColumn("component", F.coalesce("component", "id"))
     open_bands = placed.groupBy("band").agg(
         F.min("component").alias("lo"), F.max("component").alias("hi"), F.min("n").alias("least")
     ).filter("lo < hi")
-    apart = placed.join(settle(open_bands.select("band", "least"), "open-bands"), "band")
-    smallest = F.greatest(F.col("least"), percent * F.col("n") / 100)  # partner that fits a node most easily
-    apart = settle(apart.filter((100 + percent) * F.col("common") >= percent * (F.col("n") + smallest)), "apart")
-    a, b = apart.alias("a"), apart.alias("b")
-    unlike = reduce(add, [F.bit_count(F.col(f"a.{bits}").bitwiseXOR(F.col(f"b.{bits}"))) for bits in SKETCH])
-    candidates = a.join(
-        b,
-        (F.col("a.band") == F.col("b.band")) & (F.col("a.id") < F.col("b.id"))
-        & (F.col("a.component") != F.col("b.component"))
-        & (F.col("a.hub") != F.col("a.id")) & (F.col("a.hub") != F.col("b.id"))
-        & may_link("a.n", "b.n", "a.common", "b.common")
-        & (unlike <= most_unlike(threshold, miss)),
-    ).select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
-    links = links.union(confirm(candidates.distinct(), "rest"))
+    apart = placed.join(settle(open_bands.select("band", "least"), "open-bands"), "band").filter("id != hub")
+    apart = apart.groupBy("id", "hub", "n", "common", "component", *SKETCH).agg(F.min("least").alias("least"))
+    # "needed": the least that a node must share with any partner.
+    needed = F.ceil(percent * (F.col("n") + F.greatest("least", percent * F.col("n") / 100)) / (100 + percent))
+    apart = apart.withColumn("needed", needed).filter("common >= needed").drop("least")
+    candidates = still_apart(settle(apart, "apart"), sets, labels, may_link, most_unlike(threshold, miss))
+    links = links.union(confirm(candidates, "rest"))
     groups = settle(connected_components(links, "a", "b"), "groups").withColumnRenamed("vertex", "id")
 
     ends = links.select(F.col("a").alias("id")).union(links.select("b"))

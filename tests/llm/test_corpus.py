@@ -93,10 +93,11 @@ def test_token_files_round_trip(spark, tmp_path):
     assert len(ids) == len(mask) == 64
 
 
-def test_near_duplicates_equal_brute_force(spark):
+@pytest.mark.parametrize("edits", [0.02, 0.035])  # the second leaves most pairs close to the threshold
+def test_near_duplicates_equal_brute_force(spark, edits):
     random.seed(2)
     base = [random.choices("abcdefghijklmnop", k=60) for _ in range(4)]
-    texts = [" ".join(w if random.random() > 0.02 else "Q" for w in random.choice(base)) for _ in range(60)] + [None, "", "one two", "ONE two"]
+    texts = [" ".join(w if random.random() > edits else random.choice("QRSTUVWXYZ") for w in random.choice(base)) for _ in range(60)] + [None, "", "one two", "ONE two"]
     sets = {}
     for i, text in enumerate(texts):
         words = re.findall(r"\S+", (text or "").lower())
