@@ -1,16 +1,17 @@
-"""Licence notices in texts: named licences, and lines that contain a known notice.
+"""Licence notices in texts: named licences, and passages that contain a known notice.
 
-A line matches a notice when it has at least the share ``threshold`` of the
-notice's words.  Words are put in one order, the rarest of the corpus first.  A
-matching line must then have one of the notice's first few words, and must have
-it early enough, so few lines are ever compared in full.  Everything here is
-built from Spark's own functions.
+A notice is found where a run of words, at most ``STRETCH`` times as long as the
+notice, has at least the share ``threshold`` of its words.  Line breaks, comment
+signs and other punctuation don't count, so a wrapped notice is found as well.
+Only texts that have enough of a notice's words at all are looked at word by
+word.  Everything here is built from Spark's own functions.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections.abc import Iterable
 from functools import reduce
 from operator import add
 
@@ -23,17 +24,55 @@ from ciflow.llm.common import read_table, settle
 PHRASES = [
     ("gnu general public license", "gpl"), ("apache license", "apache"), ("cc by", "cc-by"), ("mit license", "mit"),
 ]
-# Usual one-line notices, with a label each.
+# Usual notices, headers and opening passages of licences, with a label each.  The GPL and CC BY
+# notices are also found in those of their variants, which contain them.
 NOTICES = [
     ("gpl-notice", "This work is licensed under the GNU General Public License, version 3."),
     ("gpl-notice", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"),
+    ("gpl-notice", "You should have received a copy of the GNU General Public License along with this program."),
+    ("gpl-notice", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007. Copyright (C) 2007 Free Software Foundation, Inc. Everyone is "
+                   "permitted to copy and distribute verbatim copies of this license document, but changing it is not allowed."),
+    ("gpl-notice", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991. Copyright (C) 1989, 1991 Free Software Foundation, Inc. Everyone is "
+                   "permitted to copy and distribute verbatim copies of this license document, but changing it is not allowed."),
+    ("lgpl-notice", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License"),
+    ("lgpl-notice", "GNU LESSER GENERAL PUBLIC LICENSE. Copyright (C) Free Software Foundation, Inc. Everyone is "
+                    "permitted to copy and distribute verbatim copies of this license document, but changing it is not allowed."),
+    ("agpl-notice", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License"),
+    ("agpl-notice", "GNU AFFERO GENERAL PUBLIC LICENSE. Copyright (C) Free Software Foundation, Inc. Everyone is "
+                    "permitted to copy and distribute verbatim copies of this license document, but changing it is not allowed."),
+    ("gfdl-notice", "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free Documentation License"),
     ("apache-notice", "Licensed under the Apache License, Version 2.0"),
+    ("apache-notice", "Apache License Version 2.0, January 2004. Terms and conditions for use, reproduction, and distribution"),
+    ("apache-notice", "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "
+                      "\"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied."),
+    ("mpl-notice", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("mpl-notice", "The contents of this file are subject to the Mozilla Public License Version 1.1"),
+    ("epl-notice", "This program and the accompanying materials are made available under the terms of the Eclipse Public License"),
     ("cc-by-nc-notice", "Licensed under CC BY-NC 4.0."),
+    ("cc-by-nc-notice", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    ("cc-by-sa-notice", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("cc-by-nd-notice", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."),
+    ("cc-by-notice", "Licensed under CC BY 4.0."),
     ("cc-by-notice", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("cc0-notice", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
+    ("cc0-notice", "CC0 1.0 Universal. Statement of Purpose. The laws of most jurisdictions throughout the world automatically confer "
+                   "exclusive Copyright and Related Rights upon the creator"),
+    ("mit-notice", "Released under the MIT License."),
     ("mit-notice", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
+    ("mit-notice", "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software."),
     ("bsd-notice", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
+    ("isc-notice", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    ("zlib-notice", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable "
+                    "for any damages arising from the use of this software."),
+    ("boost-notice", "Distributed under the Boost Software License, Version 1.0."),
+    ("artistic-notice", "The intent of this document is to state the conditions under which a Package may be copied, such that the "
+                        "Copyright Holder maintains some semblance of artistic control over the development of the package"),
+    ("unlicense-notice", "This is free and unencumbered software released into the public domain."),
     ("rights-reserved", "All rights reserved."),
 ]
+# Words that tell one licence from another with nearly the same notice: they must not be missing.
+TELLING = set("lesser affero documentation apache mozilla eclipse boost mit nc noncommercial sharealike noderivatives".split())
+STRETCH = 2
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -63,36 +102,49 @@ def phrase_places(words: Column) -> list[tuple[str, Column]]:
     return found
 
 
-def notice_lines(docs: DataFrame, key: str, text: str, notices: list[tuple[str, str]], threshold: float) -> DataFrame:
-    """``id``, ``label`` and ``containment`` of every line that contains a notice up to the threshold."""
-    sets = [(label, sorted(set(re.sub(BETWEEN_WORDS, " ", notice.lower()).split()))) for label, notice in notices]
-    vocabulary = F.array(*map(F.lit, sorted({w for _, words in sets for w in words})))
-    lines = docs.select(F.col(key).alias("id"), F.explode(F.split(text, "\n")).alias("line"))
-    words = lines.select("id", F.split(plain_words(F.col("line")), " ").alias("words"))
-    known = words.select("id", F.array_intersect(vocabulary, "words").alias("known")).filter(F.size("known") > 1)
-    shortest = min(math.ceil(threshold * len(words)) for _, words in sets)
-    known = settle(known.filter(F.size("known") >= shortest), "notice-words")
-
-    # One row per word of the notices: how many lines have it decides the order.
-    counts = {r["word"]: r["count"] for r in known.select(F.explode("known").alias("word")).groupBy("word").count().collect()}
-    rank = lambda word: (counts.get(word, 0), word)
-    prefixes = []
-    for number, (label, words_) in enumerate(sets):
-        ordered, need = sorted(words_, key=rank), math.ceil(threshold * len(words_))
-        for place, word in enumerate(ordered[: len(ordered) - need + 1]):
-            prefixes.append((word, number, label, ordered, need, place))
-    notices_ = docs.sparkSession.createDataFrame(
-        prefixes, "word string, notice int, label string, notice_words array<string>, need int, place int"
+def texts(words: Iterable[str]) -> Column:
+    return F.array(*map(F.lit, sorted(words))).cast("array<string>")
+
+
+def notice_places(docs: DataFrame, key: str, text: str, notices: list[tuple[str, str]], threshold: float) -> DataFrame:
+    """``id``, ``label`` and ``containment`` of every place that contains a notice up to the threshold."""
+    rows = []
+    for number, (label, notice) in enumerate(notices):
+        words = re.sub(BETWEEN_WORDS, " ", notice.lower()).split()
+        own = sorted(set(words))
+        rows.append((number, label, own, sorted(TELLING.intersection(own)), math.ceil(threshold * len(own)), STRETCH * len(words)))
+    known_notices = docs.sparkSession.createDataFrame(
+        rows, "notice int, label string, notice_words array<string>, telling array<string>, need int, span int"
     )
-    order = F.array(*map(F.lit, sorted({w for _, words in sets for w in words}, key=rank)))
-    rare = F.array(*map(F.lit, sorted({p[0] for p in prefixes})))
-    ranked = known.select("id", F.array_intersect(order, "known").alias("known")).filter(F.arrays_overlap("known", rare))
-    placed = ranked.select("id", "known", F.posexplode("known").alias("line_place", "word"))
-    candidates = placed.join(notices_, "word").filter(  # what can still follow on either side
-        F.least(F.size("known") - F.col("line_place"), F.size("notice_words") - F.col("place")) >= F.col("need")
+    vocabulary = sorted({word for _, _, own, *_ in rows for word in own})
+
+    # An expression inside a one-row generator is worked out once, however often its result is used.
+    once = lambda column: F.explode(F.array(column))
+    split = docs.select(F.col(key).alias("id"), once(F.split(plain_words(F.col(text)), " ")).alias("words"))
+    known = split.select("id", "words", once(F.array_intersect("words", texts(vocabulary))).alias("known"))
+    enough = [F.when(F.size(F.array_intersect("known", texts(own))) >= need, number) for number, _, own, _, need, _ in rows]
+    possible = known.filter(F.size("known") > 0).select("id", "words", once(F.array_compact(F.array(*enough))).alias("possible"))
+    placed = possible.filter(F.size("possible") > 0).select("id", "possible", F.posexplode("words").alias("place", "word"))
+
+    # Blocks of two spans that overlap by one hold every run of words up to a span whole.
+    of_word = known_notices.select("notice", "span", F.explode("notice_words").alias("word"))
+    hits = placed.filter(F.col("word").isin(vocabulary)).join(F.broadcast(of_word), "word")
+    block = F.floor(F.col("place") / F.col("span"))
+    blocks = hits.filter(F.array_contains("possible", F.col("notice"))).select(
+        "id", "notice", "place", "word", F.explode(F.array(block - 1, block)).alias("block")
+    ).groupBy("id", "notice", "block").agg(F.collect_list(F.struct("place", "word")).alias("hits"))
+    blocks = blocks.join(F.broadcast(known_notices), "notice").filter(F.size(F.array_distinct("hits.word")) >= F.col("need"))
+
+    def shared(first: Column) -> Column:
+        """How many of the notice's words the span from ``first`` on has, 0 if a telling one is missing."""
+        inside = F.filter("hits", lambda hit: hit["place"].between(first["place"], first["place"] + F.col("span") - 1))
+        words = F.array_distinct(F.transform(inside, lambda hit: hit["word"]))
+        return F.size(words) * (F.size(F.array_intersect(words, "telling")) == F.size("telling")).cast("int")
+
+    best = blocks.select("id", "label", "need", "notice_words", once(F.array_max(F.transform("hits", shared))).alias("shared"))
+    return best.filter(F.col("shared") >= F.col("need")).select(
+        "id", "label", (F.col("shared") / F.size("notice_words")).alias("containment")
     )
-    shared = F.size(F.array_intersect("known", "notice_words"))
-    return candidates.filter(shared >= F.col("need")).select("id", "label", (shared / F.size("notice_words")).alias("containment"))
 
 
 def find_licenses(
@@ -104,7 +156,7 @@ def find_licenses(
     1 for a named licence, else the best containment.  Null and empty texts have
     no words and no labels.
     """
-    by_line = notice_lines(docs, key, text, notices, threshold).groupBy("id").agg(
+    by_notice = notice_places(docs, key, text, notices, threshold).groupBy("id").agg(
         F.collect_set("label").alias("notice_labels"), F.max("containment").alias("containment")
     )
     words = docs.select(F.col(key).alias("key"), F.explode(F.array(plain_words(F.col(text)))).alias("words"))
@@ -118,7 +170,7 @@ def find_licenses(
         F.least(*(F.col(f"`{x}`.first") for x in labels)).alias("first_word"),
         F.greatest(*(F.col(f"`{x}`.last") for x in labels)).alias("last_word"), base.alias("base"),
     )
-    joined = summed.join(settle(by_line, "notices"), F.col("key").eqNullSafe(F.col("id")), "left")
+    joined = summed.join(settle(by_notice, "notices"), F.col("key").eqNullSafe(F.col("id")), "left")
     every = F.array_sort(F.array_union("base", F.coalesce("notice_labels", F.array().cast("array<string>"))))
     return joined.select(
         F.col("key").alias(key), "n_words", "n_base", "first_word", "last_word", F.array_join("base", ",").alias("base_labels"),

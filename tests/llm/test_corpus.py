@@ -151,10 +151,21 @@ def test_license_places_and_notices(spark):
     texts = ["MIT License, mit license", "cc-by CC BY", "All rights\nreserved", "x\nAll rights reserved.", *ODD_TEXTS]
     rows = licenses.find_licenses(frame(spark, texts)).orderBy("doc_id").collect()
     assert [(r.n_words, r.n_base, r.first_word, r.last_word, r.labels) for r in rows[:4]] == [
-        (4, 2, 0, 2, "mit"), (4, 2, 0, 2, "cc-by"), (3, 0, None, None, ""), (4, 0, None, None, "rights-reserved")]
+        (4, 2, 0, 2, "mit"), (4, 2, 0, 2, "cc-by"), (3, 0, None, None, "rights-reserved"), (4, 0, None, None, "rights-reserved")]
     assert rows[-1].n_words == 30_000
 
 
+def test_wrapped_notices_are_found_at_every_place(spark):
+    bsd = "# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that"
+    gpl = "/* This program is free software: you can redistribute it and/or modify\n * it under the terms of the GNU {}General Public\n * License */"
+    scattered = "use of source {0} binary forms {0} redistribution with {0} without modification {0} are permitted".format("word " * 12)
+    texts = [*("word " * n + bsd + " word" * 50 for n in range(0, 40, 3)), gpl.format(""), gpl.format("Affero "), scattered,
+             "Licensed under\nCC BY 4.0", "Licensed under\nCC BY-NC 4.0"]
+    rows = licenses.find_licenses(frame(spark, texts)).orderBy("doc_id").collect()
+    assert [r.labels for r in rows] == ["bsd-notice"] * 14 + [
+        "gpl,gpl-notice", "agpl-notice,gpl-notice", "", "cc-by,cc-by-notice", "cc-by,cc-by-nc-notice,cc-by-notice"]
+
+
 def test_top_k_equals_brute_force(spark):
     rng = np.random.default_rng(6)
     rows = [(i, [float(x) for x in rng.integers(-2, 3, 5) / 4]) for i in range(300)]
