@@ -1,7 +1,7 @@
 """Benchmark passages in training texts, found even where some words were replaced.
 
 Spaced seeds look at chosen positions of a window of words and ignore the
-others, so a replaced word hides a passage from some seeds but not from all.
+others, so replaced words hide a passage from some seeds but not from all.
 Where a seed of a document equals one of a benchmark item, the words around
 both are laid side by side and counted.
 """
@@ -21,28 +21,33 @@ from ciflow.llm.common import bounded_slices, column_texts, read_table, settle
 from ciflow.llm.filters import HashFilter
 
 WORD = re.compile(r"[^\W_]+")
-SPAN = 8  # words in a seed's window; each mask lists the positions it looks at
-MASKS = [(0, 1, 2, 4, 6, 7), (0, 1, 3, 5, 6, 7), (0, 2, 3, 4, 5, 7), (0, 1, 2, 3, 4, 5)]
+SPAN = 8  # words in a seed's window
+# The positions that each seed ignores.  With up to a quarter of its words replaced, wherever they
+# stand, every run of 8 to 16 words keeps a window whose replaced words one of these ignores.
+IGNORED = [(0, 1, 7), (0, 2, 3), (0, 4, 5), (0, 6, 7), (1, 2, 3), (1, 4, 7), (1, 5, 6), (2, 4, 5), (2, 6, 7), (3, 4, 6), (3, 5, 7)]
 AROUND = 16  # words compared on either side of a seed
 WIDTH = 2 * AROUND + SPAN
 _FACTORS = np.random.default_rng(4).integers(1, 1 << 63, SPAN, dtype=np.uint64) | np.uint64(1)
 
 
 def seeds(words: np.ndarray) -> Iterator[np.ndarray]:
-    """For each mask, the hash of the window that begins at each word."""
-    last = len(words) - SPAN + 1
-    for number, mask in enumerate(MASKS, 1):
-        mixed = np.full(max(last, 0), number, np.uint64)
-        for position in mask if last > 0 else ():
-            mixed += words[position : position + last] * _FACTORS[position]
-            mixed ^= mixed >> np.uint64(32)
+    """For each of ``IGNORED``, the hash of the window that begins at each word."""
+    last = max(len(words) - SPAN + 1, 0)
+    parts = [words[i : i + last] * factor for i, factor in enumerate(_FACTORS)]
+    parts = [part ^ (part >> np.uint64(32)) for part in parts]
+    whole = np.sum(parts, axis=0, dtype=np.uint64)
+    for number, ignored in enumerate(IGNORED, 1):
+        mixed = whole + np.uint64(number)
+        for position in ignored:
+            mixed -= parts[position]
         yield mixed * np.uint64(0x9E3779B97F4A7C15)
 
 
 def seed_rows(rows: DataFrame, key: str, text: str, only: HashFilter | None = None) -> DataFrame:
-    """``id``, ``seed``, ``around`` (hashes of the words about the seed) and ``n_words`` of the text.
+    """``id``, ``seeds``, ``around`` (hashes of the words about them) and ``n_words`` for each place of the text.
 
-    With ``only``, seeds that are surely not in that set are left out.
+    With ``only``, seeds that are surely not in that set are left out, and
+    places without any other.
     """
     chosen = rows.sparkSession.sparkContext.broadcast(only)
 
@@ -55,23 +60,33 @@ def seed_rows(rows: DataFrame, key: str, text: str, only: HashFilter | None = No
                 text_of = np.repeat(np.arange(len(texts)), lengths)
                 begins = np.cumsum(lengths) - lengths
                 short = np.maximum(words.astype(np.uint32), 1)  # 0 stands for "no word here"
+                places, found = [], []
                 for hashes in seeds(words):
                     at = chosen.value.may_hold(hashes) if chosen.value else np.arange(len(hashes))
                     at = at[text_of[at] == text_of[at + SPAN - 1]]
-                    for part in np.array_split(at, len(at) // 20_000 + 1):
-                        own = text_of[part]
-                        places = part[:, None] + np.arange(-AROUND, SPAN + AROUND)
-                        inside = (places >= begins[own][:, None]) & (places < (begins + lengths)[own][:, None])
-                        around = np.where(inside, short[np.clip(places, 0, len(short) - 1)], 0).astype(np.uint32)
-                        yield pa.record_batch(
-                            [batch["id"].take(pa.array(own)), pa.array(hashes[part].view(np.int64)),
-                             pa.array([x.tobytes() for x in around], pa.binary()), pa.array(lengths[own])],
-                            ["id", "seed", "around", "n_words"],
-                        )
+                    places.append(at)
+                    found.append(hashes[at])
+                order = np.argsort(np.concatenate(places), kind="stable")
+                found = np.concatenate(found)[order].view(np.int64)
+                places, firsts = np.unique(np.concatenate(places)[order], return_index=True)
+                firsts = np.append(firsts, len(found))
+                for begin in range(0, len(places), 20_000):
+                    part = places[begin : begin + 20_000]
+                    cuts = firsts[begin : begin + len(part) + 1]
+                    own = text_of[part]
+                    near = part[:, None] + np.arange(-AROUND, SPAN + AROUND)
+                    inside = (near >= begins[own][:, None]) & (near < (begins + lengths)[own][:, None])
+                    around = np.where(inside, short[np.clip(near, 0, len(short) - 1)], 0).astype(np.uint32)
+                    lists = pa.ListArray.from_arrays(pa.array(cuts - cuts[0], pa.int32()), pa.array(found[cuts[0] : cuts[-1]]))
+                    yield pa.record_batch(
+                        [batch["id"].take(pa.array(own)), lists, pa.array([x.tobytes() for x in around], pa.binary()),
+                         pa.array(lengths[own])],
+                        ["id", "seeds", "around", "n_words"],
+                    )
 
     kind = rows.schema[key].dataType.simpleString()
     return rows.select(F.col(key).alias("id"), F.col(text).alias("text")).mapInArrow(
-        run, f"id {kind}, seed long, around binary, n_words long"
+        run, f"id {kind}, seeds array<long>, around binary, n_words long"
     )
 
 
@@ -97,11 +112,15 @@ def find_passages(
     than eight words are common phrases rather than passages and match nothing,
     as do null texts.
     """
-    known = settle(seed_rows(benchmark, item, item_text), "benchmark-seeds")
-    known = known.groupBy("seed", "around", "n_words", "id").agg(F.lit(1).alias("one")).drop("one")
+    known = settle(seed_rows(benchmark, item, item_text), "benchmark-seeds").dropDuplicates(["id", "around", "n_words"])
+    known = known.select("*", F.explode("seeds").alias("seed"))
     hits = seed_rows(docs, key, text, HashFilter(known.select("seed"), "seed"))
-    hits = settle(hits.select("id", "seed", "around"), "document-seeds")
-    pairs = hits.withColumnRenamed("id", "doc").withColumnRenamed("around", "doc_around").join(known, "seed")
+    hits = settle(hits.select("id", "seeds", "around"), "document-seeds")
+    hits = hits.select(F.col("id").alias("doc"), F.col("seeds").alias("doc_seeds"), F.col("around").alias("doc_around"),
+                       F.explode("seeds").alias("seed"))
+    # Two places that have several seeds in common are compared once.
+    once = F.array_min(F.array_intersect("doc_seeds", "seeds")) == F.col("seed")
+    pairs = hits.join(known, "seed").filter(once).select("doc", "doc_around", "id", "around", "n_words")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

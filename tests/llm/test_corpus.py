@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
 import zlib
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -124,6 +126,24 @@ def test_altered_benchmark_passages_are_found(spark):
     assert decontaminate.find_passages(docs, items.limit(0)).isEmpty()
 
 
+def test_seeds_cover_every_allowed_change():
+    for n in range(decontaminate.SPAN, 17):
+        for changed in combinations(range(n), n - math.ceil(0.75 * n)):
+            words = np.arange(1, n + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+            other = words.copy()
+            other[list(changed)] += np.uint64(1)
+            assert any((a == b).any() for a, b in zip(decontaminate.seeds(words), decontaminate.seeds(other), strict=True)), (n, changed)
+
+
+def test_passages_with_every_fourth_word_or_the_first_replaced_are_found(spark):
+    items = [[f"item{i}word{k}" for k in range(n)] for i, n in enumerate([100, 8, 12])]
+    texts = [" ".join("other" if k % 4 == 3 else w for k, w in enumerate(items[0])), " ".join(["other", *items[1][1:]]),
+             " ".join("other" if k in (4, 5, 7) else w for k, w in enumerate(items[2])), " ".join(["a", "b", "c", *items[1][3:]])]
+    benchmark = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
+    found = decontaminate.find_passages(frame(spark, texts), benchmark).collect()
+    assert {tuple(r) for r in found} == {(0, 0, 12), (1, 1, 7), (2, 2, 9)}
+
+
 def test_raking_meets_all_targets():
     tokens = np.random.default_rng(4).integers(50, 100, (3, 4)).astype(float)
     targets = [np.array([0.3, 0.3, 0.4]), np.full(4, 0.25)]
