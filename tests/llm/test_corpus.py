@@ -122,7 +122,7 @@ def test_altered_benchmark_passages_are_found(spark):
     noise = [" ".join(word() for _ in range(50)) for _ in range(3)]
     docs = frame(spark, [noise[0], f"{noise[1]} {' '.join(altered).upper()}! {noise[2]}", *ODD_TEXTS])
     items = spark.createDataFrame([(7, " ".join(item)), (8, None), (9, "x")], "item_id long, text string")
-    assert [(r.doc_id, r.item_id) for r in decontaminate.find_passages(docs, items).collect()] == [(1, 7)]
+    assert [(r.doc_id, r.item_id) for r in decontaminate.find_passages(docs, items).orderBy("doc_id").collect()] == [(1, 7), (6, 9)]
     assert decontaminate.find_passages(docs, items.limit(0)).isEmpty()
 
 
@@ -144,6 +144,15 @@ def test_passages_with_every_fourth_word_or_the_first_replaced_are_found(spark):
     assert {tuple(r) for r in found} == {(0, 0, 12), (1, 1, 7), (2, 2, 9)}
 
 
+def test_short_items_and_scripts_without_spaces_are_found(spark):
+    items = ["What is the capital of France?", "水の沸点は何度ですか、そして氷の融点は", "中国的首都", "ประเทศไทยมีกี่จังหวัด", "the capital of Spain"]
+    texts = ["Quiz: what is the CAPITAL of France? what is the capital of France", "what is the capital", "of France",
+             "問題。水の沸点は何度ですか、そして雪の融点は？", "问：中国的首都是哪里", "ประเทศไทยมีกี่จังหวัดครับ", "中国的城市", "the capital of France"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = decontaminate.find_passages(frame(spark, texts).coalesce(1), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 0), (3, 1), (4, 2), (5, 3)]
+
+
 def test_raking_meets_all_targets():
     tokens = np.random.default_rng(4).integers(50, 100, (3, 4)).astype(float)
     targets = [np.array([0.3, 0.3, 0.4]), np.full(4, 0.25)]
