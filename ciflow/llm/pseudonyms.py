@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from ciflow.llm.common import bounded_slices, column_texts, read_table, settle
 
-# Given names by script and gender, for finding people and for replacing them.
+# Given names by script and gender, which replace others.
 GIVEN_NAMES = {
     "latin-f": "Anna Maria Julia Laura Sarah Emma Sophie Claudia Katharina Isabel Carmen Charlotte Margaret Elizabeth Patricia "
                "Jennifer Barbara Susanne Camille Beatriz".split(),
@@ -30,12 +30,63 @@ GIVEN_NAMES = {
     "cyrillic-f": "Анна Мария Елена Ольга Наталья Татьяна Ирина Светлана Екатерина Юлия".split(),
     "cyrillic-m": "Иван Сергей Алексей Дмитрий Андрей Михаил Николай Владимир Павел Виктор".split(),
 }
-KIND_OF_NAME = {name: kind for kind, names in GIVEN_NAMES.items() for name in names}
+# More given names, by which people are found too.  Names that mostly mean places or things are left to their context.
+MORE_GIVEN_NAMES = {
+    "latin-f": """Mary Linda Susan Jessica Karen Lisa Nancy Betty Sandra Ashley Kimberly Emily Donna Michelle Carol Amanda Melissa
+        Deborah Stephanie Rebecca Sharon Cynthia Kathleen Amy Angela Shirley Brenda Pamela Nicole Samantha Katherine Christine Debra
+        Rachel Carolyn Janet Catherine Heather Diane Ruth Julie Olivia Joyce Kelly Lauren Christina Joan Evelyn
+        Judith Megan Andrea Cheryl Hannah Jacqueline Martha Gloria Teresa Ann Anne Sara Frances Kathryn Janice Jean Abigail
+        Alice Judy Sophia Denise Amber Doris Marilyn Danielle Beverly Isabella Theresa Diana Natalie Brittany Charlotte Marie Kayla
+        Alexis Lori Jane Helen Ellen Lucy Chloe Amelia Ursula Monika Petra Sabine Renate Helga Karin Brigitte Ingrid Erika Christa
+        Heike Gisela Angelika Birgit Anja Katrin Silke Greta Lena Lea Mia Johanna Franziska Nathalie Isabelle Sylvie Françoise
+        Monique Valérie Céline Élodie Aurélie Hélène Chantal Margaux Manon Juliette Léa Inès Ana Lucía Sofía Marta Pilar Dolores
+        Josefa Rosa Cristina Francisca Antonia Elena Raquel Silvia Rocío Beatriz Inés Giulia Chiara Francesca Valentina
+        Paola Giovanna Lucia Agnieszka Katarzyna Małgorzata Joanna Ewa Magdalena Zofia Fatima Aisha Priya Mei Yuki Sakura Ingeborg
+        Astrid Freja Sigrid Maja Fernanda Gabriela Mariana Camila Daniela Alejandra Ximena Ayşe Zeynep Elif""".split(),
+    "latin-m": """John Charles Christopher Daniel Matthew Anthony Donald Steven Paul Andrew Joshua Kenneth Kevin Brian George Timothy
+        Ronald Edward Jason Jeffrey Ryan Jacob Gary Nicholas Eric Jonathan Stephen Larry Justin Scott Brandon Samuel Gregory
+        Alexander Frank Patrick Raymond Jack Dennis Jerry Tyler Aaron Jose Adam Nathan Henry Douglas Zachary Kyle Noah Ethan Jeremy
+        Walter Keith Roger Terry Sean Gerald Carl Harold Dylan Arthur Lawrence Jesse Bryan Billy Bruce
+        Gabriel Joe Logan Alan Juan Albert Willie Elijah Wayne Randy Vincent Roy Ralph Bobby Russell Bradley Philip Eugene
+        Simon Oliver Harry Oscar Leo Max Felix Hans Klaus Jürgen Günter Horst Werner Helmut Dieter Manfred Heinz Uwe Bernd Karl
+        Andreas Michel Jean Jacques André Bernard Alain François Philippe Nicolas Julien Laurent Olivier Éric Louis Hugo Luc René
+        José Antonio Manuel Francisco Luis Jesús Ángel Pablo Pedro Diego Fernando Jorge Alberto Sergio Rafael Ramón Enrique Raúl
+        Andrés Marco Giuseppe Giovanni Luigi Mario Luca Matteo Alessandro Lorenzo Francesco João Paulo Tiago Piotr Krzysztof Andrzej
+        Tomasz Jan Marek Paweł Jakub Mohammed Muhammad Mohamed Ahmed Ali Omar Hassan Hussein Ibrahim Yusuf Mehmet Mustafa Raj Amit
+        Rahul Sanjay Wei Hiroshi Kenji Takashi Lars Erik Sven Olaf Bjørn Magnus Henrik Jens""".split(),
+    "cyrillic-f": """Александра Анастасия Валентина Валерия Вера Виктория Галина Дарья Евгения Елизавета Зоя Инна Кристина Ксения Лариса
+        Людмила Марина Маргарита Надежда Нина Оксана Полина Раиса София Софья Тамара Яна Олена Наталія Тетяна Оксана""".split(),
+    "cyrillic-m": """Александр Анатолий Антон Аркадий Артём Борис Вадим Валентин Валерий Василий Виталий Вячеслав Геннадий Георгий
+        Григорий Даниил Денис Евгений Егор Игорь Илья Кирилл Константин Леонид Максим Никита Олег Пётр Роман Станислав Степан Фёдор
+        Юрий Ярослав Олександр Сергій Андрій Микола Володимир""".split(),
+    "greek-f": "Ελένη Κατερίνα Βασιλική Σοφία Αγγελική Γεωργία Δήμητρα Ιωάννα Χριστίνα Αναστασία".split(),
+    "greek-m": "Γιάννης Δημήτρης Κώστας Νίκος Παναγιώτης Βασίλης Χρήστος Αλέξανδρος Θανάσης Μιχάλης".split(),
+}
+GIVEN_NAMES |= {"greek-f": "Μαρία Άννα Ευαγγελία Παρασκευή Ειρήνη".split(), "greek-m": "Γιώργος Ιωάννης Σπύρος Ανδρέας Στέφανος".split()}
+KIND_OF_NAME = {name: kind for table in (MORE_GIVEN_NAMES, GIVEN_NAMES) for kind, names in table.items() for name in names}
 SYLLABLES = {
     "latin": "bar den fel gar hol kin lam mer nor pel ros sten tav vel win zor".split(),
     "cyrillic": "бар вен гор дом зим кал лев мар ник пет рож сок тар фед хол чер".split(),
+    "greek": "βαρ γαλ δελ ζαν θαλ καρ λεμ μαν νικ παπ ραλ σαρ ταλ φιλ χαλ ψαρ".split(),
+    "han": "安 博 晨 德 恩 芳 光 海 佳 凯 兰 明 宁 平 思 文".split(),
 }
-ENDINGS = {"latin": "son", "cyrillic": "ов"}
+ENDINGS = {"latin": "son", "cyrillic": "ов", "greek": "ίδης", "han": ""}
+
+# A person's name: capitalised words and initials in a row, on one line.
+CAPITAL = "A-ZÀ-ÖØ-ÞĀĆČĎĐĒĘĚĞĢĪİĶŁĻŃŇŌŐŒŘŚŞŠŤŪŮŰŹŻŽΆΈ-ΏΑ-ΫЀ-Я"
+NAME_WORD = rf"[{CAPITAL}][\w'’-]*\w"
+NAME_WORDS = re.compile(NAME_WORD)
+FULL_NAME = re.compile(rf"\b{NAME_WORD}(?: (?:[{CAPITAL}]\.|(?:van|von|de|der|den|di|da|del|la|bin|al)\b|{NAME_WORD}))* {NAME_WORD}")
+# What announces a name of one to three words, known or not: titles, fields of a record or letter, closings of a letter.
+TITLE = (r"\b(?:Mr|Mrs|Ms|Miss|Mx|Dr|Prof|Professor|Sir|Herrn?|Frau|Monsieur|Madame|Mme|Mlle|Señora?|Sra?|Signora?|Doña|"
+         r"[Гг]осподин|[Гг]оспожа|[Гг]-н|[Гг]-жа|Κύριος|Κυρία)\b\.? ")
+FIELD = (r"(?:^|[\n\"'{,;|>])[ \t\"']*(?i:(?:full |first |last |given |family |contact |customer |patient )?name|author|signed(?: by)?|"
+         r"vorname|nachname|nom|prénom|nombre|apellidos?|имя|фамилия|όνομα)[\"']?[ \t]*[:=][ \t]*[\"']?")
+CLOSING = (r"(?i:\b(?:regards|sincerely|yours truly|yours faithfully|best wishes|cheers|grüßen|grüße|cordialement|saludos|atentamente|"
+           r"с уважением)),?[ \t]*\r?\n\s*")
+ANNOUNCED = re.compile(rf"(?:{TITLE}|(?P<field>{FIELD})|{CLOSING})(?P<name>{NAME_WORD}(?: (?:[{CAPITAL}]\.|{NAME_WORD})){{0,2}})")
+HAN_NAME = re.compile("([王李张刘陈杨黄赵吴周徐孙马朱胡郭何高林罗郑梁谢宋唐许韩冯邓曹彭曾肖田董袁潘于蒋蔡余杜叶程苏魏吕丁任沈姚卢姜崔钟谭陆汪范金石廖贾夏韦付方白邹孟熊秦邱江尹薛闫段雷侯龙史陶黎贺顾毛郝龚邵万钱严武戴莫孔向汤]"
+                      "[\u4e00-\u9fff]{0,2}?)(?:先生|女士|小姐|教授|医生|老师)")
 
 PATTERNS = {
     "email": re.compile(r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"),
@@ -45,31 +96,56 @@ PATTERNS = {
     "phone": re.compile(r"(?<![\w+.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[ .-])\d{3,4}[ .-]?\d{4}(?!\w)"
                         r"|(?<![\w+.])\+\d{1,3}(?:[ .-]?\d{2,4}){3,5}(?!\w)"),
     "ssn": re.compile(r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"),
-    "person": re.compile(r"\b(" + "|".join(KIND_OF_NAME) + r") ([A-ZÀ-ÞА-Я][\w'-]+)"),
 }
 DIGITS = re.compile(r"\d")
 
 
+def script_of_name(name: str) -> str:
+    first = ord(name[0])
+    return "han" if first >= 0x3400 else "cyrillic" if first >= 0x400 else "greek" if first >= 0x370 else "latin"
+
+
+def people(text: str) -> list[tuple[int, int, str, str]]:
+    """The parts of people's names: what a given name or its context tells, and every other mention in the text."""
+    names: dict[str, str] = {}
+    for m in FULL_NAME.finditer(text):
+        words = NAME_WORDS.findall(m[0])
+        start = next((i for i, word in enumerate(words[:-1]) if word in KIND_OF_NAME), None)
+        if start is not None:  # further given names may follow, then one family name, or two joined by a particle
+            end = start + 1
+            while end < len(words) - 1 and words[end] in KIND_OF_NAME:
+                end += 1
+            names |= {word: KIND_OF_NAME[word] for word in words[start:end]}
+            names.setdefault(words[end], script_of_name(words[end]))
+    for m in ANNOUNCED.finditer(text):
+        words = NAME_WORDS.findall(m["name"])
+        if m["field"] and len(words) == 1 and words[0] not in KIND_OF_NAME:
+            continue  # things have names too
+        for word in words:
+            names.setdefault(word, KIND_OF_NAME.get(word, script_of_name(word)))
+    han = {m[1] for m in HAN_NAME.finditer(text)} if not text.isascii() else set()
+    found = [(*m.span(1), "han", m[1]) for m in HAN_NAME.finditer(text)] if han else []
+    for name in han:  # a family name alone is an everyday word elsewhere
+        if len(name) > 1:
+            found += [(*m.span(), "han", name) for m in re.finditer(name, text)]
+    if names:
+        found += [(*m.span(), names[m[0]], m[0]) for m in re.finditer(r"\b(?:" + "|".join(
+            map(re.escape, sorted(names, key=len, reverse=True))) + r")\b", text)]
+    return found
+
+
 def entities(text: str) -> list[tuple[int, int, str, str]]:
     """(start, end, kind, identity) of what is found, in order and not overlapping.
 
     Different ways to write an entity have one identity.  A person is two
     entities, given and family name, so relatives keep a name in common.
     """
-    found, digits = [], DIGITS.search(text) is not None
+    found, digits = people(text), DIGITS.search(text) is not None
     for kind, pattern in PATTERNS.items():
-        if kind == "person":  # most texts are settled by these plain searches
-            possible = any(map(text.__contains__, KIND_OF_NAME))
-        else:
-            possible = "@" in text if kind == "email" else digits
-        if not possible:
+        if not ("@" in text if kind == "email" else digits):  # most texts are settled by these plain searches
             continue
         for m in pattern.finditer(text):
-            if kind == "person":
-                given = KIND_OF_NAME[m[1]]
-                found.append((*m.span(1), given, m[1]))
-                found.append((*m.span(2), given.split("-")[0], m[2]))
-            elif kind == "email":
+            if kind == "email":
                 found.append((*m.span(), kind, m[0].lower()))
             elif kind == "ip":
                 found.append((*m.span(), kind, m[0]))
@@ -110,8 +186,8 @@ def surrogate(secret: bytes, kind: str, identity: str, attempt: int) -> str:
     if kind in GIVEN_NAMES:
         names = GIVEN_NAMES[kind]
         first = hmac.new(secret, f"{kind}:{identity}".encode(), hashlib.sha256).digest()[0]
-        again = attempt // len(names)  # all names taken: double names follow
-        return names[(first + attempt) % len(names)] + (f"-{names[(first + attempt + again) % len(names)]}" if again else "")
+        more = [names[next(draws) % len(names)] for _ in range((attempt + 1) // 2)]  # names taken: double names follow
+        return "-".join([names[first % len(names)], *more])
     if kind in SYLLABLES:
         parts = [SYLLABLES[kind][next(draws) % 16] for _ in range(3 + attempt // 4)]
         return "".join(parts).capitalize() + ENDINGS[kind]

@@ -222,6 +222,18 @@ def test_pseudonyms_are_consistent_and_distinct(spark):
     assert [(r.text, r.n_replaced) for r in rows[3:]] == [(x, 0) for x in ODD_TEXTS]
 
 
+def test_people_are_found_by_name_context_and_later_mentions(spark):
+    # people made up for the test
+    texts = ["John Smith met Mary Jones. Later Smith left, and Mary stayed.", "We asked Dr. Okonkwo; Okonkwo agreed.",
+             "Name: Zanele Dlamini\nCity: Durban", "Kind regards,\nThabo Nkosi", "Ελένη Παππά και Παππά", "王小明先生说，王小明不来。",
+             "Anna Miller wrote. Miller and Anna agree.", "The United States and New York are places."]
+    rows = pseudonyms.pseudonymise(frame(spark, texts), b"key").orderBy("doc_id").collect()
+    assert not re.search("John|Smith|Mary|Jones|Okonkwo|Zanele|Dlamini|Thabo|Nkosi|Ελένη|Παππά|小明|Anna|Miller", " ".join(r.text for r in rows))
+    first = re.fullmatch(r"(\S+) (\S+) met (\S+) (\S+)\. Later (\S+) left, and (\S+) stayed\.", rows[0].text)
+    assert first[2] == first[5] and first[3] == first[6]
+    assert [r.n_replaced for r in rows] == [6, 2, 2, 2, 3, 2, 4, 0] and "City: Durban" in rows[2].text
+
+
 def test_pipeline_runs_over_odd_tables(spark):
     docs = spark.read.parquet(f"{data_dir('odd')}/documents.parquet")
     index = corpus_pipeline.run(spark, data_dir("odd"))
