@@ -156,7 +156,8 @@ def test_short_items_and_scripts_without_spaces_are_found(spark):
 def test_raking_meets_all_targets():
     tokens = np.random.default_rng(4).integers(50, 100, (3, 4)).astype(float)
     targets = [np.array([0.3, 0.3, 0.4]), np.full(4, 0.25)]
-    kept = tokens * mixing.rake(tokens, targets, 0.4)
+    values = [axis.ravel() for axis in np.indices(tokens.shape)]
+    kept = tokens * mixing.rake(tokens.ravel(), values, targets, 0.4).reshape(tokens.shape)
     assert kept.sum() == pytest.approx(0.4 * tokens.sum())
     assert kept.sum(1) / kept.sum() == pytest.approx(targets[0], abs=1e-4) and kept.sum(0) / kept.sum() == pytest.approx(targets[1], abs=1e-4)
 
@@ -165,6 +166,15 @@ def test_mixing_keeps_every_row(spark):
     docs = mixing.add_topics(frame(spark, ODD_TEXTS)).withColumn("source", F.when(F.col("doc_id") > 3, "web"))
     mixed = mixing.mix(docs, {"source": 0.5, "topic": 0.5})
     assert mixed.count() == len(ODD_TEXTS) and mixed.filter("sampled is null").isEmpty()
+    assert mixing.mix(docs.limit(0), {"source": 0.5, "topic": {"1": 1.0}}).isEmpty()
+
+
+def test_many_small_sources_each_get_their_share(spark):
+    sizes = [10] * 100 + [1] * 1000
+    docs = spark.createDataFrame([(i, f"source{i}", n) for i, n in enumerate(sizes)], "doc_id long, source string, n_tokens long")
+    rows = mixing.mix(docs, {"source": 0.5}).orderBy("doc_id").collect()
+    kept = np.array([r.sampling_rate * r.n_tokens for r in rows])
+    assert kept[100:].sum() / kept.sum() == pytest.approx(1000 / (1000 + 100 * math.sqrt(10)), abs=1e-4)
 
 
 def test_secret_spans(spark):
