@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ciflow.plans import builds, log_audits, lookups, projects, webhooks
+from ciflow.plans import builds, history, log_audits, lookups, projects, webhooks
 from ciflow.streaming import builds as streaming_builds
 from ciflow.streaming import registry, webhook_counts
 
@@ -29,6 +29,8 @@ JOBS: dict[str, Job] = {
         projects.project_name_mismatch, projects.project_key_history, projects.project_request_counts,
         projects.unregistered_requests, projects.project_request_validation, projects.form_error_counts,
         projects.project_intake_job,
+        history.lookup_replay_job, history.webhook_project_join, history.project_intake_trace,
+        history.project_registry_versions,
         lookups.webhook_count_lookup_job, lookups.project_lookup_job, lookups.lookup_misses, lookups.lookup_hot_params,
         webhook_counts.webhook_count_job, webhook_counts.webhook_count_state, streaming_builds.build_numbering_job,
         registry.project_table_job, registry.project_change_stream, registry.project_change_audit,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ciflow.operators.spread import spread_join
-from ciflow.session import fresh_dir
+from ciflow.session import delete_folders, fresh_dir
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -23,15 +23,17 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
 
     Every round's labels are written as a table under the shared checkpoint
     folder and read back: that cuts the lineage, survives lost executors, and
-    starts each round from the table's real size.  The join on the label, which
+    starts each round from the table's real size.  Tables of earlier rounds are
+    deleted.  The join on the label, which
     a giant component shares, is dealt over many tasks.
     """
     spark = edges.sparkSession
-    folder = fresh_dir(spark, "components")
+    written: list[str] = []
 
     def settle(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{folder}/{name}")
-        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+        written.append(fresh_dir(spark, f"components-{name}"))
+        df.write.parquet(written[-1])
+        return spark.read.schema(df.schema).parquet(written[-1])
 
     pairs = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).filter(
         F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b"))
@@ -51,6 +53,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
         offers = labels.join(seen, "v").select("v", "label", F.least("label", "seen").alias("offer"))
         offers = settle(offers, f"offers-{round_no}")
         if offers.filter(F.col("offer") < F.col("label")).isEmpty():
+            delete_folders(spark, [written[0], written[-1]])  # the labels are what is left
             return labels.select(F.col("v").alias("vertex"), F.col("label").alias("component"))
         at_root = offers.groupBy(F.col("label").alias("v")).agg(F.min("offer").alias("root_offer"))
         merged = offers.join(at_root, "v", "left").select("v", F.least("offer", "root_offer").alias("label"))
@@ -58,3 +61,5 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
         moved = merged.filter(F.col("label") < F.col("v")).select(F.col("v").alias("label"), F.col("label").alias("next"))
         jumped = spread_join(merged, moved, "label", F.col("v"))
         labels = settle(jumped.select("v", F.coalesce("next", "label").alias("label")), f"labels-{round_no}")
+        delete_folders(spark, written[1:-1])
+        del written[1:-1]

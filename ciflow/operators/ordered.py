@@ -24,7 +24,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ciflow.session import fresh_dir
+from ciflow.session import delete_folders, fresh_dir
 
 SLICE = "_slice"
 INDEX = "_index"
@@ -41,7 +41,7 @@ def ordered_slices(
     slices: int | None = None,
     distinct: bool = False,
     indexed: bool = False,
-    path: str | None = None,
+    cached: bool = False,
 ) -> DataFrame:
     """Range-partitions ``df`` on (group, order) and tags each row with its slice number.
 
@@ -55,16 +55,18 @@ def ordered_slices(
     Slice numbers rise with the sort key: every row of slice ``k`` sorts before
     every row of slice ``k + 1``.  The result is written to (and read back
     from) a fresh folder under the shared checkpoint folder, so the numbers
-    stay fixed however often it is read.  A caller that runs the same step
-    again and again (a stream, per micro-batch) may pass its own ``path``,
-    which each call replaces, so old slices do not pile up.
+    stay fixed however often it is read.
+
+    A range exchange reads its input twice, first to sample it.  So the input is
+    written too and deleted again, unless it is ``cached`` already.
     """
     spark = df.sparkSession
     keys = [*_as_cols(group_cols), *_as_cols(order_cols)]
-    # A range exchange reads its input twice, first to sample it: write what is costly to work out.
-    source = fresh_dir(spark, "unsliced")
-    df.write.parquet(source)
-    df = spark.read.schema(df.schema).parquet(source)
+    source = None
+    if not cached:
+        source = fresh_dir(spark, "unsliced")
+        df.write.parquet(source)
+        df = spark.read.schema(df.schema).parquet(source)
     # Without a fixed count, adaptive execution merges neighbouring ranges into
     # slices of its advisory size; merged slices keep their order.
     ranged = df.repartitionByRange(slices, *keys) if slices else df.repartitionByRange(*keys)
@@ -73,12 +75,11 @@ def ordered_slices(
     tagged = ranged.withColumn(SLICE, F.spark_partition_id())
     if indexed:
         tagged = tagged.sortWithinPartitions(*keys).withColumn(INDEX, F.monotonically_increasing_id())
-    if path is None:
-        path = fresh_dir(spark, "slices")
-        tagged.write.parquet(path)
-    else:
-        tagged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    path = fresh_dir(spark, "slices")
+    tagged.write.parquet(path)
+    if source:
+        delete_folders(spark, [source])
+    return spark.read.schema(tagged.schema).parquet(path)
 
 
 def _join_carry(local: DataFrame, carry: DataFrame, group_cols: list[str]) -> DataFrame:
@@ -95,8 +96,8 @@ def number_within_groups(
     order_cols: list[str | Column],
     out: str = "number",
     slices: int | None = None,
-    path: str | None = None,
     offsets: DataFrame | None = None,
+    cached: bool = False,
 ) -> DataFrame:
     """Adds ``out``: the 1-based position of each row within its group, by ``order_cols``.
 
@@ -106,14 +107,14 @@ def number_within_groups(
     rows of the group in earlier slices.  The run table has one row per
     (group, slice), about one per group plus one per slice: with few groups the
     planner broadcasts it and the range exchange is the only shuffle of the rows.
-    ``path`` is where the sliced rows go (see :func:`ordered_slices`).
+    ``df`` may be ``cached`` (see :func:`ordered_slices`).
 
     ``offsets`` (the group columns and ``offset``, one row per group) shifts
     each group's numbers: they run on from its offset, from 1 for groups it
     lacks.  The offsets join the run table, not the rows, so a large group
     never meets a join keyed by the group alone.
     """
-    sliced = ordered_slices(df, group_cols, order_cols, slices, indexed=True, path=path)
+    sliced = ordered_slices(df, group_cols, order_cols, slices, indexed=True, cached=cached)
     runs = sliced.groupBy(*group_cols, SLICE).agg(F.min(INDEX).alias("_start"), F.count(F.lit(1)).alias("_size"))
     before = Window.partitionBy(*group_cols).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     runs = runs.select(
@@ -146,11 +147,41 @@ def running_max_before(
 
     With ``distinct`` rows equal on the group and order columns are taken once.
     """
+    return running_before(df, group_cols, order_cols, {out: ("max", value)}, slices, distinct)
+
+
+# How the running values of earlier slices and of the own slice combine; each ignores nulls.
+_RUNNING = {
+    "max": (F.max, F.greatest),
+    "min": (F.min, F.least),
+    "sum": (F.sum, lambda a, b: F.coalesce(a + b, a, b)),
+}
+
+
+def running_before(
+    df: DataFrame,
+    group_cols: list[str],
+    order_cols: list[str | Column],
+    values: dict[str, tuple[str, str]],
+    slices: int | None = None,
+    distinct: bool = False,
+) -> DataFrame:
+    """Adds running values over the rows of the same group that sort before each row.
+
+    ``values`` names them: ``{"seen": ("sum", "webhooks")}`` adds ``seen``, the sum of
+    ``webhooks`` so far.  ``max``, ``min`` and ``sum`` are known; each is null where
+    no earlier row has a value.  Rows that tie on every order column are taken in
+    any order.  With ``distinct`` rows equal on the group and order columns are
+    taken once.
+    """
     sliced = ordered_slices(df, group_cols, order_cols, slices, distinct)
-    earlier = Window.partitionBy(*group_cols, SLICE).orderBy(*_as_cols(order_cols))
-    local = sliced.withColumn("_local", F.max(value).over(earlier.rowsBetween(Window.unboundedPreceding, -1)))
-    tops = sliced.groupBy(*group_cols, SLICE).agg(F.max(value).alias("_top"))
+    earlier = Window.partitionBy(*group_cols, SLICE).orderBy(*_as_cols(order_cols)).rowsBetween(Window.unboundedPreceding, -1)
     before = Window.partitionBy(*group_cols).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    carry = tops.select(*group_cols, SLICE, F.max("_top").over(before).alias("_carry")).filter(F.col("_carry").isNotNull())
+    local = sliced.select("*", *[_RUNNING[how][0](c).over(earlier).alias(f"_l_{out}") for out, (how, c) in values.items()])
+    totals = sliced.groupBy(*group_cols, SLICE).agg(*[_RUNNING[how][0](c).alias(f"_t_{out}") for out, (how, c) in values.items()])
+    carried = F.struct(*[_RUNNING[how][0](f"_t_{out}").over(before).alias(out) for out, (how, _) in values.items()])
+    continued = F.count(F.lit(1)).over(before) > 0
+    carry = totals.select(*group_cols, SLICE, carried.alias("_carry"), continued.alias("_on")).filter("_on").drop("_on")
     joined = _join_carry(local, carry, group_cols)
-    return joined.withColumn(out, F.greatest(F.col("_local"), F.col("_carry"))).drop("_local", "_carry", SLICE)
+    combined = [_RUNNING[how][1](F.col(f"_l_{out}"), F.col(f"_carry.{out}")).alias(out) for out, (how, _) in values.items()]
+    return joined.select(*[c for c in sliced.columns if c != SLICE and c not in values], *combined)

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
@@ -46,6 +49,37 @@ def work_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+# Folders named by fresh_dir since the innermost scratch block began, if there is one.
+_scratch: ContextVar[list[str] | None] = ContextVar("scratch", default=None)
+
+
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under :func:`work_root`."""
-    return f"{work_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{work_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    made = _scratch.get()
+    if made is not None:
+        made.append(path)
+    return path
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Deletes at its end every folder that :func:`fresh_dir` named inside the block.
+
+    For steps that write their result before they end: their intermediate
+    tables are of no use afterwards.
+    """
+    made: list[str] = []
+    token = _scratch.set(made)
+    try:
+        yield
+    finally:
+        _scratch.reset(token)
+        delete_folders(spark, made)
+
+
+def delete_folders(spark: SparkSession, paths: list[str]) -> None:
+    """Deletes folders that :func:`fresh_dir` named, in whatever store the work folder is."""
+    for path in paths:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

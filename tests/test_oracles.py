@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ciflow.plans import builds, log_audits, lookups, projects, webhooks
+from ciflow.plans import builds, history, log_audits, lookups, projects, webhooks
 from ciflow.streaming import builds as streaming_builds
 from ciflow.streaming import registry, webhook_counts
 from tests.conftest import assert_same_rows, data_dir, duck, rows_of_duck, rows_of_spark
@@ -43,6 +43,10 @@ CASES = [
     (lookups.project_lookup_job, lookups.PROJECT_LOOKUP_JOB_SQL),
     (lookups.lookup_misses, lookups.LOOKUP_MISSES_SQL),
     (lookups.lookup_hot_params, lookups.LOOKUP_HOT_PARAMS_SQL),
+    (history.lookup_replay_job, history.LOOKUP_REPLAY_JOB_SQL),
+    (history.webhook_project_join, history.WEBHOOK_PROJECT_JOIN_SQL),
+    (history.project_intake_trace, history.PROJECT_INTAKE_TRACE_SQL),
+    (history.project_registry_versions, history.PROJECT_REGISTRY_VERSIONS_SQL),
 ]
 
 STREAM_CASES = [
