@@ -10,6 +10,12 @@ when ``json_valid`` holds, and of a repeated field the last occurrence counts.
 
 from __future__ import annotations
 
+# The rows of a log with the part, 1 to 4, that they lie in: equal spans of offsets in each log partition.
+LOG_PARTS_SQL = """
+SELECT * EXCLUDE (lo, hi), CAST((log_offset - lo) // ((hi - lo) // 4 + 1) + 1 AS INTEGER) AS part FROM (
+  SELECT *, min(log_offset) OVER (PARTITION BY log_partition) AS lo, max(log_offset) OVER (PARTITION BY log_partition) AS hi
+  FROM {log})"""
+
 
 def last_field(obj: str, field: str) -> str:
     """DuckDB expression: the JSON value of the last ``field`` of JSON object ``obj``, else null."""

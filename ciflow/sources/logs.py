@@ -40,17 +40,13 @@ def read_log(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ENVELOPE).parquet(table_path(data_dir, name))
 
 
-def read_log_stream(spark: SparkSession, path: str | DataFrame, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of an envelope log with a fixed schema (no inference).
+def read_table_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming read of a Parquet table with a fixed schema (no inference).
 
-    A stream source watches a folder; a log given as a single Parquet file is
-    read as its folder filtered to that file name.  A stream that is already in
-    the envelope schema, such as a topic through :func:`kafka_to_envelope`, is
-    taken as it is.
+    A stream source watches a folder; a table given as a single Parquet file is
+    read as its folder filtered to that file name.
     """
-    if isinstance(path, DataFrame):
-        return path
-    reader = spark.readStream.schema(ENVELOPE)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     local = path[len("file:"):] if path.startswith("file:") else path
@@ -61,6 +57,34 @@ def read_log_stream(spark: SparkSession, path: str | DataFrame, max_files_per_tr
     return reader.parquet(path)
 
 
+def read_log_stream(spark: SparkSession, path: str | DataFrame, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming read of an envelope log.
+
+    A stream that is already in the envelope schema, such as a topic through
+    :func:`kafka_to_envelope`, is taken as it is.
+    """
+    if isinstance(path, DataFrame):
+        return path
+    return read_table_stream(spark, path, ENVELOPE, max_files_per_trigger)
+
+
+# Records as a broker hands them over.
+BROKER_RECORD = (
+    StructType().add("key", "binary").add("value", "binary").add("partition", "integer").add("offset", "long").add("timestamp", "timestamp")
+)
+
+
+def envelope_to_broker(log: DataFrame) -> DataFrame:
+    """Envelope rows in the broker's record format, the inverse of :func:`kafka_to_envelope`."""
+    return log.select(
+        F.col("key").cast("binary").alias("key"),
+        F.col("value").cast("binary").alias("value"),
+        F.col("log_partition").alias("partition"),
+        F.col("log_offset").alias("offset"),
+        F.col("ts").cast("timestamp").alias("timestamp"),
+    )
+
+
 def kafka_to_envelope(records: DataFrame) -> DataFrame:
     """Kafka source rows (key, value, partition, offset, timestamp) in the envelope schema.
 

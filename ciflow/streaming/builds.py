@@ -1,82 +1,61 @@
 """Build numbering as a stream: one counter per repository that survives restarts.
 
-Every micro-batch of accepted webhooks is numbered within each repository by
-(ts, log_partition, log_offset) over ordered slices, so a repository holding a
-large share of a batch is numbered by many tasks rather than sorted in one.
-Each repository's numbers then continue from its counter: the highest number
-it reached in earlier batches, kept in a per-batch counter table.  A number
-once written never changes: later rows, even with an earlier ts, continue from
-the counter.
-
-Micro-batch ``N`` writes its builds to ``<out>/build_log/batch_id=N`` and the
-counters it moved to ``<out>/counters/batch_id=N``, reading only counters of
-earlier batches.  A retried batch sees the same input and the same counters and
-overwrites its own folders, so a restart neither repeats nor skips a build.
-Rejected rows, with their reason, go to ``<out>/quarantine/batch_id=N``.  The
-sorted slices of the batch being numbered are kept in ``<checkpoint>/slices``,
-which each batch replaces, so scratch space stays one batch in size however
-long the stream runs.
+The accepted webhooks of the decoded log (see :mod:`ciflow.streaming.webhook_counts`)
+reach the numbering stream on two ways: as they are, and counted per repository.
+The counts are the stream's state, one counter per repository.  So a micro-batch
+``N`` gets its webhooks together with each repository's count after ``N``, and its
+builds get the numbers up to that count, ordered by (ts, log_partition,
+log_offset).  A number once written never changes: later webhooks, even with an
+earlier ts, continue from the counter.
+
+The webhooks of a micro-batch are numbered over ordered slices, so a repository
+holding a large share of a batch is numbered by many tasks rather than sorted in
+one.  Micro-batch ``N`` writes its builds to ``<out>/build_log/batch_id=N``.  A
+retried one starts from the same state and overwrites its own folder, so a
+restart neither repeats nor skips a build.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from ciflow.functions.payloads import decode_webhooks, encode_build
+from ciflow.functions.payloads import encode_build
 from ciflow.operators.ordered import number_within_groups
-from ciflow.session import fresh_dir
-from ciflow.sources.logs import ENVELOPE_COLUMNS, read_log_stream, table_path, write_batch
-from ciflow.streaming.common import read_latest, wait_all, with_trigger, write_changes
+from ciflow.plans.duckdb_sql import LOG_PARTS_SQL, decoded_single_field
+from ciflow.session import fresh_dir, scratch
+from ciflow.sources.logs import read_log, table_path, write_batch
+from ciflow.streaming.common import prepare_state, start_linked, with_trigger
+from ciflow.streaming.parts import run_in_parts, with_part
+from ciflow.streaming.webhook_counts import read_accepted_webhooks, start_webhook_decoding
 
 ORDER = ["ts", "log_partition", "log_offset"]
-COUNTERS = "repo STRING, last BIGINT, batch_id INT"
 
 
-def number_batch(
-    accepted: DataFrame, batch_id: int, out_dir: str, snapshot_every: int, slices_dir: str | None = None
-) -> None:
-    """Numbers micro-batch ``batch_id`` of accepted webhooks on from each repository's counter.
+def with_counters(accepted: DataFrame) -> DataFrame:
+    """A stream of accepted webhooks together with each repository's running count, as rows with ``counter``."""
+    rows = accepted.select("repo", *ORDER, F.lit(None).cast("long").alias("counter"))
+    nowhere = [F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in ORDER]
+    counters = accepted.groupBy("repo").agg(F.count(F.lit(1)).alias("counter"))
+    return rows.unionByName(counters.select("repo", *nowhere, "counter"))
 
-    ``accepted`` holds ``repo, log_partition, log_offset, ts``.  The batch's
-    ordered slices go to ``slices_dir``, replacing the previous batch's, or to a
-    fresh folder when it is not given.
-    """
-    spark = accepted.sparkSession
-    counters_dir, builds_dir = f"{out_dir}/counters", f"{out_dir}/build_log"
-    # one row per repository seen so far; it meets the batch's run table, not its rows
-    counters = read_latest(spark, counters_dir, "repo", ["last"], COUNTERS, upto=batch_id - 1)
-    numbered = number_within_groups(
-        accepted, ["repo"], ORDER, path=slices_dir, offsets=counters.withColumnRenamed("last", "offset")
-    )
-    builds = numbered.select(
-        F.col("repo").alias("key"), "number", encode_build(F.col("number"), F.col("repo")).alias("value"),
-        "log_partition", "log_offset", "ts",
-    )
-    write_batch(builds, batch_id, builds_dir)
-    written = spark.read.parquet(f"{builds_dir}/batch_id={batch_id}")
-    moved = written.groupBy(F.col("key").alias("repo")).agg(F.max("number").alias("last"))
-    write_changes(moved, batch_id, counters_dir, "repo", ["last"], snapshot_every)
 
-
-def process_batch(batch: DataFrame, batch_id: int, out_dir: str, checkpoint_dir: str, snapshot_every: int) -> None:
-    """Decodes a micro-batch of the webhook log, quarantines its rejects and numbers its accepted webhooks.
-
-    Decoding here rather than in the stream lets a micro-batch that arrives in
-    few partitions be spread over all cores first, as batch jobs do.
-    """
-    # the quarantine write, range sampling and the slice write all read the batch: decode it once,
-    # and cache the raw value only for rejects, the rows that keep it
-    reject_value = F.when(F.col("reason").isNotNull(), F.col("value")).alias("value")
-    kept = [reject_value if c == "value" else F.col(c) for c in ENVELOPE_COLUMNS]
-    decoded = decode_webhooks(batch).select(*kept, "repo", "reason").persist()
-    try:
-        rejects = decoded.filter(F.col("reason").isNotNull()).select(*ENVELOPE_COLUMNS, "reason")
-        write_batch(rejects, batch_id, f"{out_dir}/quarantine")
-        accepted = decoded.filter(F.col("reason").isNull()).select("repo", "log_partition", "log_offset", "ts")
-        number_batch(accepted, batch_id, out_dir, snapshot_every, slices_dir=f"{checkpoint_dir}/slices")
-    finally:
-        decoded.unpersist()
+def number_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
+    """Numbers a micro-batch of webhooks and counters, and writes its builds."""
+    with scratch(batch.sparkSession):
+        batch = batch.persist()  # computed once: it moves the counters
+        try:
+            rows = batch.filter(F.col("counter").isNull()).drop("counter")
+            counters = batch.filter(F.col("counter").isNotNull()).select("repo", "counter")
+            sizes = rows.groupBy("repo").agg(F.count(F.lit(1)).alias("size"))
+            # one row per repository in the batch; it meets the batch's run table, not its rows
+            offsets = counters.join(sizes, "repo").select("repo", (F.col("counter") - F.col("size")).alias("offset"))
+            numbered = number_within_groups(rows, ["repo"], ORDER, offsets=offsets, cached=True)
+            value = encode_build(F.col("number"), F.col("repo")).alias("value")
+            write_batch(numbered.select(F.col("repo").alias("key"), "number", value, *ORDER), batch_id, f"{out_dir}/build_log")
+        finally:
+            batch.unpersist()
 
 
 def start_build_numbering(
@@ -86,21 +65,17 @@ def start_build_numbering(
     checkpoint_dir: str,
     processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
-    snapshot_every: int = 100,
-):
-    """Starts the numbering query; builds go to ``<out>/build_log``, rejects to ``<out>/quarantine``.
+) -> list[StreamingQuery]:
+    """Starts the decoding and the numbering stream; builds go to ``<out>/build_log``."""
+    prepare_state(spark)
 
-    Every ``snapshot_every`` micro-batches the counters are also written whole,
-    so a batch never merges more than that many earlier counter batches.
-    """
-    log = read_log_stream(spark, log_path, max_files_per_trigger)
-    writing = with_trigger(
-        log.writeStream.option("checkpointLocation", f"{checkpoint_dir}/builds").foreachBatch(
-            lambda batch, batch_id: process_batch(batch, batch_id, out_dir, checkpoint_dir, snapshot_every)
-        ),
-        processing_time,
-    ).start()
-    return [writing]
+    def number() -> StreamingQuery:
+        writer = with_counters(read_accepted_webhooks(spark, out_dir)).writeStream.outputMode("update")
+        writer = writer.option("checkpointLocation", f"{checkpoint_dir}/builds")
+        return with_trigger(writer.foreachBatch(lambda batch, n: number_batch(batch, n, out_dir)), processing_time).start()
+
+    decode = (spark, log_path, out_dir, checkpoint_dir, processing_time, max_files_per_trigger)
+    return start_linked([lambda: start_webhook_decoding(*decode), number], processing_time)
 
 
 def read_builds(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -113,5 +88,26 @@ def read_builds(spark: SparkSession, out_dir: str) -> DataFrame:
 def build_numbering_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the webhook log's accepted webhooks as builds with the streaming job; return the build log."""
     out, checkpoint = fresh_dir(spark, "build_numbering"), fresh_dir(spark, "build_numbering_ck")
-    wait_all(start_build_numbering(spark, table_path(data_dir, "hook_log"), out, checkpoint))
+    start_build_numbering(spark, table_path(data_dir, "hook_log"), out, checkpoint)
     return read_builds(spark, out)
+
+
+def build_numbering_job_increments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number builds from a webhook log that lands in parts, with a restart after each.
+
+    Beside each number stands the one that a single run would have given.
+    """
+    out, checkpoint = fresh_dir(spark, "build_numbering"), fresh_dir(spark, "build_numbering_ck")
+    log = read_log(spark, data_dir, "hook_log")
+    run_in_parts(spark, log, lambda landed: start_build_numbering(spark, landed, out, checkpoint))
+    builds = read_builds(spark, out).withColumnRenamed("key", "repo").drop("value")
+    both = number_within_groups(with_part(builds, log), ["repo"], [*ORDER, "number"], out="one_run_number")
+    return both.select("part", "repo", "number", "one_run_number", "log_partition", "log_offset", "ts")
+
+
+# DuckDB SQL stating what the job above returns, over views named like the tables.
+BUILD_NUMBERING_JOB_INCREMENTS_SQL = f"""
+SELECT part, repo, number, row_number() OVER (PARTITION BY repo ORDER BY ts, log_partition, log_offset, number) AS one_run_number,
+       log_partition, log_offset, ts
+FROM (SELECT *, row_number() OVER (PARTITION BY repo ORDER BY part, ts, log_partition, log_offset) AS number
+      FROM ({decoded_single_field(f"({LOG_PARTS_SQL.format(log='hook_log')})", "repo", "repo")}) WHERE reason IS NULL)"""

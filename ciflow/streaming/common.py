@@ -1,20 +1,31 @@
-"""Shared pieces of the streaming jobs."""
+"""Shared pieces of the streaming jobs.
+
+Every job is one stream or a few linked ones.  The first reads a log, decodes it
+once and appends the rows to a log of its own, apart by outcome
+(:func:`start_decoding`); others read the accepted rows there.  What a job has
+to remember is state of a Spark stream: it is committed with every micro-batch,
+survives restarts with the checkpoint, and is read as a table with
+:func:`read_state` or as changes with :func:`read_state_changes`.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-
-from ciflow.sources.logs import write_batch
+from pyspark.sql.types import StringType, StructType
 
 # State lives in RocksDB, off the JVM heap, so state grows with keys without memory pressure.
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+ACCEPTED, REJECTED = "accepted", "rejected"
 
 
 def prepare_state(spark: SparkSession) -> None:
-    """Use the RocksDB state store for checkpoints created from now on."""
+    """Use the RocksDB state store, with readable changes, for streams started from now on."""
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
 
 
 def with_trigger(writer: DataStreamWriter, processing_time: str | None) -> DataStreamWriter:
@@ -24,6 +35,20 @@ def with_trigger(writer: DataStreamWriter, processing_time: str | None) -> DataS
     return writer.trigger(availableNow=True)
 
 
+def start_linked(starts: list[Callable[[], StreamingQuery]], processing_time: str | None) -> list[StreamingQuery]:
+    """Starts streams that read what earlier ones write.
+
+    Streams that process what is there and stop run one after the other, so each
+    sees all that the one before wrote; continuous ones run side by side.
+    """
+    queries = []
+    for start in starts:
+        queries.append(start())
+        if not processing_time:
+            wait_all(queries[-1:])
+    return queries
+
+
 def wait_all(queries: list[StreamingQuery]) -> None:
     """Wait until every query has stopped, then raise the first failure if any.
 
@@ -40,85 +65,60 @@ def wait_all(queries: list[StreamingQuery]) -> None:
         raise RuntimeError(f"streaming query {q.name or q.id} failed") from err
 
 
-def _nothing_written(err: Exception) -> bool:
-    """Whether a read failed only because nothing has been written at the path yet."""
-    text = str(err)
-    return any(m in text for m in ("PATH_NOT_FOUND", "does not exist", "UNABLE_TO_INFER_SCHEMA"))
+def start_decoding(rows: DataFrame, accepted: Column, path: str, checkpoint: str, processing_time: str | None) -> StreamingQuery:
+    """Appends decoded rows to the log at ``path``, each exactly once, apart by ``outcome``.
 
+    The rejected ones are the quarantine; other streams read the accepted ones
+    with :func:`read_accepted_stream`.
+    """
+    sorted_rows = rows.withColumn("outcome", F.when(accepted, ACCEPTED).otherwise(REJECTED))
+    writer = sorted_rows.writeStream.format("parquet").partitionBy("outcome").option("checkpointLocation", checkpoint)
+    return with_trigger(writer, processing_time).start(path)
 
-def latest_by_batch(changes: DataFrame, key: str, value_cols: list[str]) -> DataFrame:
-    """Per key, the values of the last micro-batch that emitted it (changes carry ``batch_id``)."""
-    latest = F.max_by(F.struct(*dict.fromkeys(value_cols)), F.col("batch_id")).alias("_v")
-    return changes.groupBy(key).agg(latest).select(key, *[F.col(f"_v.{c}").alias(c) for c in value_cols])
 
+def read_accepted_stream(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The accepted rows of a log that :func:`start_decoding` writes, as a stream."""
+    rows = spark.readStream.schema(StructType(schema.fields[:]).add("outcome", StringType())).parquet(path)
+    return rows.filter(F.col("outcome") == ACCEPTED).drop("outcome")
 
-def snapshot_path(folder: str) -> str:
-    """Where snapshots of the per-batch table ``folder`` go."""
-    return f"{folder.rstrip('/')}_snapshot"
 
+def read_rejected(spark: SparkSession, path: str) -> DataFrame:
+    """The quarantine of a log that :func:`start_decoding` writes."""
+    return spark.read.parquet(path).filter(F.col("outcome") == REJECTED).drop("outcome")
 
-def write_changes(
-    batch: DataFrame, batch_id: int, folder: str, key: str, value_cols: list[str], snapshot_every: int
-) -> None:
-    """Write a micro-batch's changed rows; every ``snapshot_every`` batches also a snapshot.
 
-    A snapshot ``upto=N`` holds each key's latest values over batches 0..N, built
-    from the previous snapshot and the batches after it, so readers need only
-    the newest snapshot and the batches after it.  A retried batch rewrites its
-    own folders, so both writes are idempotent.
-    """
-    write_batch(batch, batch_id, folder)
-    if snapshot_every and (batch_id + 1) % snapshot_every == 0:
-        spark = batch.sparkSession
-        changes = changes_since_snapshot(spark, folder, upto=batch_id)
-        latest = latest_by_batch(changes, key, [*value_cols, "batch_id"])
-        latest.write.mode("overwrite").parquet(f"{snapshot_path(folder)}/upto={batch_id}")
+def _state(spark: SparkSession, checkpoint: str, options: dict[str, str]) -> DataFrame | None:
+    """The state of the stream at ``checkpoint``, or None before its first committed micro-batch."""
+    try:
+        state = spark.read.format("statestore").options(**options).load(checkpoint)
+        state.schema  # noticed here rather than when the rows are used
+        return state
+    except Exception as err:
+        if any(m in str(err) for m in ("COMMITTED_BATCH_UNAVAILABLE", "OFFSET_LOG_UNAVAILABLE", "does not exist")):
+            return None
+        raise
 
 
-def newest_snapshot(spark: SparkSession, folder: str, upto: int | None, snapshot_at_upto: bool) -> int | None:
-    """The last batch that the newest complete snapshot covers, found by folder name.
+def read_state(spark: SparkSession, checkpoint: str, columns: dict[str, str], schema: str) -> DataFrame:
+    """A stream's keyed state after its last committed micro-batch, as a table.
 
-    Spark marks a finished write with a ``_SUCCESS`` file; a snapshot without it
-    is still being written, or was given up, and doesn't count.
+    ``columns`` names the fields of ``key`` and ``value`` to return, ``schema`` their
+    types: without any committed micro-batch the table is empty.
     """
-    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{snapshot_path(folder)}/upto=*/_SUCCESS")
-    store = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    marks = [int(found.getPath().getParent().getName().split("=")[1]) for found in store.globStatus(pattern) or []]
-    if upto is not None:
-        marks = [n for n in marks if n < upto or (snapshot_at_upto and n == upto)]
-    return max(marks, default=None)
+    state = _state(spark, checkpoint, {})
+    if state is None:
+        return spark.createDataFrame([], schema)
+    return state.select(*[F.col(path).alias(name) for name, path in columns.items()])
 
 
-def changes_since_snapshot(
-    spark: SparkSession, folder: str, upto: int | None = None, snapshot_at_upto: bool = False
-) -> DataFrame:
-    """The newest complete snapshot's rows plus the batches after it (up to ``upto``), with ``batch_id``.
+def read_state_changes(spark: SparkSession, checkpoint: str, columns: dict[str, str], schema: str, since: int = 0) -> DataFrame:
+    """What micro-batch ``since`` and all later ones changed in a stream's state, with ``batch_id``.
 
-    A snapshot taken at ``upto`` itself counts only with ``snapshot_at_upto``:
-    batch ``upto`` may be writing it, while a later batch reads it complete.
+    Applied in the order of ``batch_id``, the changes give :func:`read_state`.  They
+    reach back as far as the checkpoint keeps batches
+    (``spark.sql.streaming.minBatchesToRetain``, 100 by default).
     """
-    batches = spark.read.parquet(folder)
-    if upto is not None:
-        batches = batches.filter(F.col("batch_id") <= upto)
-    newest = newest_snapshot(spark, folder, upto, snapshot_at_upto)
-    if newest is None:
-        return batches
-    base = spark.read.parquet(f"{snapshot_path(folder)}/upto={newest}")
-    return base.unionByName(batches.filter(F.col("batch_id") > newest))
-
-
-def read_latest(
-    spark: SparkSession, folder: str, key: str, value_cols: list[str], schema: str, upto: int | None = None
-) -> DataFrame:
-    """Per key, its latest values from a per-batch table and its snapshots (empty before any batch).
-
-    With ``upto`` only batches up to that id count, as a retried batch needs;
-    call it with ``upto`` below the batch being written.
-    """
-    try:
-        changes = changes_since_snapshot(spark, folder, upto, snapshot_at_upto=True)
-    except Exception as err:
-        if not _nothing_written(err):
-            raise
-        changes = spark.createDataFrame([], schema)
-    return latest_by_batch(changes, key, value_cols)
+    state = _state(spark, checkpoint, {"readChangeFeed": "true", "changeStartBatchId": str(since)})
+    if state is None:
+        return spark.createDataFrame([], f"batch_id BIGINT, {schema}")
+    return state.select("batch_id", *[F.col(path).alias(name) for name, path in columns.items()])

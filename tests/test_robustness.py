@@ -1,4 +1,4 @@
-"""Long chains, repeated runs, half-written snapshots and awkward names."""
+"""Long chains, repeated runs and awkward names."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ import random
 
 from ciflow.operators import connected_components
 from ciflow.plans.projects import project_intake_job
-from ciflow.streaming.common import changes_since_snapshot
 from ciflow.streaming.registry import audit_lines
 from tests.conftest import data_dir
 
@@ -30,11 +29,3 @@ def test_a_second_intake_keeps_earlier_rejects(spark, tmp_path):
         project_intake_job(spark, data_dir("sf0.001"), str(tmp_path / "out"))
         counts.append(spark.read.parquet(str(tmp_path / "out" / "rejects")).count())
     assert counts[1] == 2 * counts[0] > 0
-
-
-def test_a_half_written_snapshot_is_ignored(spark, tmp_path):
-    folder = str(tmp_path / "counts")
-    for batch in range(2):
-        spark.createDataFrame([(f"r{batch}", batch)], "repo string, n int").write.parquet(f"{folder}/batch_id={batch}")
-    (tmp_path / "counts_snapshot" / "upto=1" / "_temporary").mkdir(parents=True)
-    assert changes_since_snapshot(spark, folder).count() == 2

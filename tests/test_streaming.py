@@ -15,18 +15,20 @@ from pyspark.sql import functions as F
 from ciflow.functions.payloads import decode_webhooks
 from ciflow.plans.projects import live_registry, latest_changes
 from ciflow.plans.webhooks import counts_by_repo
+from ciflow.session import work_root
 from ciflow.sources.logs import ENVELOPE
-from ciflow.streaming.builds import read_builds, start_build_numbering
-from ciflow.streaming.common import wait_all
+from ciflow.streaming.builds import number_batch, read_builds, start_build_numbering
+from ciflow.streaming.common import read_rejected, wait_all
 from ciflow.streaming.registry import (
     read_audit,
+    read_change_feed,
     read_change_stream,
     read_registry,
     start_project_registry,
     start_project_table,
     start_stateful_registry,
 )
-from ciflow.streaming.webhook_counts import read_count_state, read_counts, start_webhook_counts
+from ciflow.streaming.webhook_counts import read_count_changes, read_counts, start_webhook_counts
 from tests.conftest import data_dir
 
 ARROW_ENVELOPE = pa.schema(
@@ -71,19 +73,21 @@ def test_webhook_counts_resume_equals_batch(spark, scratch):
     for n, piece in enumerate(_ranges("hook_log")):
         _land(src, piece, n)
         wait_all(start_webhook_counts(spark, src, out, ck))
-        counts = {r.repo: r.webhook_count for r in read_counts(spark, out).collect()}
+        counts = {r.repo: r.webhook_count for r in read_counts(spark, ck).collect()}
         batch = {r.repo: r.webhook_count for r in counts_by_repo(spark.read.schema(ENVELOPE).parquet(src)).collect()}
         assert counts == batch
         assert all(counts[k] >= v for k, v in previous.items())
         previous = counts
-    state = {r.repo: r.webhook_count for r in read_count_state(spark, ck).collect()}
-    assert state == previous
-    rejects = spark.read.parquet(f"{out}/quarantine")
+    changes = read_count_changes(spark, ck).orderBy("batch_id").collect()
+    assert {r.repo: r.webhook_count for r in changes} == previous  # applied in order
+    assert len({r.batch_id for r in changes}) == 3
+    rejects = read_rejected(spark, f"{out}/webhooks")
+    assert rejects.filter("reason is null").count() == 0
     total = spark.read.schema(ENVELOPE).parquet(src).count()
     assert rejects.count() + sum(previous.values()) == total
     # a fresh checkpoint and output rebuild the same table from the start
     wait_all(start_webhook_counts(spark, src, f"{scratch}/out2", f"{scratch}/ck2"))
-    assert {r.repo: r.webhook_count for r in read_counts(spark, f"{scratch}/out2").collect()} == previous
+    assert {r.repo: r.webhook_count for r in read_counts(spark, f"{scratch}/ck2").collect()} == previous
 
 
 def test_build_numbers_never_change_across_restarts(spark, scratch):
@@ -133,13 +137,15 @@ def test_project_table_stream_equals_batch(spark, scratch):
         _land(src, piece, n)
         wait_all(start_project_table(spark, src, out, ck))
         log = spark.read.schema(ENVELOPE).parquet(src)
-        assert _rows(read_registry(spark, out), ["key", "name"]) == _rows(live_registry(log), ["key", "name"])
+        assert _rows(read_registry(spark, ck), ["key", "name"]) == _rows(live_registry(log), ["key", "name"])
         expected = latest_changes(log).select("key", "name", (F.col("kind") == "delete").alias("deleted"))
         cols = ["key", "name", "deleted"]
-        assert _rows(read_change_stream(spark, out), cols) == _rows(expected, cols)
-    changes = spark.read.parquet(f"{out}/changes")
-    assert read_audit(spark, out).count() == changes.count()
-    assert spark.read.parquet(f"{out}/quarantine").filter(F.col("reason").isNull()).count() == 0
+        assert _rows(read_change_stream(spark, ck), cols) == _rows(expected, cols)
+    changes = read_change_feed(spark, ck).orderBy("batch_id").collect()
+    assert read_audit(spark, out).count() == len(changes)
+    applied = {r.key: r.name for r in changes}
+    assert Counter((k, v) for k, v in applied.items() if v is not None) == _rows(read_registry(spark, ck), ["key", "name"])
+    assert read_rejected(spark, f"{out}/changelog").filter(F.col("reason").isNull()).count() == 0
 
 
 def test_change_stream_emits_update_then_delete(spark, scratch):
@@ -159,11 +165,11 @@ def test_change_stream_emits_update_then_delete(spark, scratch):
     wait_all(start_project_table(spark, src, out, ck, label="L"))
     _land(src, piece([None], 2), 1)
     wait_all(start_project_table(spark, src, out, ck, label="L"))
-    changes = sorted((r.batch_id, r.key, r.name, r.deleted) for r in spark.read.parquet(f"{out}/changes").collect())
+    changes = sorted((r.batch_id, r.key, r.name, r.deleted) for r in read_change_feed(spark, ck).collect())
     assert [c[1:] for c in changes] == [("a", "v2", False), ("a", None, True)]
     lines = [r.line for r in read_audit(spark, out).orderBy("batch_id").collect()]
     assert lines == ["[L]: a, Project(v2)", "[L]: a, null"]
-    assert read_registry(spark, out).count() == 0
+    assert read_registry(spark, ck).count() == 0
 
 
 def test_registry_job_writes_each_request_once(spark, scratch):
@@ -182,15 +188,15 @@ def test_registry_job_writes_each_request_once(spark, scratch):
 
 
 def test_stateful_registry_equals_registry_of_encoded_requests(spark, scratch):
-    src, out, ck = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ck"
+    src, ck = f"{scratch}/src", f"{scratch}/ck"
     os.makedirs(src)
     for n, piece in enumerate(_ranges("request_log")):
         _land(src, piece, n)
-        wait_all(start_stateful_registry(spark, src, out, ck))
+        wait_all(start_stateful_registry(spark, src, ck))
     log_dir = f"{scratch}/project_log"
     wait_all(start_project_registry(spark, src, log_dir, f"{scratch}/ck2"))
     via_log = live_registry(spark.read.parquet(log_dir)).select("key", "name")
-    assert _rows(read_registry(spark, out), ["key", "name"]) == _rows(via_log, ["key", "name"])
+    assert _rows(read_registry(spark, ck), ["key", "name"]) == _rows(via_log, ["key", "name"])
 
 
 def test_counts_run_continuously_on_a_processing_time_trigger(spark, scratch):
@@ -208,7 +214,7 @@ def test_counts_run_continuously_on_a_processing_time_trigger(spark, scratch):
     finally:
         for q in queries:
             q.stop()
-    counts = {r.repo: r.webhook_count for r in read_counts(spark, out).collect()}
+    counts = {r.repo: r.webhook_count for r in read_counts(spark, ck).collect()}
     batch = {r.repo: r.webhook_count for r in counts_by_repo(spark.read.schema(ENVELOPE).parquet(src)).collect()}
     assert counts == batch
 
@@ -230,72 +236,76 @@ def test_a_failing_stream_is_reported_after_all_stop(spark, scratch):
     assert all(not q.isActive for q in [bad, *queries])
 
 
-def test_build_numbering_over_several_micro_batches_in_one_run(spark, scratch):
+def test_scratch_space_does_not_grow_with_micro_batches(spark, scratch):
     src, out, ck = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ck"
     os.makedirs(src)
-    for n, piece in enumerate(_ranges("hook_log", parts=4)):
+    for n, piece in enumerate(_ranges("hook_log", parts=12)):
         _land(src, piece, n)
+    before = set(os.listdir(_work_folder(spark)))
     wait_all(start_build_numbering(spark, src, out, ck, max_files_per_trigger=1))
-    assert len([d for d in os.listdir(f"{ck}/builds/commits") if not d.startswith(".")]) == 4
-    # the four batches shared one slices folder, replaced by each
-    assert [d for d in os.listdir(ck) if "slices" in d] == ["slices"]
+    assert len([d for d in os.listdir(f"{ck}/webhooks/commits") if not d.startswith(".")]) == 12
+    assert set(os.listdir(_work_folder(spark))) == before
     # the quarantine keeps each reject's raw value
     cols = ["log_partition", "log_offset", "value", "reason"]
     expected = decode_webhooks(spark.read.schema(ENVELOPE).parquet(src)).filter(F.col("reason").isNotNull())
-    assert _rows(spark.read.parquet(f"{out}/quarantine"), cols) == _rows(expected, cols)
+    assert _rows(read_rejected(spark, f"{out}/webhooks"), cols) == _rows(expected, cols)
     per_repo = {}
     for r in read_builds(spark, out).collect():
         per_repo.setdefault(r.key, []).append(r.number)
     assert all(sorted(v) == list(range(1, len(v) + 1)) for v in per_repo.values())
 
 
-def test_count_state_before_any_batch_is_reported(spark, scratch):
-    with pytest.raises(RuntimeError, match="no committed micro-batch"):
-        read_count_state(spark, f"{scratch}/never-started").collect()
+def _work_folder(spark) -> str:
+    return work_root(spark).removeprefix("file:")
 
 
-@pytest.mark.parametrize("every", [1, 2])
-def test_snapshots_do_not_change_what_readers_see(spark, scratch, every):
-    src, out, ck = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ck"
-    logs, reg_out, reg_ck = f"{scratch}/plog", f"{scratch}/reg", f"{scratch}/reg-ck"
+def test_tables_are_empty_before_any_batch(spark, scratch):
+    assert read_counts(spark, f"{scratch}/never-started").collect() == []
+    assert read_count_changes(spark, f"{scratch}/never-started").collect() == []
+    assert read_registry(spark, f"{scratch}/never-started").collect() == []
+
+
+def test_an_empty_log_gives_empty_tables(spark, scratch):
+    src = f"{scratch}/src"
     os.makedirs(src)
-    os.makedirs(logs)
-    for n, (hooks, changes) in enumerate(zip(_ranges("hook_log"), _ranges("project_log"))):
-        _land(src, hooks, n)
-        _land(logs, changes, n)
-        wait_all(start_webhook_counts(spark, src, out, ck, snapshot_every=every))
-        wait_all(start_project_table(spark, logs, reg_out, reg_ck, snapshot_every=every))
-    assert os.path.isdir(f"{out}/counts_snapshot") and os.path.isdir(f"{reg_out}/changes_snapshot")
-    counts = {r.repo: r.webhook_count for r in read_counts(spark, out).collect()}
-    batch = {r.repo: r.webhook_count for r in counts_by_repo(spark.read.schema(ENVELOPE).parquet(src)).collect()}
-    assert counts == batch
-    log = spark.read.schema(ENVELOPE).parquet(logs)
-    assert _rows(read_registry(spark, reg_out), ["key", "name"]) == _rows(live_registry(log), ["key", "name"])
+    _land(src, _ranges("hook_log")[0].slice(0, 0), 0)
+    wait_all(start_webhook_counts(spark, src, f"{scratch}/out", f"{scratch}/ck"))
+    assert read_counts(spark, f"{scratch}/ck").collect() == []
 
 
-@pytest.mark.parametrize("every", [0, 1])
-def test_retried_numbering_batch_rewrites_the_same_builds(spark, scratch, every):
-    from ciflow.streaming.builds import number_batch
+def test_redelivered_records_count_once_across_restarts(spark, scratch):
+    src, out, ck = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ck"
+    os.makedirs(src)
+    pieces = _ranges("hook_log")
+    for n, piece in enumerate([*pieces, pieces[0], pieces[2]]):  # parts of the log arrive again, long after
+        _land(src, piece, n)
+        wait_all(start_webhook_counts(spark, src, out, ck, once=True))
+    log = spark.read.schema(ENVELOPE).parquet(src).dropDuplicates(["log_partition", "log_offset"])
+    assert _rows(read_counts(spark, ck), ["repo", "webhook_count"]) == _rows(counts_by_repo(log), ["repo", "webhook_count"])
+
 
+def test_a_retried_numbering_batch_rewrites_the_same_builds(spark, scratch):
     out = f"{scratch}/out"
     # made-up webhooks: repository "hot" holds most rows, spread over many slices
     first = [("hot", 0, i, i) for i in range(0, 400)] + [("cold", 1, i, i) for i in range(0, 5)]
     second = [("hot", 0, i, i) for i in range(400, 700)] + [("new", 1, i, i) for i in range(5, 8)]
 
-    def frame(rows):
-        return spark.createDataFrame(rows, "repo STRING, log_partition INT, log_offset BIGINT, t BIGINT").select(
-            "repo", "log_partition", "log_offset", F.timestamp_seconds("t").cast("timestamp_ntz").alias("ts")
+    def frame(rows, counters):
+        hooks = spark.createDataFrame(rows, "repo STRING, log_partition INT, log_offset BIGINT, t BIGINT").select(
+            "repo", F.timestamp_seconds("t").cast("timestamp_ntz").alias("ts"), "log_partition", "log_offset",
+            F.lit(None).cast("long").alias("counter"),
         )
+        return hooks.unionByName(spark.createDataFrame(counters, "repo STRING, counter BIGINT"), allowMissingColumns=True)
 
     # sixteen uncoalesced slices, so "hot" is numbered by several tasks
     previous = spark.conf.get("spark.sql.shuffle.partitions"), spark.conf.get(COALESCE)
     spark.conf.set("spark.sql.shuffle.partitions", "16")
     spark.conf.set(COALESCE, "false")
     try:
-        number_batch(frame(first), 0, out, snapshot_every=every)
-        number_batch(frame(second), 1, out, snapshot_every=every)
+        number_batch(frame(first, [("hot", 400), ("cold", 5)]), 0, out)
+        number_batch(frame(second, [("hot", 700), ("new", 3)]), 1, out)
         once = _rows(read_builds(spark, out), ["key", "number", "log_offset"])
-        number_batch(frame(second), 1, out, snapshot_every=every)
+        number_batch(frame(second, [("hot", 700), ("new", 3)]), 1, out)
         again = _rows(read_builds(spark, out), ["key", "number", "log_offset"])
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous[0])
