@@ -93,9 +93,10 @@ def with_json_document(df: DataFrame, value: str = "value", out: str = "_doc") -
     return staged.withColumn(out, document).drop("_wrapped", "_first", "_alone")
 
 
-def decode_webhooks(log: DataFrame, value: str = "value", strict: bool = False) -> DataFrame:
+def decode_webhooks(log: DataFrame, value: str = "value", strict: bool = False, fields: tuple[str, ...] = ()) -> DataFrame:
     """Adds ``repo`` (the payload's ``repo`` string) and ``reason`` (null when accepted).
 
+    ``fields`` names more fields to add; each is null where it isn't a string.
     With ``strict`` the job fails on the first rejected row (see :func:`fail_on_reject`).
     """
     d = with_json_document(log, value).withColumn("_repo_v", _variant("_doc", "$.repo"))
@@ -107,7 +108,10 @@ def decode_webhooks(log: DataFrame, value: str = "value", strict: bool = False)
     )
     d = d.withColumn("reason", reason)
     d = d.withColumn("repo", F.when(F.col("reason").isNull(), F.variant_get("_repo_v", "$", "string")))
-    out = settle(d.drop("_doc", "_repo_v"), ["repo", "reason"])
+    for name in fields:
+        found = _variant("_doc", f"$.{name}")
+        d = d.withColumn(name, F.when(_type_name(found) == F.lit("STRING"), F.variant_get(found, "$", "string")))
+    out = settle(d.drop("_doc", "_repo_v"), ["repo", "reason", *fields])
     return fail_on_reject(out) if strict else out
 
 

@@ -6,9 +6,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ciflow.plans import builds, history, log_audits, lookups, projects, webhooks
+from ciflow.plans import activity, builds, history, log_audits, lookups, projects, webhooks
 from ciflow.streaming import builds as streaming_builds
-from ciflow.streaming import registry, webhook_counts
+from ciflow.streaming import build_history, registry, service, webhook_counts
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -30,10 +30,13 @@ JOBS: dict[str, Job] = {
         projects.unregistered_requests, projects.project_request_validation, projects.form_error_counts,
         projects.project_intake_job,
         history.lookup_replay_job, history.webhook_project_join, history.project_intake_trace,
-        history.project_registry_versions,
+        history.project_registry_versions, activity.webhook_active_repos_rolling, activity.webhook_push_bursts,
+        webhook_counts.webhook_count_lookup_kept,
         lookups.webhook_count_lookup_job, lookups.project_lookup_job, lookups.lookup_misses, lookups.lookup_hot_params,
         webhook_counts.webhook_count_job, webhook_counts.webhook_count_state, streaming_builds.build_numbering_job,
         registry.project_table_job, registry.project_change_stream, registry.project_change_audit,
         registry.project_registry_job, registry.project_registry_stateful,
+        webhook_counts.webhook_count_resume, webhook_counts.webhook_count_once_job,
+        streaming_builds.build_numbering_job_increments, build_history.build_log_history_job, service.service_topology_job,
     ]
 }

@@ -17,8 +17,9 @@ from pyspark.sql.types import StringType, StructType
 
 from ciflow.functions.payloads import decode_webhooks
 from ciflow.plans.duckdb_sql import LOG_PARTS_SQL, decoded_single_field
+from ciflow.plans.lookups import LOOKUPS, answer_count_lookups, write_count_table
 from ciflow.session import fresh_dir
-from ciflow.sources.logs import ENVELOPE, ENVELOPE_COLUMNS, read_log, read_log_stream, table_path
+from ciflow.sources.logs import ENVELOPE, ENVELOPE_COLUMNS, read_log, read_log_stream, read_table, table_path
 from ciflow.streaming.common import (
     prepare_state, read_accepted_stream, read_state, read_state_changes, start_decoding, start_linked, with_trigger,
 )
@@ -114,6 +115,13 @@ def webhook_count_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.groupBy("repo").agg(F.max_by("webhook_count", "batch_id").alias("webhook_count"))
 
 
+def webhook_count_lookup_kept(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer the count lookups from a table of the counts that the stream keeps, without counting the log again."""
+    path = fresh_dir(spark, "count_table")
+    write_count_table(webhook_count_job(spark, data_dir), path)
+    return answer_count_lookups(read_table(spark, data_dir, LOOKUPS), spark.read.parquet(path).drop("bucket"))
+
+
 def webhook_count_once_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count webhooks per repository with the streaming job, every record once however often it was delivered."""
     out, checkpoint = fresh_dir(spark, "webhook_once"), fresh_dir(spark, "webhook_once_ck")
