@@ -12,6 +12,8 @@ from __future__ import annotations
 import hashlib
 import hmac
 import re
+import secrets
+import string
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -76,20 +78,22 @@ ENDINGS = {"latin": "son", "cyrillic": "ов", "greek": "ίδης", "han": ""}
 CAPITAL = "A-ZÀ-ÖØ-ÞĀĆČĎĐĒĘĚĞĢĪİĶŁĻŃŇŌŐŒŘŚŞŠŤŪŮŰŹŻŽΆΈ-ΏΑ-ΫЀ-Я"
 NAME_WORD = rf"[{CAPITAL}][\w'’-]*\w"
 NAME_WORDS = re.compile(NAME_WORD)
-FULL_NAME = re.compile(rf"\b{NAME_WORD}(?: (?:[{CAPITAL}]\.|(?:van|von|de|der|den|di|da|del|la|bin|al)\b|{NAME_WORD}))* {NAME_WORD}")
+IN_WORD = r"(?<!\w)(?<!\w['’-])"  # a long word joined by dashes is looked at from its start only
+FULL_NAME = re.compile(rf"{IN_WORD}{NAME_WORD}(?: (?:[{CAPITAL}]\.|(?:van|von|de|der|den|di|da|del|la|bin|al)\b|{NAME_WORD}))* {NAME_WORD}")
 # What announces a name of one to three words, known or not: titles, fields of a record or letter, closings of a letter.
 TITLE = (r"\b(?:Mr|Mrs|Ms|Miss|Mx|Dr|Prof|Professor|Sir|Herrn?|Frau|Monsieur|Madame|Mme|Mlle|Señora?|Sra?|Signora?|Doña|"
          r"[Гг]осподин|[Гг]оспожа|[Гг]-н|[Гг]-жа|Κύριος|Κυρία)\b\.? ")
-FIELD = (r"(?:^|[\n\"'{,;|>])[ \t\"']*(?i:(?:full |first |last |given |family |contact |customer |patient )?name|author|signed(?: by)?|"
+FIELD = (r"(?<![^\s\"'{,;|>])(?=[^\W\d_])(?i:(?:full |first |last |given |family |contact |customer |patient )?name|author|signed(?: by)?|"
          r"vorname|nachname|nom|prénom|nombre|apellidos?|имя|фамилия|όνομα)[\"']?[ \t]*[:=][ \t]*[\"']?")
 CLOSING = (r"(?i:\b(?:regards|sincerely|yours truly|yours faithfully|best wishes|cheers|grüßen|grüße|cordialement|saludos|atentamente|"
            r"с уважением)),?[ \t]*\r?\n\s*")
-ANNOUNCED = re.compile(rf"(?:{TITLE}|(?P<field>{FIELD})|{CLOSING})(?P<name>{NAME_WORD}(?: (?:[{CAPITAL}]\.|{NAME_WORD})){{0,2}})")
+SHORT_NAME = rf"(?P<name>{NAME_WORD}(?: (?:[{CAPITAL}]\.|{NAME_WORD})){{0,2}})"
+ANNOUNCED = re.compile(rf"(?<!\w)(?=[^\W\d_])(?:{TITLE}|{CLOSING}){SHORT_NAME}")
+NAMED_FIELD = re.compile(FIELD + SHORT_NAME)
 HAN_NAME = re.compile("([王李张刘陈杨黄赵吴周徐孙马朱胡郭何高林罗郑梁谢宋唐许韩冯邓曹彭曾肖田董袁潘于蒋蔡余杜叶程苏魏吕丁任沈姚卢姜崔钟谭陆汪范金石廖贾夏韦付方白邹孟熊秦邱江尹薛闫段雷侯龙史陶黎贺顾毛郝龚邵万钱严武戴莫孔向汤]"
                       "[\u4e00-\u9fff]{0,2}?)(?:先生|女士|小姐|教授|医生|老师)")
 
 PATTERNS = {
-    "email": re.compile(r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"),
     "ip": re.compile(r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\w|\.\d)"),
     "card": re.compile(r"(?<![\w.-])\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?![\w-])"),
     "iban": re.compile(r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w)"),
@@ -98,6 +102,30 @@ PATTERNS = {
     "ssn": re.compile(r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"),
 }
 DIGITS = re.compile(r"\d")
+# An address is found from its @, so that a long run of letters is read once.
+DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}")
+LOCAL_SIGNS = "._%+-"
+LOCAL_PART = string.ascii_letters + string.digits + LOCAL_SIGNS
+
+
+def emails(text: str) -> Iterator[tuple[int, int]]:
+    """The spans of all e-mail addresses."""
+    end, at = 0, text.find("@")
+    while at >= 0:
+        head = text[end:at]
+        local = head[len(head.rstrip(LOCAL_PART)) :].lstrip(LOCAL_SIGNS)
+        domain = DOMAIN.match(text, at + 1) if local else None
+        if domain:
+            yield at - len(local), domain.end()
+        end = domain.end() if domain else at + 1
+        at = text.find("@", end)
+
+
+def starts_field(text: str, at: int) -> bool:
+    """Whether a field name may start at ``at``: at the start of a line, after a quote or a separator."""
+    while at and text[at - 1] in " \t":
+        at -= 1
+    return not at or text[at - 1] in "\n\"'{,;|>"
 
 
 def script_of_name(name: str) -> str:
@@ -117,9 +145,10 @@ def people(text: str) -> list[tuple[int, int, str, str]]:
                 end += 1
             names |= {word: KIND_OF_NAME[word] for word in words[start:end]}
             names.setdefault(words[end], script_of_name(words[end]))
-    for m in ANNOUNCED.finditer(text):
+    fields = [m for m in NAMED_FIELD.finditer(text) if starts_field(text, m.start())]
+    for m in [*ANNOUNCED.finditer(text), *fields]:
         words = NAME_WORDS.findall(m["name"])
-        if m["field"] and len(words) == 1 and words[0] not in KIND_OF_NAME:
+        if m.re is NAMED_FIELD and len(words) == 1 and words[0] not in KIND_OF_NAME:
             continue  # things have names too
         for word in words:
             names.setdefault(word, KIND_OF_NAME.get(word, script_of_name(word)))
@@ -140,14 +169,10 @@ def entities(text: str) -> list[tuple[int, int, str, str]]:
     Different ways to write an entity have one identity.  A person is two
     entities, given and family name, so relatives keep a name in common.
     """
-    found, digits = people(text), DIGITS.search(text) is not None
-    for kind, pattern in PATTERNS.items():
-        if not ("@" in text if kind == "email" else digits):  # most texts are settled by these plain searches
-            continue
+    found = people(text) + [(start, end, "email", text[start:end].lower()) for start, end in emails(text)]
+    for kind, pattern in PATTERNS.items() if DIGITS.search(text) else ():  # that plain search settles most texts
         for m in pattern.finditer(text):
-            if kind == "email":
-                found.append((*m.span(), kind, m[0].lower()))
-            elif kind == "ip":
+            if kind == "ip":
                 found.append((*m.span(), kind, m[0]))
             else:
                 found.append((*m.span(), kind, re.sub(r"[^0-9A-Z]", "", m[0])))
@@ -228,12 +253,17 @@ def find_entities(docs: DataFrame, key: str, text: str) -> DataFrame:
 
 def redrawn(found: DataFrame, secret: bytes) -> DataFrame:
     """The entities whose first surrogate would clash, with the ``attempt`` that does not."""
-    draw = F.udf(lambda kind, identity, attempt: surrogate(secret, kind, identity, attempt), T.StringType())
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            new = [surrogate(secret, *row) for row in zip(*[c.to_pylist() for c in batch.columns], strict=True)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(new, pa.string())], [*batch.schema.names, "new"])
+
     known = settle(found.select("kind", "identity").distinct(), "entities")
     attempts = known.withColumn("attempt", F.lit(0))
     number = 0
     while True:
-        drawn = settle(attempts.withColumn("new", draw("kind", "identity", "attempt")), f"surrogates-{number}")
+        drawn = settle(attempts.mapInArrow(draw, f"{ENTITY}, attempt int, new string"), f"surrogates-{number}")
         first = drawn.groupBy("kind", "new").agg(F.min(F.struct("attempt", "identity")).alias("first"), F.count(F.lit(1)).alias("n"))
         shared = first.filter("n > 1").select("kind", "new", F.col("first.identity").alias("stays"))
         taken = known.select("kind", F.col("identity").alias("new"), F.lit(True).alias("real"))
@@ -249,7 +279,8 @@ def redrawn(found: DataFrame, secret: bytes) -> DataFrame:
 def pseudonymise(docs: DataFrame, secret: bytes, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with surrogates in ``text`` and their number as ``n_replaced`` (a column so named is replaced).
 
-    A null text stays null, a text without personal data stays as it is.
+    A null text stays null, a text without personal data stays as it is.  Repeated
+    rows get the same surrogates, and an empty table stays empty.
     ``secret`` should be kept apart from the result: who has it can test guesses.
     """
     docs = docs.drop("n_replaced")
@@ -259,7 +290,7 @@ def pseudonymise(docs: DataFrame, secret: bytes, key: str = "doc_id", text: str
     told = found.join(again, ["kind", "identity"]).groupBy("id").agg(
         F.collect_set(F.struct("kind", "identity", "attempt")).alias("__attempts")
     )
-    told = settle(told, "attempts")
+    told = settle(told.withColumnRenamed("id", "__id"), "attempts")
     names = docs.columns
     schema = T.StructType([*docs.schema.fields]).add("n_replaced", T.IntegerType())
 
@@ -279,10 +310,15 @@ def pseudonymise(docs: DataFrame, secret: bytes, key: str = "doc_id", text: str
                 columns = [pa.array(texts, pa.string()) if name == text else batch[name] for name in names]
                 yield pa.RecordBatch.from_arrays([*columns, pa.array(counts, pa.int32())], [*names, "n_replaced"])
 
-    joined = docs.join(told, F.col(key).eqNullSafe(F.col("id")), "left").drop("id")
+    joined = docs.join(told, F.col(key).eqNullSafe(F.col("__id")), "left").drop("__id")
     return joined.mapInArrow(run, schema)
 
 
-def document_pseudonyms(spark: SparkSession, data_dir: str, secret: bytes = b"replace this key in production") -> DataFrame:
-    """Every document's text with personal data replaced, and the number of replacements."""
-    return pseudonymise(read_table(spark, data_dir, "documents").select("doc_id", "text"), secret)
+def document_pseudonyms(spark: SparkSession, data_dir: str, secret: bytes | None = None) -> DataFrame:
+    """Every document's text with personal data replaced, and the number of replacements.
+
+    Without a ``secret`` a new one is drawn, which nobody gets to know: surrogates
+    then agree within this result, not with those of another run.
+    """
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return pseudonymise(docs, secret or secrets.token_bytes(32))

@@ -74,7 +74,7 @@ def pattern_spans(text: Column) -> Column:
 
 def codes(string: Column) -> Column:
     """Each character's place in the alphabet from 1 on, 0 for others."""
-    return F.transform(F.sequence(F.lit(1), F.length(string)), lambda i: F.position(F.substring(string, i, F.lit(1)), F.lit(ALPHABET)))
+    return F.transform(F.split(string, ""), lambda character: F.position(character, F.lit(ALPHABET)))
 
 
 def train(docs: DataFrame, text: str = "text", key: str = "doc_id", sample_documents: int = 4000) -> list[float]:

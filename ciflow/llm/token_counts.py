@@ -100,12 +100,16 @@ class PrefixCounter:
 
     def chunk(self, text: str) -> list[int]:
         """Counts after each character; a special token's text counts as one once complete."""
-        found = self.special.search(text)
-        if not found:
-            return self.plain(text)
-        begin, end = found.span()
-        done = (self.plain(text[:begin])[-1] if begin else 0) + 1
-        return self.plain(text[: end - 1]) + [done] + [done + n for n in self.chunk(text[end:])]
+        counts: list[int] = []
+        at = 0
+        for found in self.special.finditer(text):
+            before = counts[-1] if counts else 0
+            begin, end = found.span()
+            whole = (self.plain(text[at:begin])[-1] if begin > at else 0) + 1
+            counts += [before + n for n in [*self.plain(text[at : end - 1]), whole]]
+            at = end
+        before = counts[-1] if counts else 0
+        return counts + [before + n for n in self.plain(text[at:])] if at < len(text) else counts
 
     def steps(self, text: str) -> bytes:
         """The change of the count at each character, one signed byte each."""
