@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ciflow.session import fresh_dir
+from ciflow.session import fresh_dir, scratch
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -30,6 +30,16 @@ def settle(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def settle_alone(spark: SparkSession, name: str, work: Callable[[], DataFrame]) -> DataFrame:
+    """Like :func:`settle` for what ``work`` returns; the tables written to get there are deleted."""
+    path = fresh_dir(spark, name)
+    with scratch(spark):
+        found = work()
+        schema = found.schema
+        found.write.parquet(path)
+    return spark.read.schema(schema).parquet(path)
+
+
 def key_fraction(key: Column, salt: int) -> Column:
     """A number in [0, 1) that depends on ``key`` and ``salt`` alone: the same in every run and task."""
     return F.pmod(F.xxhash64(F.lit(salt), key), F.lit(1 << 52)) / F.lit(float(1 << 52))

@@ -15,21 +15,27 @@ import os
 import re
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from ciflow.llm.common import CHUNK, BoundedCache, bounded_slices, column_texts, read_table, settle
 from ciflow.session import fresh_dir
 
 SEQUENCES_PER_BATCH = 64
+# Words whose letters stay as they are when normalised, and have one lower-case letter each.
+LATIN = re.compile("[!-~\u00c0-\u012f\u0131-\u024f]*")
+BYTES_AS_LETTERS = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
 NOT_BLANK_FOR_ALL = re.compile("[\x1c-\x1f]")  # Python splits words here, tokenizers don't
 
 
@@ -114,28 +120,64 @@ class WordEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = np.dtype(np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32)
-        self.known = BoundedCache(16_000_000)
-        self.by_word = _drops_white_space(path)
+        self.known, self.pieces = BoundedCache(16_000_000), BoundedCache(8_000_000)
+        with open(path, encoding="utf-8") as f:
+            described = json.load(f)
+        self.split, self.lowered = _word_split(described)
+        self.special = regex.compile("|".join(regex.escape(t["content"]) for t in described.get("added_tokens", [])) or r"(?!)")
 
     def _encode(self, texts: list[str]) -> Iterator[bytes]:
         for at in range(0, len(texts), 10_000):
             for found in self.tokenizer.encode_batch(texts[at : at + 10_000], add_special_tokens=False):
                 yield np.array(found.ids, self.dtype).tobytes()
 
+    def _merge(self, pieces: list[str]) -> Iterator[bytes]:
+        tokenize, code = self.tokenizer.model.tokenize, self.dtype.char
+        for piece in pieces:
+            letters = piece if piece.isascii() else BYTES_AS_LETTERS(piece)[0][0]
+            yield array(code, [token.id for token in tokenize(letters)]).tobytes()
+
+    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
+        """Plain words in Latin script go to the merge rules at once, piece by piece; others through the whole tokenizer."""
+        if self.lowered is None:
+            return self._encode(words)
+        cut = [
+            self.split.findall(word.lower() if self.lowered else word)
+            if LATIN.fullmatch(word) and not self.special.search(word) else None
+            for word in words
+        ]
+        self.pieces.learn(chain.from_iterable(filter(None, cut)), self._merge)
+        others = self._encode([word for word, pieces in zip(words, cut, strict=True) if pieces is None])
+        return (next(others) if pieces is None else b"".join(map(self.pieces.__getitem__, pieces)) for pieces in cut)
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as the tokenizer gives them for the whole text."""
-        if not self.by_word:
+        if not self.split:
             return list(self._encode(texts))
         words = [x.split() if not NOT_BLANK_FOR_ALL.search(x) else CHUNK.findall(x) for x in texts]
-        self.known.learn(chain.from_iterable(words), self._encode)
+        self.known.learn(chain.from_iterable(words), self._encode_words)
         return [b"".join(map(self.known.__getitem__, ws)) for ws in words]
 
 
-def _drops_white_space(path: str) -> bool:
-    """Whether the tokenizer's split removes white space, so that words can be encoded on their own."""
-    with open(path, encoding="utf-8") as f:
-        steps = (json.load(f).get("pre_tokenizer") or {}).get("pretokenizers", [])
-    return bool(steps) and steps[0].get("type") == "Split" and steps[0].get("behavior") == "Removed" and steps[0].get("invert")
+# What a normaliser may do without changing such words, but for their case.
+HARMLESS = {"NFC", "Replace", "Lowercase"}
+
+
+def _word_split(tokenizer: dict) -> tuple[regex.Pattern | None, bool | None]:
+    """How a tokenizer's description splits text: a pattern, if it drops white space, so that words can be encoded alone.
+
+    Also whether it lowers letters first, or None if its other steps keep words
+    from going to the merge rules directly.
+    """
+    steps = (tokenizer.get("pre_tokenizer") or {}).get("pretokenizers", [])
+    if not (steps and steps[0].get("type") == "Split" and steps[0].get("behavior") == "Removed" and steps[0].get("invert")):
+        return None, None
+    normalizer = tokenizer.get("normalizer") or {}
+    before = normalizer.get("normalizers", [normalizer] if normalizer else [])
+    plain = all(n["type"] in HARMLESS and (n["type"] != "Replace" or n["pattern"] == {"Regex": r"\s+"}) for n in before)
+    letters = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False}
+    direct = plain and len(steps) == 2 and letters.items() <= steps[1].items()
+    return regex.compile(steps[0]["pattern"]["Regex"]), any(n["type"] == "Lowercase" for n in before) if direct else None
 
 
 @cache

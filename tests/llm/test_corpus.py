@@ -19,10 +19,12 @@ from ciflow.llm import (
     decontaminate, language_id, licenses, mixing, near_duplicates, pseudonyms, secrets, token_counts, token_files,
     vector_search,
 )
+from ciflow.session import work_root
 from tests.conftest import data_dir
 
 BYTES = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 WORDS = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 ODD_TEXTS = [None, "", " ", "...", "x", "it's  we're\n\n they'll", "a<|endoftext|> b", "日本語 é 🎉 \x1f", "word " * 30_000]
 
 
@@ -163,12 +165,33 @@ def test_raking_meets_all_targets():
 
 
 def test_mixing_keeps_every_row(spark):
-    docs = mixing.add_topics(frame(spark, ODD_TEXTS)).withColumn("source", F.when(F.col("doc_id") > 3, "web"))
+    docs = frame(spark, ODD_TEXTS)
+    docs = mixing.add_topics(docs, mixing.fit_topics(docs), RANKS).withColumn("source", F.when(F.col("doc_id") > 3, "web"))
     mixed = mixing.mix(docs, {"source": 0.5, "topic": 0.5})
     assert mixed.count() == len(ODD_TEXTS) and mixed.filter("sampled is null").isEmpty()
     assert mixing.mix(docs.limit(0), {"source": 0.5, "topic": {"1": 1.0}}).isEmpty()
 
 
+def test_halves_of_a_text_share_its_topic(spark):
+    rng = random.Random(3)
+    subjects = [["".join(rng.choices("abcdefghij", k=8)) for _ in range(60)] for _ in range(6)]  # made-up words of six subjects
+    common = ["".join(rng.choices("klmnop", k=7)) for _ in range(40)]
+    halves = [" ".join(rng.choices(subjects[i // 2 % 6], k=25) + rng.choices(common, k=25)) for i in range(600)]
+    docs = frame(spark, [*halves, "日本語の文章です" * 20, " " * 1_000_000])
+    topics = mixing.fit_topics(docs)
+    rows = mixing.add_topics(docs, topics, RANKS).orderBy("doc_id").collect()
+    alike = sum(a.topic == b.topic for a, b in zip(rows[:600:2], rows[1:600:2], strict=True))
+    assert alike > 270 and len({r.topic for r in rows}) >= 6
+    assert rows[600].n_tokens > 100 and rows[0].n_tokens > 50
+    assert not mixing.fit_topics(docs.limit(0)).any()
+
+
+def test_contradicting_targets_are_reported():
+    cells, first, second = np.array([10.0, 10.0]), np.array([0, 1]), np.array([0, 1])
+    with pytest.warns(UserWarning, match="can't be met"):
+        mixing.rake(cells, [first, second], [np.array([0.9, 0.1]), np.array([0.1, 0.9])], 0.3, rounds=50)
+
+
 def test_many_small_sources_each_get_their_share(spark):
     sizes = [10] * 100 + [1] * 1000
     docs = spark.createDataFrame([(i, f"source{i}", n) for i, n in enumerate(sizes)], "doc_id long, source string, n_tokens long")
@@ -246,5 +269,8 @@ def test_people_are_found_by_name_context_and_later_mentions(spark):
 
 def test_pipeline_runs_over_odd_tables(spark):
     docs = spark.read.parquet(f"{data_dir('odd')}/documents.parquet")
+    before = set(os.listdir(work_root(spark).removeprefix("file:")))
     index = corpus_pipeline.run(spark, data_dir("odd"))
+    left = {x.rsplit("-", 1)[0] for x in set(os.listdir(work_root(spark).removeprefix("file:"))) - before}
+    assert left == {"token-files", "token-index"}  # all other tables are gone
     assert 0 < index.count() < docs.count() and "start" in index.columns
