@@ -3,15 +3,13 @@
 A notice is found where a run of words, at most ``STRETCH`` times as long as the
 notice, has at least the share ``threshold`` of its words.  Line breaks, comment
 signs and other punctuation don't count, so a wrapped notice is found as well.
-Only texts that have enough of a notice's words at all are looked at word by
-word.  Everything here is built from Spark's own functions.
+Everything here is built from Spark's own functions.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterable
 from functools import reduce
 from operator import add
 
@@ -70,8 +68,6 @@ NOTICES = [
     ("unlicense-notice", "This is free and unencumbered software released into the public domain."),
     ("rights-reserved", "All rights reserved."),
 ]
-# Words that tell one licence from another with nearly the same notice: they must not be missing.
-TELLING = set("lesser affero documentation apache mozilla eclipse boost mit nc noncommercial sharealike noderivatives".split())
 STRETCH = 2
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -102,51 +98,111 @@ def phrase_places(words: Column) -> list[tuple[str, Column]]:
     return found
 
 
-def texts(words: Iterable[str]) -> Column:
-    return F.array(*map(F.lit, sorted(words))).cast("array<string>")
+def template_rows(notices: list[tuple[str, str]], threshold: float) -> list[tuple]:
+    """Each notice with its number, label, family, distinct words, how many of them it needs, and the span it may take.
 
+    Notices that share the threshold of their words are one family: where one of
+    them stands, the others are nearly found too.
+    """
+    words = [re.sub(BETWEEN_WORDS, " ", notice.lower()).split() for _, notice in notices]
+    own = [set(w) for w in words]
+    family = list(range(len(notices)))
+    for i, a in enumerate(own):
+        for j, b in enumerate(own[:i]):
+            if len(a & b) >= threshold * min(len(a), len(b)):
+                old, new = max(family[i], family[j]), min(family[i], family[j])
+                family = [new if f == old else f for f in family]
+    return [
+        (i, label, family[i], sorted(own[i]), math.ceil(threshold * len(own[i])), STRETCH * len(words[i]))
+        for i, (label, _) in enumerate(notices)
+    ]
 
-def notice_places(docs: DataFrame, key: str, text: str, notices: list[tuple[str, str]], threshold: float) -> DataFrame:
-    """``id``, ``label`` and ``containment`` of every place that contains a notice up to the threshold."""
-    rows = []
-    for number, (label, notice) in enumerate(notices):
-        words = re.sub(BETWEEN_WORDS, " ", notice.lower()).split()
-        own = sorted(set(words))
-        rows.append((number, label, own, sorted(TELLING.intersection(own)), math.ceil(threshold * len(own)), STRETCH * len(words)))
-    known_notices = docs.sparkSession.createDataFrame(
-        rows, "notice int, label string, notice_words array<string>, telling array<string>, need int, span int"
-    )
-    vocabulary = sorted({word for _, _, own, *_ in rows for word in own})
 
+def notice_places(docs: DataFrame, key: str, text: str, notices: list[tuple[str, str]], threshold: float) -> DataFrame:
+    """``id``, ``label``, ``family`` and ``containment`` of every block of text that contains a notice up to the threshold.
+
+    This is a set-similarity join of notices with blocks of words.  All words are
+    ranked by how many texts have them, rarest first.  A block can only hold
+    enough of a notice's words if it has one of the notice's rarest (the prefix:
+    all but as many as it needs, and one).  What the prefix finds is then left
+    out if the block has too few of the known words at all (length), or too few
+    before and after the place of the shared word in the order (position).  Only
+    the rest is compared word by word.
+    """
+    spark, rows = docs.sparkSession, template_rows(notices, threshold)
+    vocabulary = sorted({word for row in rows for word in row[3]})
+    known = F.array(*map(F.lit, vocabulary)).cast("array<string>")
     # An expression inside a one-row generator is worked out once, however often its result is used.
     once = lambda column: F.explode(F.array(column))
     split = docs.select(F.col(key).alias("id"), once(F.split(plain_words(F.col(text)), " ")).alias("words"))
-    known = split.select("id", "words", once(F.array_intersect("words", texts(vocabulary))).alias("known"))
-    enough = [F.when(F.size(F.array_intersect("known", texts(own))) >= need, number) for number, _, own, _, need, _ in rows]
-    possible = known.filter(F.size("known") > 0).select("id", "words", once(F.array_compact(F.array(*enough))).alias("possible"))
-    placed = possible.filter(F.size("possible") > 0).select("id", "possible", F.posexplode("words").alias("place", "word"))
 
+    seen = split.select(F.explode(F.array_intersect("words", known)).alias("word")).groupBy("word").count()
+    texts_with = {r["word"]: r["count"] for r in seen.collect()}  # at most the words of the notices
+    order = sorted(vocabulary, key=lambda word: (texts_with.get(word, 0), word))
+    rank = {word: i for i, word in enumerate(order)}
+    ranks = F.create_map(*[F.lit(x) for word in vocabulary for x in (word, rank[word])])
+
+    prefixes: dict[str, list[tuple[int, int]]] = {}
+    templates = []
+    for number, label, family, own, need, span in rows:
+        ordered = sorted(rank[word] for word in own)
+        templates.append((number, label, family, ordered, need, span))
+        for r in ordered[: len(own) - need + 1]:
+            prefixes.setdefault(order[r], []).append((number, span))
     # Blocks of two spans that overlap by one hold every run of words up to a span whole.
-    of_word = known_notices.select("notice", "span", F.explode("notice_words").alias("word"))
-    hits = placed.filter(F.col("word").isin(vocabulary)).join(F.broadcast(of_word), "word")
-    block = F.floor(F.col("place") / F.col("span"))
-    blocks = hits.filter(F.array_contains("possible", F.col("notice"))).select(
-        "id", "notice", "place", "word", F.explode(F.array(block - 1, block)).alias("block")
-    ).groupBy("id", "notice", "block").agg(F.collect_list(F.struct("place", "word")).alias("hits"))
-    blocks = blocks.join(F.broadcast(known_notices), "notice").filter(F.size(F.array_distinct("hits.word")) >= F.col("need"))
-
-    def shared(first: Column) -> Column:
-        """How many of the notice's words the span from ``first`` on has, 0 if a telling one is missing."""
-        inside = F.filter("hits", lambda hit: hit["place"].between(first["place"], first["place"] + F.col("span") - 1))
-        words = F.array_distinct(F.transform(inside, lambda hit: hit["word"]))
-        return F.size(words) * (F.size(F.array_intersect(words, "telling")) == F.size("telling")).cast("int")
-
-    best = blocks.select("id", "label", "need", "notice_words", once(F.array_max(F.transform("hits", shared))).alias("shared"))
+    starts = F.create_map(*[
+        x for word, found in prefixes.items()
+        for x in (F.lit(word), F.array(*[F.struct(F.lit(n).alias("notice"), F.lit(span).alias("span")) for n, span in found]))
+    ])
+    rare = F.array(*map(F.lit, prefixes))
+
+    def blocks_at(word: Column, place: Column) -> Column:
+        return F.flatten(F.transform(F.element_at(starts, word), lambda t: F.transform(
+            F.array(F.lit(0), F.lit(1)), lambda back: F.struct(
+                t["notice"].alias("notice"), ((F.floor(place / t["span"]) - back) * t["span"]).cast("int").alias("start"),
+                t["span"].alias("span"), F.element_at(ranks, word).alias("rank")))))
+
+    with_rare = split.filter(F.arrays_overlap("words", rare))
+    places = F.transform("words", lambda word, place: F.when(F.array_contains(rare, word), F.struct(word.alias("word"), place.alias("place"))))
+    blocks = F.flatten(F.transform(F.array_compact(places), lambda hit: blocks_at(hit["word"], hit["place"])))
+    block = lambda b: F.struct(
+        b["notice"].alias("notice"), b["rank"].alias("rank"),
+        F.transform(F.slice("words", F.greatest(b["start"], F.lit(0)) + 1, 2 * b["span"] + F.least(b["start"], F.lit(0))),
+                    lambda word: F.element_at(ranks, word)).alias("ranks"),
+    )
+    candidates = with_rare.select("id", F.explode(F.transform(F.array_distinct(blocks), block)).alias("block")).select("id", "block.*")
+    known_notices = spark.createDataFrame(templates, "notice int, label string, family int, own array<int>, need int, span int")
+    joined = candidates.join(F.broadcast(known_notices), "notice")
+    joined = joined.select("*", once(F.array_distinct(F.array_compact("ranks"))).alias("held"))
+
+    before = F.size(F.filter("held", lambda r: r < F.col("rank")))  # known words rarer than the shared one, here and in the notice
+    own_before = F.array_position("own", F.col("rank")).cast("int") - 1
+    most = F.least(before, own_before) + F.least(F.size("held") - before, F.size("own") - own_before)
+    fitting = joined.filter((F.size("held") >= F.col("need")) & (most >= F.col("need")))
+    fitting = fitting.filter(F.size(F.array_intersect("held", "own")) >= F.col("need"))
+
+    def shared(place: Column) -> Column:
+        """How many of the notice's words the span from ``place`` on has."""
+        return F.size(F.array_intersect(F.slice("ranks", place, F.col("span")), "own"))
+
+    best = fitting.select("id", "label", "family", "need", "own", once(
+        F.array_max(F.transform(F.sequence(F.lit(1), F.greatest(F.size("ranks") - F.col("span") + 1, F.lit(1))), shared))).alias("shared"))
     return best.filter(F.col("shared") >= F.col("need")).select(
-        "id", "label", (F.col("shared") / F.size("notice_words")).alias("containment")
+        "id", "label", "family", (F.col("shared") / F.size("own")).alias("containment")
     )
 
 
+def notice_labels(places: DataFrame) -> DataFrame:
+    """Per text the ``notice_labels`` and the best ``containment``; of a family, the notices that fit best, and whole ones."""
+    best = places.groupBy("id", "family", "label").agg(F.max("containment").alias("containment"))
+    of_family = best.groupBy("id", "family").agg(
+        F.max("containment").alias("most"), F.collect_list(F.struct("label", "containment")).alias("found")
+    )
+    fitting = F.filter("found", lambda x: x["containment"] >= F.col("most"))
+    labels = of_family.select("id", "most", F.explode(fitting.getField("label")).alias("label"))
+    return labels.groupBy("id").agg(F.collect_set("label").alias("notice_labels"), F.max("most").alias("containment"))
+
+
 def find_licenses(
     docs: DataFrame, key: str = "doc_id", text: str = "text", notices: list[tuple[str, str]] = NOTICES, threshold: float = 0.8
 ) -> DataFrame:
@@ -156,9 +212,7 @@ def find_licenses(
     1 for a named licence, else the best containment.  Null and empty texts have
     no words and no labels.
     """
-    by_notice = notice_places(docs, key, text, notices, threshold).groupBy("id").agg(
-        F.collect_set("label").alias("notice_labels"), F.max("containment").alias("containment")
-    )
+    by_notice = notice_labels(notice_places(docs, key, text, notices, threshold))
     words = docs.select(F.col(key).alias("key"), F.explode(F.array(plain_words(F.col(text)))).alias("words"))
     found = words.select("key", blanks(F.col("words")).cast("long").alias("n_words"),
                          *(places.alias(label) for label, places in phrase_places(F.col("words"))))
