@@ -10,11 +10,11 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from functools import cached_property
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,37 +45,53 @@ def trigrams(word: str) -> list[str]:
     return [padded[i : i + 3] for i in range(len(padded) - 2)]
 
 
+@cache
+def letter_table() -> np.ndarray:
+    """Each code point's lower-case letter, 0 for what is no letter."""
+    table = np.zeros(0x110000, np.uint64)
+    for i in range(0x110000):
+        letter = chr(i)
+        if letter.isalpha():
+            small = letter.lower()
+            table[i] = ord(small) if len(small) == 1 else i
+    return table
+
+
+def packed(before: np.ndarray, letter: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """A number for every three letters."""
+    return (before << np.uint64(42)) | (letter << np.uint64(21)) | after
+
+
 class LanguageModel:
     """Trigram log-probabilities and fitting scripts, per language in ``languages`` order.
 
-    The most frequent letters have a class of their own, all others share one;
-    class 0 is everything that is no letter.  ``log_probs`` has a row for every
-    three classes, so whole texts are scored with array lookups.
+    Trigrams are looked up by hash, in whatever script they are.  ``log_probs`` has
+    a row for each known one, and a first row for all others.
     """
 
-    def __init__(self, counts: dict[str, np.ndarray], scripts: dict[str, np.ndarray], languages: list[str], letters: int = 94):
+    SLOTS = 22  # as a power of two
+
+    def __init__(self, counts: dict[str, np.ndarray], scripts: dict[str, np.ndarray], languages: list[str]):
         self.languages = languages
         self.fits = np.array([scripts.get(name, np.zeros(len(languages), bool)) for _, name in SCRIPTS])
-        often: Counter = Counter()
-        for gram, n in counts.items():
-            often[gram[1]] += n.sum()
-        self.classes = {c: i for i, (c, _) in enumerate(sorted(often.items(), key=lambda x: (-x[1], x[0]))[:letters], 2)}
-        self.classes[" "] = 0
-        self.width = letters + 2
-        sums = np.zeros((self.width**3, len(languages)))
-        for gram, n in counts.items():
-            a, b, c = (self.classes.get(x, 1) for x in gram)
-            sums[(a * self.width + b) * self.width + c] += n
-        self.log_probs = np.log((sums + 0.1) / (sums.sum(0) + 0.1 * max(1, len(counts)))).astype(np.float32)
+        grams = sorted(gram for gram in counts if len(gram) == 3)
+        codes = np.array([[0 if c == " " else ord(c) for c in gram] for gram in grams], np.uint64).reshape(-1, 3)
+        sums = np.array([counts[gram] for gram in grams], float).reshape(len(grams), len(languages))
+        sums = np.concatenate([np.zeros((1, len(languages))), sums])
+        self.keys = np.concatenate([np.zeros(1, np.uint64), packed(*codes.T)])
+        self.log_probs = np.log((sums + 0.1) / (sums.sum(0) + 0.1 * len(sums))).astype(np.float32)
+        self.often = sums.sum(1)
+
+    @classmethod
+    def _slot(cls, keys: np.ndarray) -> np.ndarray:
+        return (keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - cls.SLOTS)
 
     @cached_property
-    def class_of(self) -> np.ndarray:
-        """The class of every code point, upper case as its lower case."""
-        table = np.fromiter((chr(i).isalpha() for i in range(0x110000)), np.uint8, 0x110000)
-        for letter, number in self.classes.items():
-            for form in {letter, letter.upper()}:
-                if len(form) == 1:
-                    table[ord(form)] = number
+    def rows(self) -> np.ndarray:
+        """The row of the trigram in each slot; of those that share a slot, the most frequent one."""
+        table = np.zeros(1 << self.SLOTS, np.int32)
+        order = np.argsort(self.often, kind="stable")
+        table[self._slot(self.keys[order])] = order
         return table
 
     def score(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -85,15 +101,16 @@ class LanguageModel:
         language uses scores 0 for all of them.
         """
         codes = np.frombuffer(f" {text} ".encode("utf-32-le"), np.uint32)
-        kinds = self.class_of[codes]
-        inside = kinds > 0
+        letters = letter_table()[codes]
+        inside = letters > 0
         edges = np.flatnonzero(inside[1:] != inside[:-1])
         first, end = edges[::2], edges[1::2]
         if not len(first):
             return first, end, np.zeros((0, len(self.languages)), np.float32)
         at = np.flatnonzero(inside)
-        kinds = kinds.astype(np.int64)
-        rows = (kinds[at - 1] * self.width + kinds[at]) * self.width + kinds[at + 1]
+        keys = packed(letters[at - 1], letters[at], letters[at + 1])
+        rows = self.rows[self._slot(keys)]
+        rows = np.where(self.keys[rows] == keys, rows, 0)
         total = np.add.reduceat(self.log_probs[rows], np.concatenate([[0], np.cumsum(end - first)[:-1]]))
         fits = self.fits[np.searchsorted(_STARTS, codes[first + 1], side="right") - 1]
         total = np.where(fits, total, -1e6)
@@ -103,17 +120,21 @@ class LanguageModel:
 
 def train(
     docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id",
-    sample_documents: int = 8000, max_grams: int = 60_000, least_script_share: float = 0.01,
+    sample_documents: int = 4000, max_grams: int = 15_000, least_script_share: float = 0.01,
 ) -> LanguageModel:
     """Learns from rows whose text and language are both given.
 
-    About ``sample_documents`` labelled rows are used, chosen by a hash of
-    ``key``; the most frequent ``max_grams`` trigrams are kept.  Both bound the
-    model, not the texts it can label.  Without labelled rows the model knows no
-    language and labels everything as undetermined.
+    About ``sample_documents`` labelled rows of each language are used, chosen by
+    a hash of ``key``, and each language's ``max_grams`` most frequent trigrams are
+    kept.  So a language is learnt alike whether it makes up most of the corpus or
+    very little of it.  Both numbers bound the model, not the texts it can label.
+    Without labelled rows the model knows no language and labels everything as
+    undetermined.
     """
     labelled = docs.filter(F.col(text).isNotNull() & F.col(lang).isNotNull())
-    share = sample_documents / max(1, labelled.select(key).count())
+    sizes = labelled.groupBy(lang).agg(F.count(F.lit(1)).alias("n")).collect()  # one row per language
+    shares = F.create_map(*[F.lit(x) for name, n in sizes for x in (name, sample_documents / n)]) if sizes else F.lit(None)
+    share = F.element_at(shares, F.col(lang)) if sizes else F.lit(0.0)
     sample = labelled.filter(F.coalesce(key_fraction(F.col(key), 17), F.lit(0.0)) < share).select(
         F.col(lang).alias("lang"), F.col(text).alias("text")
     )
@@ -132,17 +153,16 @@ def train(
 
     counts = sample.mapInArrow(count, "lang string, kind string, item string, n long")
     sums = counts.groupBy("lang", "kind", "item").agg(F.sum("n").alias("n"))
-    by_item = sums.groupBy("kind", "item").agg(
-        F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by_lang"), F.sum("n").alias("n")
-    )
-    rows = by_item.orderBy(F.desc(F.col("kind") == "script"), F.desc("n"), "item").limit(max_grams).collect()
-    languages = sorted({name for r in rows for name in r["by_lang"]})
-    table = {(r["kind"], r["item"]): np.array([r["by_lang"].get(x, 0) for x in languages], float) for r in rows}
-    grams = {item: n for (kind, item), n in table.items() if kind == "gram"}
-    scripts = {item: n for (kind, item), n in table.items() if kind == "script"}
-    letters = np.maximum(sum(scripts.values(), np.zeros(len(languages))), 1)
-    fitting = {script: n / letters >= least_script_share for script, n in scripts.items()}
-    return LanguageModel(grams, fitting, languages)
+    place = F.row_number().over(Window.partitionBy("lang", "kind").orderBy(F.desc("n"), "item"))
+    rows = sums.withColumn("place", place).filter((F.col("kind") == "script") | (F.col("place") <= max_grams)).collect()
+    languages = sorted({r["lang"] for r in rows})
+    number = {name: i for i, name in enumerate(languages)}
+    table: dict[str, dict[str, np.ndarray]] = {"gram": {}, "script": {}}
+    for r in rows:
+        table[r["kind"]].setdefault(r["item"], np.zeros(len(languages)))[number[r["lang"]]] = r["n"]
+    letters = np.maximum(sum(table["script"].values(), np.zeros(len(languages))), 1)
+    fitting = {script: n / letters >= least_script_share for script, n in table["script"].items()}
+    return LanguageModel(table["gram"], fitting, languages)
 
 
 def never_switches(scores: np.ndarray, lengths: np.ndarray, label: np.ndarray, switch_penalty: float) -> np.ndarray:

@@ -54,6 +54,22 @@ def test_language_spans_and_odd_texts(spark):
     assert language_id.identify(frame(spark, ["text"]), language_id.train(labelled.limit(0))).first().lang_pred == "und"
 
 
+def test_rare_languages_of_one_script_are_told_apart(spark):
+    # made up for the test: everyday words of three languages, two of them very rare
+    words = {
+        "en": "the house and its garden were quiet that evening while they waited for some news from town",
+        "ru": "это было давно когда мы жили вместе и каждый вечер ходили гулять по старому городу или читали",
+        "uk": "це було давно коли ми жили разом і щовечора ходили гуляти старим містом або читали його вірші",
+    }
+    rng = random.Random(8)
+    rows = [(i, "uk" if i % 300 == 0 else "ru" if i % 300 == 1 else "en") for i in range(6000)]
+    rows = [(i, " ".join(rng.choices(words[lang].split(), k=12)), lang) for i, lang in rows]
+    model = language_id.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"), sample_documents=50)
+    asked = [" ".join(rng.choices(words[lang].split(), k=12)) for lang in ("ru", "uk") * 20]
+    found = language_id.identify(frame(spark, asked), model).orderBy("doc_id").collect()
+    assert sum(r.lang_pred == lang for r, lang in zip(found, ("ru", "uk") * 20, strict=True)) >= 39
+
+
 def test_viterbi_equals_the_best_of_all_labellings():
     from itertools import product
 
