@@ -75,7 +75,7 @@ def column_texts(column: pa.Array) -> Iterator[str]:
     return (x or "" for x in column.to_pylist())
 
 
-def bounded_slices(batch: pa.RecordBatch, text: str, limit: int = 8_000_000) -> Iterator[pa.RecordBatch]:
+def bounded_slices(batch: pa.RecordBatch, text: str, limit: int = 2_000_000) -> Iterator[pa.RecordBatch]:
     """Cuts a batch into runs of rows with about ``limit`` bytes of text each, at least one row."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(batch[text]), 0).to_numpy(zero_copy_only=False))
     at = 0

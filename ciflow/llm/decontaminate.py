@@ -79,7 +79,7 @@ def seed_rows(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in bounded_slices(whole, "text", 4_000_000):
+            for batch in bounded_slices(whole, "text", 1_000_000):
                 texts = [split_words(x) for x in column_texts(batch["text"])]
                 lengths = np.array(list(map(len, texts)), np.int64)
                 words = np.fromiter((xxh3_64_intdigest(w) for ws in texts for w in ws), np.uint64, lengths.sum())

@@ -48,7 +48,7 @@ def trigrams(word: str) -> list[str]:
 @cache
 def letter_table() -> np.ndarray:
     """Each code point's lower-case letter, 0 for what is no letter."""
-    table = np.zeros(0x110000, np.uint64)
+    table = np.zeros(0x110000, np.uint32)
     for i in range(0x110000):
         letter = chr(i)
         if letter.isalpha():
@@ -69,7 +69,7 @@ class LanguageModel:
     a row for each known one, and a first row for all others.
     """
 
-    SLOTS = 22  # as a power of two
+    SLOTS = 20  # as a power of two
 
     def __init__(self, counts: dict[str, np.ndarray], scripts: dict[str, np.ndarray], languages: list[str]):
         self.languages = languages
@@ -101,7 +101,7 @@ class LanguageModel:
         language uses scores 0 for all of them.
         """
         codes = np.frombuffer(f" {text} ".encode("utf-32-le"), np.uint32)
-        letters = letter_table()[codes]
+        letters = letter_table()[codes].astype(np.uint64)
         inside = letters > 0
         edges = np.flatnonzero(inside[1:] != inside[:-1])
         first, end = edges[::2], edges[1::2]
@@ -262,7 +262,7 @@ def identify(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in bounded_slices(whole, text, 4_000_000):
+            for batch in bounded_slices(whole, text, 1_000_000):
                 texts = list(column_texts(batch[text]))
                 if languages:
                     predicted, sure, spans = label(texts)

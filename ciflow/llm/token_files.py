@@ -141,14 +141,21 @@ class WordEncoder:
         """Plain words in Latin script go to the merge rules at once, piece by piece; others through the whole tokenizer."""
         if self.lowered is None:
             return self._encode(words)
-        cut = [
-            self.split.findall(word.lower() if self.lowered else word)
-            if LATIN.fullmatch(word) and not self.special.search(word) else None
-            for word in words
-        ]
+        cut: list[list[str] | None] = []
+        for word in words:
+            if word.isascii() and word.isalpha():  # one piece, as most words are
+                cut.append([word.lower() if self.lowered else word])
+            elif LATIN.fullmatch(word) and not ("<" in word and self.special.search(word)):
+                cut.append(self.split.findall(word.lower() if self.lowered else word))
+            else:
+                cut.append(None)
         self.pieces.learn(chain.from_iterable(filter(None, cut)), self._merge)
         others = self._encode([word for word, pieces in zip(words, cut, strict=True) if pieces is None])
-        return (next(others) if pieces is None else b"".join(map(self.pieces.__getitem__, pieces)) for pieces in cut)
+        known = self.pieces
+        return (
+            next(others) if pieces is None else known[pieces[0]] if len(pieces) == 1 else b"".join(map(known.__getitem__, pieces))
+            for pieces in cut
+        )
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as the tokenizer gives them for the whole text."""
