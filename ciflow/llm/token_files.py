@@ -120,7 +120,7 @@ class WordEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = np.dtype(np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32)
-        self.known, self.pieces = BoundedCache(16_000_000), BoundedCache(8_000_000)
+        self.known, self.pieces = BoundedCache(12_000_000), BoundedCache(4_000_000)
         with open(path, encoding="utf-8") as f:
             described = json.load(f)
         self.split, self.lowered = _word_split(described)
