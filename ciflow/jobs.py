@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ciflow.plans import activity, builds, history, log_audits, lookups, projects, webhooks
+from ciflow.plans import activity, builds, history, log_audits, lookups, payload_schema, projects, suggestions, webhooks
 from ciflow.streaming import builds as streaming_builds
 from ciflow.streaming import build_history, registry, service, webhook_counts
 
@@ -33,6 +33,7 @@ JOBS: dict[str, Job] = {
         history.project_registry_versions, activity.webhook_active_repos_rolling, activity.webhook_push_bursts,
         webhook_counts.webhook_count_lookup_kept,
         lookups.webhook_count_lookup_job, lookups.project_lookup_job, lookups.lookup_misses, lookups.lookup_hot_params,
+        suggestions.lookup_suggestions, payload_schema.webhook_schema_profile,
         webhook_counts.webhook_count_job, webhook_counts.webhook_count_state, streaming_builds.build_numbering_job,
         registry.project_table_job, registry.project_change_stream, registry.project_change_audit,
         registry.project_registry_job, registry.project_registry_stateful,

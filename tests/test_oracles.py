@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ciflow.plans import activity, builds, history, log_audits, lookups, projects, webhooks
+from ciflow.plans import activity, builds, history, log_audits, lookups, projects, suggestions, webhooks
 from ciflow.streaming import builds as streaming_builds
 from ciflow.streaming import build_history, registry, service, webhook_counts
 from tests.conftest import assert_same_rows, data_dir, duck, rows_of_duck, rows_of_spark
@@ -43,6 +43,7 @@ CASES = [
     (lookups.project_lookup_job, lookups.PROJECT_LOOKUP_JOB_SQL),
     (lookups.lookup_misses, lookups.LOOKUP_MISSES_SQL),
     (lookups.lookup_hot_params, lookups.LOOKUP_HOT_PARAMS_SQL),
+    (suggestions.lookup_suggestions, suggestions.LOOKUP_SUGGESTIONS_SQL),
     (webhook_counts.webhook_count_lookup_kept, lookups.WEBHOOK_COUNT_LOOKUP_JOB_SQL),
     (activity.webhook_push_bursts, activity.WEBHOOK_PUSH_BURSTS_SQL),
     (history.lookup_replay_job, history.LOOKUP_REPLAY_JOB_SQL),
