@@ -26,6 +26,8 @@ from ciflow.llm.common import bounded_slices, column_texts, key_fraction, read_t
 # What tells a text's subject: long words, and pairs of characters in scripts without spaces.
 SUBJECT_WORD = re.compile(r"[^\W\d_\u3040-\u30ff\u3400-\u9fff]{6,}|[\u3040-\u30ff\u3400-\u9fff]{2}")
 BUCKETS, TOPICS = 1024, 16  # at most so many topics
+BLOCK, BLOCK_CLUSTERS = 2000, 32  # rows that a task clusters at once, and into how many
+WORDS = "__subject_words"
 SAME_SUBJECT = 0.5  # correlation of two topics' words
 OTHER = "(other)"
 # How the tokenizer splits a text, but for the white space between words, which it shares out differently.
@@ -46,33 +48,56 @@ def word_counts(text: str) -> np.ndarray:
     return np.bincount((hashes % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS).astype(np.float32)
 
 
-def cluster(counts: np.ndarray, topics: int = TOPICS, rounds: int = 30) -> np.ndarray:
-    """Groups texts by their words; the result weighs each bucket for each topic.
+def packed(vector: np.ndarray) -> bytes:
+    """The places of a vector that aren't 0, each with its value."""
+    at = vector.nonzero()[0]
+    return np.stack([at, vector[at]], axis=1).astype(np.float32).tobytes()
 
-    Words count by how often a text has them and how few texts do (TF-IDF).  A text
-    belongs to the topic with the greatest sum of weights.  The first centres are
-    texts as unlike each other as possible, so the result doesn't vary.
+
+def entries(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, place and value of everything in vectors that :func:`packed` wrote."""
+    found = column.to_pylist()
+    pairs = np.frombuffer(b"".join(found), np.float32).reshape(-1, 2)
+    return np.repeat(np.arange(len(found)), [len(x) // 8 for x in found]), pairs[:, 0].astype(np.int64), pairs[:, 1]
+
+
+def unpacked(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The vectors that :func:`packed` wrote, a row each."""
+    vectors = np.zeros((len(column), BUCKETS), np.float32)
+    row, place, value = entries(column)
+    vectors[row, place] = value
+    return vectors
+
+
+def cluster(sums: np.ndarray, sizes: np.ndarray, most: int, rounds: int = 30) -> tuple[np.ndarray, np.ndarray]:
+    """Puts rows of like direction together, in at most ``most`` clusters; returns their sums and sizes.
+
+    A row is the sum of the unit vectors of ``sizes`` texts, so it moves a centre as
+    much as they would.  The first centres are rows as unlike each other and as large
+    as possible, so the result doesn't vary.
     """
-    texts = np.log1p(counts[counts.any(1)])
-    if not len(texts):
-        return np.zeros((BUCKETS, topics), np.float32)
-    rarity = np.log((1 + len(texts)) / (1 + (texts > 0).sum(0))).astype(np.float32) + 0.01
-    points = texts * rarity
-    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    points = sums / np.linalg.norm(sums, axis=1, keepdims=True)
     chosen, nearest = [0], points @ points[0]
-    while len(chosen) < min(topics, len(points)):
-        chosen.append(int(nearest.argmin()))
+    while len(chosen) < min(most, len(points)):
+        chosen.append(int((sizes * (1 - nearest)).argmax()))
         nearest = np.maximum(nearest, points @ points[chosen[-1]])
     centres = points[chosen]
     for _ in range(rounds):
         own = (points @ centres.T).argmax(1)
-        sums = np.stack([points[own == i].sum(0) if (own == i).any() else centres[i] for i in range(len(centres))])
-        moved = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
+        member = (own == np.arange(len(centres))[:, None]).astype(np.float32)
+        joint = member @ sums
+        length = np.linalg.norm(joint, axis=1, keepdims=True)
+        moved = np.where(length > 0, joint / np.maximum(length, 1e-9), centres)
         if np.allclose(moved, centres, atol=1e-5):
             break
         centres = moved
-    # Centres of one subject that was cut apart are much alike: they become one topic.
-    sizes = np.bincount((points @ centres.T).argmax(1), minlength=len(centres)).astype(np.float32)
+    used = member.any(1)
+    return joint[used], (member @ sizes)[used]
+
+
+def join_alike(sums: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The directions of clusters, where those of one subject that was cut apart are one again."""
+    centres = sums / np.linalg.norm(sums, axis=1, keepdims=True)
     while len(centres) > 1:
         apart = centres - sizes @ centres / sizes.sum()  # what all texts share says nothing
         apart /= np.linalg.norm(apart, axis=1, keepdims=True) + 1e-9
@@ -83,23 +108,86 @@ def cluster(counts: np.ndarray, topics: int = TOPICS, rounds: int = 30) -> np.nd
         joint = sizes[a] * centres[a] + sizes[b] * centres[b] + 1e-9
         centres[a], sizes[a] = joint / np.linalg.norm(joint), sizes[a] + sizes[b]
         centres, sizes = np.delete(centres, b, 0), np.delete(sizes, b)
-    weights = np.zeros((BUCKETS, topics), np.float32)
-    weights[:, : len(centres)] = rarity[:, None] * centres.T
-    return weights
+    return centres
 
 
-def fit_topics(docs: DataFrame, key: str = "doc_id", text: str = "text", sample_documents: int = 4000) -> np.ndarray:
-    """The topics of a corpus, from about ``sample_documents`` of its texts, chosen by a hash of ``key``."""
-    share = sample_documents / max(1, docs.select(key).count())
-    sample = docs.filter(F.coalesce(key_fraction(F.col(key), 8), F.lit(0.0)) < share).select(F.col(text).alias("text"))
+def count_words(docs: DataFrame, tokenizer: str | None = None, text: str = "text") -> DataFrame:
+    """Adds the counts of each text's subject words, for the topics, and ``n_tokens`` if there is a ``tokenizer``.
+
+    ``tokenizer`` is a file of byte-pair ranks.  Columns so named are replaced.
+    """
+    docs = docs.drop(WORDS, *["n_tokens"] * bool(tokenizer))
+    schema = T.StructType([*docs.schema.fields]).add(WORDS, T.BinaryType())
+    if tokenizer:
+        schema = schema.add("n_tokens", T.LongType())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = tokenizer_of(tokenizer).encode_ordinary if tokenizer else None
         for whole in batches:
-            for batch in bounded_slices(whole, "text"):
-                yield pa.record_batch([pa.array([word_counts(x).tobytes() for x in column_texts(batch["text"])], pa.binary())], ["counts"])
+            for batch in bounded_slices(whole, text):
+                texts = list(column_texts(batch[text]))
+                columns = [*batch.columns, pa.array([packed(word_counts(x)) for x in texts], pa.binary())]
+                if encode:
+                    columns.append(pa.array([len(encode(x)) for x in texts], pa.int64()))
+                yield pa.RecordBatch.from_arrays(columns, schema.names)
+
+    return docs.mapInArrow(run, schema)
 
-    rows = sorted(bytes(r["counts"]) for r in sample.mapInArrow(run, "counts binary").collect())  # in one order in every run
-    return cluster(np.frombuffer(b"".join(rows), np.float32).reshape(-1, BUCKETS))
+
+def texts_with(counted: DataFrame) -> np.ndarray:
+    """In how many texts each bucket's words occur."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros(BUCKETS, np.int64)
+        for batch in batches:
+            row, place, _ = entries(batch["vector"])
+            np.add.at(found, place, batch["n"].to_numpy()[row])
+        yield pa.record_batch([pa.array(np.arange(BUCKETS)), pa.array(found)], ["bucket", "n"])
+
+    sums = counted.mapInArrow(run, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    found = np.zeros(BUCKETS, np.int64)
+    found[sums["bucket"].to_numpy()] = sums["n"].to_numpy()
+    return found
+
+
+def fit_topics(docs: DataFrame, text: str = "text") -> np.ndarray:
+    """The topics of a corpus, learnt from all its texts; the result weighs each bucket for each topic.
+
+    ``docs`` may come from :func:`count_words`; otherwise their words are counted now.
+
+    Words count by how often a text has them and how few texts do (TF-IDF).  A text
+    belongs to the topic with the greatest sum of weights.  Tasks cluster a block of
+    texts each, then blocks of those clusters, until one block is left.
+    """
+    counted = docs if WORDS in docs.columns else count_words(docs.select(text), text=text)
+    counted = counted.select(F.col(WORDS).alias("vector")).filter(F.length("vector") > 0)
+    rows = settle(counted.groupBy("vector").agg(F.count(F.lit(1)).alias("n")), "subject-words")  # copies are one row
+    total, left = rows.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
+    weights = np.zeros((BUCKETS, TOPICS), np.float32)
+    if not total:
+        return weights
+    rarity = np.log((1 + total) / (1 + texts_with(rows))).astype(np.float32) + np.float32(0.01)
+
+    def of_texts(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        points, sizes = np.log1p(unpacked(table["vector"])) * rarity, table["n"].to_numpy().astype(np.float32)
+        return points * (sizes / np.linalg.norm(points, axis=1))[:, None], sizes
+
+    def of_clusters(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        return unpacked(table["vector"]), table["n"].to_numpy().astype(np.float32)
+
+    read = of_texts
+    while left > BLOCK:
+
+        def run(table: pa.Table) -> pa.Table:
+            sums, sizes = cluster(*read(table.sort_by("vector")), BLOCK_CLUSTERS, rounds=10)
+            return pa.table({"vector": pa.array(map(packed, sums), pa.binary()), "n": pa.array(sizes.astype(np.int64))})
+
+        block = F.pmod(F.xxhash64("vector"), F.lit(-(-left // BLOCK))).alias("block")
+        rows = settle(rows.select("vector", "n", block).groupBy("block").applyInArrow(run, "vector binary, n long"), "clusters")
+        left, read = rows.count(), of_clusters
+    centres = join_alike(*cluster(*read(rows.toArrow().sort_by("vector")), TOPICS))
+    weights[:, : len(centres)] = rarity[:, None] * centres.T
+    return weights
 
 
 def add_topics(docs: DataFrame, topics: np.ndarray, tokenizer: str, text: str = "text") -> DataFrame:
@@ -107,21 +195,18 @@ def add_topics(docs: DataFrame, topics: np.ndarray, tokenizer: str, text: str =
 
     ``topics`` are those of :func:`fit_topics`, ``tokenizer`` is a file of byte-pair
     ranks.  A text without subject words has topic 0, a null text also no tokens.
+    ``docs`` that come from :func:`count_words` keep the tokens counted there.
     """
-    docs = docs.drop("topic", "n_tokens")
-    schema = T.StructType([*docs.schema.fields]).add("topic", T.IntegerType()).add("n_tokens", T.LongType())
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = tokenizer_of(tokenizer).encode_ordinary
-        for whole in batches:
-            for batch in bounded_slices(whole, text):
-                texts = list(column_texts(batch[text]))
-                found = [int((np.log1p(word_counts(x)) @ topics).argmax()) for x in texts]
-                yield pa.RecordBatch.from_arrays(
-                    [*batch.columns, pa.array(found, pa.int32()), pa.array([len(encode(x)) for x in texts], pa.int64())], schema.names
-                )
+    @F.arrow_udf(T.IntegerType())
+    def topic(words: pa.Array) -> pa.Array:
+        parts = [words.slice(at, 1000) for at in range(0, len(words), 1000)]
+        found = [(np.log1p(unpacked(part)) @ topics).argmax(1) for part in parts]
+        return pa.array(np.concatenate([np.zeros(0, np.int64), *found]), pa.int32())
 
-    return docs.mapInArrow(run, schema)
+    counted = docs if WORDS in docs.columns else count_words(docs, tokenizer, text)
+    others = [c for c in counted.columns if c not in (WORDS, "topic", "n_tokens")]
+    return counted.select(*others, topic(WORDS).alias("topic"), "n_tokens")
 
 
 def rake(tokens: np.ndarray, values: list[np.ndarray], targets: list[np.ndarray], share: float, rounds: int = 10_000) -> np.ndarray:
@@ -203,7 +288,8 @@ def with_sampling(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     to ``byte_bpe_multi_50k.tiktoken`` in the folder that TOKENIZER_DIR names.
     """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    return mix(settle(add_topics(docs, fit_topics(docs), tokenizer), "topics"), TARGETS)
+    docs = settle(count_words(docs, tokenizer), "word-counts")
+    return mix(add_topics(docs, fit_topics(docs), tokenizer), TARGETS)
 
 
 def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:

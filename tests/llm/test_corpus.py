@@ -19,6 +19,7 @@ from ciflow.llm import (
     decontaminate, language_id, licenses, mixing, near_duplicates, pseudonyms, secrets, token_counts, token_files,
     vector_search,
 )
+from ciflow.llm.common import key_fraction
 from ciflow.session import work_root
 from tests.conftest import data_dir
 
@@ -202,6 +203,16 @@ def test_halves_of_a_text_share_its_topic(spark):
     assert not mixing.fit_topics(docs.limit(0)).any()
 
 
+def test_topics_are_learnt_from_all_texts(spark):
+    rng = random.Random(8)
+    subjects = [["".join(rng.choices("abcdefghij", k=8)) for _ in range(40)] for _ in range(4)]  # made-up words of four subjects
+    ids = spark.range(9000).select("id", (key_fraction(F.col("id"), 8) > 0.6).alias("late")).orderBy("id").collect()
+    rare = {r.id for r in [r for r in ids if r.late][:90]}  # none of them among the first half by hash
+    docs = frame(spark, [" ".join(rng.choices(subjects[3 if i in rare else i % 3], k=25)) for i in range(9000)])
+    rows = mixing.add_topics(docs, mixing.fit_topics(docs), RANKS).select("doc_id", "topic").collect()
+    assert len({r.topic for r in rows}) == 4 and len({r.topic for r in rows if r.doc_id in rare}) == 1
+
+
 def test_contradicting_targets_are_reported():
     cells, first, second = np.array([10.0, 10.0]), np.array([0, 1]), np.array([0, 1])
     with pytest.warns(UserWarning, match="can't be met"):
