@@ -198,7 +198,7 @@ def test_command_line_runs_a_job(spark, tmp_path_factory):
     from ciflow.__main__ import main
     from ciflow.jobs import JOBS
 
-    assert len(JOBS) == 60
+    assert len(JOBS) == 62
     out = str(tmp_path_factory.mktemp("run")) + "/counts"
     assert main(["webhook_count_by_repo", data_dir(ODD), "--output", out]) == 0
     written = spark.read.parquet(out)

@@ -9,7 +9,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from ciflow.plans.payload_schema import profile_payloads, webhook_schema_profile
-from ciflow.plans.suggestions import LOWER, UPPER, suggest
+from ciflow.plans.suggestions import LOWER, UPPER, _with_keys, suggest
 from ciflow.plans.webhooks import webhook_log_decode
 from tests.conftest import data_dir
 
@@ -42,6 +42,15 @@ def test_suggestions_equal_a_comparison_of_all_pairs(spark):
         assert len(found) == len(set(found)) and set(found) == expected
 
 
+def test_names_that_share_a_common_word_are_not_compared_for_it(spark):
+    draw = random.Random(6)
+    # Made up for the test: names that are unlike but for their last word.
+    names = ["".join(draw.choices("abcdefghijklmnop", k=15)) + "-service" for _ in range(600)]
+    asked, known = (spark.createDataFrame([("r", x) for x in part], "route string, name string") for part in (names[:300], names[300:]))
+    pairs = _with_keys(asked, "name", asked=True).join(_with_keys(known, "name", asked=False), ["route", "key"])
+    assert pairs.count() < 300
+
+
 def test_payload_profile(spark):
     day = [dt.datetime(2024, 1, n) for n in range(1, 10)]
     # Made up for the test: repeated fields, odd names, malformed payloads.
