@@ -69,17 +69,24 @@ def unpacked(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return vectors
 
 
-def cluster(sums: np.ndarray, sizes: np.ndarray, most: int, rounds: int = 30) -> tuple[np.ndarray, np.ndarray]:
+def in_order(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The vectors of a table and how many texts each stands for, in one order in every run."""
+    vectors, sizes = unpacked(table["vector"]), table["n"].to_numpy().astype(np.float32)
+    order = sorted(range(len(vectors)), key=lambda i: (vectors[i].tobytes(), sizes[i]))
+    return vectors[order], sizes[order]
+
+
+def cluster(sums: np.ndarray, sizes: np.ndarray, pull: np.ndarray, most: int, rounds: int = 30) -> tuple[np.ndarray, np.ndarray]:
     """Puts rows of like direction together, in at most ``most`` clusters; returns their sums and sizes.
 
     A row is the sum of the unit vectors of ``sizes`` texts, so it moves a centre as
-    much as they would.  The first centres are rows as unlike each other and as large
-    as possible, so the result doesn't vary.
+    much as they would.  The first centres are rows as unlike each other as possible,
+    those with more ``pull`` before others, so the result doesn't vary.
     """
     points = sums / np.linalg.norm(sums, axis=1, keepdims=True)
     chosen, nearest = [0], points @ points[0]
     while len(chosen) < min(most, len(points)):
-        chosen.append(int((sizes * (1 - nearest)).argmax()))
+        chosen.append(int((pull * (1 - nearest)).argmax()))
         nearest = np.maximum(nearest, points @ points[chosen[-1]])
     centres = points[chosen]
     for _ in range(rounds):
@@ -168,24 +175,26 @@ def fit_topics(docs: DataFrame, text: str = "text") -> np.ndarray:
         return weights
     rarity = np.log((1 + total) / (1 + texts_with(rows))).astype(np.float32) + np.float32(0.01)
 
-    def of_texts(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        points, sizes = np.log1p(unpacked(table["vector"])) * rarity, table["n"].to_numpy().astype(np.float32)
-        return points * (sizes / np.linalg.norm(points, axis=1))[:, None], sizes
+    def of_texts(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        counts, sizes = in_order(table)
+        points = np.log1p(counts) * rarity
+        return points * (sizes / np.linalg.norm(points, axis=1))[:, None], sizes, np.ones_like(sizes)
 
-    def of_clusters(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        return unpacked(table["vector"]), table["n"].to_numpy().astype(np.float32)
+    def of_clusters(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        sums, sizes = in_order(table)
+        return sums, sizes, sizes
 
     read = of_texts
     while left > BLOCK:
 
         def run(table: pa.Table) -> pa.Table:
-            sums, sizes = cluster(*read(table.sort_by("vector")), BLOCK_CLUSTERS, rounds=10)
+            sums, sizes = cluster(*read(table), BLOCK_CLUSTERS, rounds=10)
             return pa.table({"vector": pa.array(map(packed, sums), pa.binary()), "n": pa.array(sizes.astype(np.int64))})
 
         block = F.pmod(F.xxhash64("vector"), F.lit(-(-left // BLOCK))).alias("block")
         rows = settle(rows.select("vector", "n", block).groupBy("block").applyInArrow(run, "vector binary, n long"), "clusters")
         left, read = rows.count(), of_clusters
-    centres = join_alike(*cluster(*read(rows.toArrow().sort_by("vector")), TOPICS))
+    centres = join_alike(*cluster(*read(rows.toArrow()), TOPICS))
     weights[:, : len(centres)] = rarity[:, None] * centres.T
     return weights
 
