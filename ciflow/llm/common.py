@@ -52,18 +52,29 @@ CHUNK = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 
 
 class BoundedCache(dict):
-    """What a task has worked out per word; starts afresh beyond ``limit`` characters of words."""
+    """What a task has worked out per word, at first use if ``work_out`` says how; see :meth:`trim`."""
 
-    def __init__(self, limit: int = 8_000_000):
+    def __init__(self, limit: int = 8_000_000, work_out: Callable[[str], bytes] | None = None):
         super().__init__()
-        self.limit = limit
+        self.limit, self.work_out = limit, work_out
         self.held = 0
 
-    def learn(self, words: Iterable[str], work_out: Callable[[list[str]], Iterable]) -> None:
-        """Makes sure that every one of ``words`` is present, calling ``work_out`` for the new ones together."""
+    def __missing__(self, word: str) -> bytes:
+        if self.work_out is None:
+            raise KeyError(word)
+        found = self[word] = self.work_out(word)
+        self.held += len(word) + 8
+        return found
+
+    def trim(self) -> None:
+        """Starts afresh beyond ``limit`` characters of words; for use between two batches."""
         if self.held > self.limit:
             self.clear()
             self.held = 0
+
+    def learn(self, words: Iterable[str], work_out: Callable[[list[str]], Iterable]) -> None:
+        """Makes sure that every one of ``words`` is present, calling ``work_out`` for the new ones together."""
+        self.trim()
         new = list(set(words).difference(self))
         if new:
             self.update(zip(new, work_out(new), strict=True))

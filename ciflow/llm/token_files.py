@@ -18,7 +18,6 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from functools import cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +32,8 @@ from ciflow.llm.common import CHUNK, BoundedCache, bounded_slices, column_texts,
 from ciflow.session import fresh_dir
 
 SEQUENCES_PER_BATCH = 64
-# Words whose letters stay as they are when normalised, and have one lower-case letter each.
-LATIN = re.compile("[!-~\u00c0-\u012f\u0131-\u024f]*")
+# Texts whose letters stay as they are when normalised, and have one lower-case letter each.
+LATIN = re.compile("[\t-\r -~\u00c0-\u012f\u0131-\u024f]*")
 BYTES_AS_LETTERS = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
 NOT_BLANK_FOR_ALL = re.compile("[\x1c-\x1f]")  # Python splits words here, tokenizers don't
 
@@ -120,50 +119,47 @@ class WordEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = np.dtype(np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32)
-        self.known, self.pieces = BoundedCache(12_000_000), BoundedCache(4_000_000)
+        self.known = BoundedCache(12_000_000, self._encode_word)
         with open(path, encoding="utf-8") as f:
             described = json.load(f)
         self.split, self.lowered = _word_split(described)
-        self.special = regex.compile("|".join(regex.escape(t["content"]) for t in described.get("added_tokens", [])) or r"(?!)")
-
-    def _encode(self, texts: list[str]) -> Iterator[bytes]:
-        for at in range(0, len(texts), 10_000):
-            for found in self.tokenizer.encode_batch(texts[at : at + 10_000], add_special_tokens=False):
-                yield np.array(found.ids, self.dtype).tobytes()
-
-    def _merge(self, pieces: list[str]) -> Iterator[bytes]:
-        tokenize, code = self.tokenizer.model.tokenize, self.dtype.char
-        for piece in pieces:
-            letters = piece if piece.isascii() else BYTES_AS_LETTERS(piece)[0][0]
-            yield array(code, [token.id for token in tokenize(letters)]).tobytes()
-
-    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
-        """Plain words in Latin script go to the merge rules at once, piece by piece; others through the whole tokenizer."""
-        if self.lowered is None:
-            return self._encode(words)
-        cut: list[list[str] | None] = []
-        for word in words:
-            if word.isascii() and word.isalpha():  # one piece, as most words are
-                cut.append([word.lower() if self.lowered else word])
-            elif LATIN.fullmatch(word) and not ("<" in word and self.special.search(word)):
-                cut.append(self.split.findall(word.lower() if self.lowered else word))
-            else:
-                cut.append(None)
-        self.pieces.learn(chain.from_iterable(filter(None, cut)), self._merge)
-        others = self._encode([word for word, pieces in zip(words, cut, strict=True) if pieces is None])
-        known = self.pieces
-        return (
-            next(others) if pieces is None else known[pieces[0]] if len(pieces) == 1 else b"".join(map(known.__getitem__, pieces))
-            for pieces in cut
-        )
+        self.special = [t["content"].lower() for t in described.get("added_tokens", [])]
+
+    def _plain(self, text: str) -> str | None:
+        """The text as normalised, if it is in Latin script and holds no special token in either case."""
+        if self.lowered is None or not LATIN.fullmatch(text):
+            return None
+        small = text.lower()
+        return None if any(map(small.__contains__, self.special)) else small if self.lowered else text
+
+    def _encode_whole(self, text: str) -> bytes:
+        return array(self.dtype.char, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _encode_word(self, word: str) -> bytes:
+        """Plain words go to the merge rules at once, piece by piece; others through the whole tokenizer."""
+        plain = self._plain(word)
+        if plain is None:
+            return self._encode_whole(word)
+        if not (plain.isascii() and plain.isalpha()):  # else one piece, as most words are
+            pieces = self.split.findall(plain)
+            if pieces != [word]:
+                return b"".join(map(self.known.__getitem__, pieces))
+        elif plain != word:
+            return self.known[plain]
+        letters = plain if plain.isascii() else BYTES_AS_LETTERS(plain)[0][0]
+        return array(self.dtype.char, [token.id for token in self.tokenizer.model.tokenize(letters)]).tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as the tokenizer gives them for the whole text."""
         if not self.split:
-            return list(self._encode(texts))
-        words = [x.split() if not NOT_BLANK_FOR_ALL.search(x) else CHUNK.findall(x) for x in texts]
-        self.known.learn(chain.from_iterable(words), self._encode_words)
-        return [b"".join(map(self.known.__getitem__, ws)) for ws in words]
+            return list(map(self._encode_whole, texts))
+        self.known.trim()
+        found = []
+        for text in texts:
+            text = self._plain(text) or text  # normalised at once, it has fewer different words
+            words = CHUNK.findall(text) if NOT_BLANK_FOR_ALL.search(text) else text.split()
+            found.append(b"".join(map(self.known.__getitem__, words)))
+        return found
 
 
 # What a normaliser may do without changing such words, but for their case.
@@ -183,8 +179,10 @@ def _word_split(tokenizer: dict) -> tuple[regex.Pattern | None, bool | None]:
     before = normalizer.get("normalizers", [normalizer] if normalizer else [])
     plain = all(n["type"] in HARMLESS and (n["type"] != "Replace" or n["pattern"] == {"Regex": r"\s+"}) for n in before)
     letters = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False}
-    direct = plain and len(steps) == 2 and letters.items() <= steps[1].items()
-    return regex.compile(steps[0]["pattern"]["Regex"]), any(n["type"] == "Lowercase" for n in before) if direct else None
+    pattern = steps[0]["pattern"]["Regex"]
+    alone = not re.search(r"\(\?<?[=!]", pattern)  # a piece is cut the same without its neighbours
+    direct = plain and alone and len(steps) == 2 and letters.items() <= steps[1].items()
+    return regex.compile(pattern), any(n["type"] == "Lowercase" for n in before) if direct else None
 
 
 @cache

@@ -61,6 +61,17 @@ def test_words_are_encoded_as_the_whole_tokenizer_does():
     assert found == [tokenizer.encode(x, add_special_tokens=False).ids for x in texts]
 
 
+def test_words_are_encoded_once_whatever_their_case_and_punctuation():
+    encoder = token_files.WordEncoder(WORDS)
+    encoder.encode(["Garden garden GARDEN, gärten", "(garden) Gärten,"])
+    assert set(encoder.known) == {"garden", "gärten", "garden,", "(garden)", "gärten,", ",", "(", ")"}
+
+
+def test_tokenizers_that_keep_blanks_encode_whole_texts():
+    encoder, text = token_files.WordEncoder(BYTES), " It's  a garden\n"
+    assert list(memoryview(encoder.encode([text])[0]).cast(encoder.dtype.char)) == Tokenizer.from_file(BYTES).encode(text).ids
+
+
 @pytest.mark.parametrize("job", [
     lambda d: token_counts.count_prefixes(d, BYTES), lambda d: secrets.find_secrets(d, RATIOS), licenses.find_licenses,
     lambda d: pseudonyms.pseudonymise(d, b"made up for the test"),
