@@ -73,9 +73,9 @@ class BoundedCache(dict):
             self.held = 0
 
     def learn(self, words: Iterable[str], work_out: Callable[[list[str]], Iterable]) -> None:
-        """Makes sure that every one of ``words`` is present, calling ``work_out`` for the new ones together."""
+        """Makes sure that every one of ``words`` is present, calling ``work_out`` for the new ones together, sorted."""
         self.trim()
-        new = list(set(words).difference(self))
+        new = sorted(set(words).difference(self))
         if new:
             self.update(zip(new, work_out(new), strict=True))
             self.held += sum(map(len, new)) + 8 * len(new)

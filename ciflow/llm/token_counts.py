@@ -12,6 +12,7 @@ import os
 from collections.abc import Iterator
 from functools import cache
 from itertools import accumulate, chain
+from os.path import commonprefix
 
 import numpy as np
 import pandas as pd
@@ -45,6 +46,8 @@ class PrefixCounter:
         self.as_letters = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self.pairs: dict[tuple[str, str], bool] = {}
         self.pieces: dict[str, bytes] = {}
+        # The piece worked out last: its letters; the last token, the count and its change after each.
+        self.letters, self.last, self.counts, self.changes = "", [""], [0], bytearray()
 
     def fits(self, pair: tuple[str, str]) -> bool:
         """Whether the second token can follow the first: merging both again gives the two."""
@@ -54,48 +57,58 @@ class PrefixCounter:
         known = self.pairs[pair] = merged == [token for token in pair if token]
         return known
 
-    def piece(self, text: str) -> list[int]:
-        """Counts after each character of a piece that no split cuts."""
+    def piece(self, text: str) -> bytes:
+        """The change of the count at each character of a piece that no split cuts.
+
+        What it shares with the piece before is not worked out again, so sorted pieces are fastest.
+        """
         if text in self.pieces:
-            return list(self.pieces[text])
+            return self.pieces[text]
         visible = text.isascii() and text.isprintable()
         letters = text.replace(" ", SPACE_LETTER) if visible else self.as_letters(text)[0][0]
-        vocab, pairs, fits = self.vocab, self.pairs, self.fits
-        last, counts, begin = [""], [0], 0
-        for end in range(1, len(letters) + 1):
-            # Only one token fits; most often it is the last one with one more letter.
-            for start in chain((begin,), range(max(0, end - self.longest), end)):
+        vocab, longest, pairs, fits = self.vocab, self.longest, self.pairs, self.fits
+        last, counts, changes = self.last, self.counts, self.changes
+        shared = len(commonprefix((letters, self.letters)))
+        self.letters = ""  # until this piece is done
+        del last[shared + 1 :], counts[shared + 1 :], changes[shared:]
+        begin = shared - len(last[shared])
+        for end in range(shared + 1, len(letters) + 1):
+            # Only one token fits; most often it is the last one with one more letter, else a short one.
+            for start in chain((begin,), range(end - 1, max(0, end - longest) - 1, -1)):
                 token = letters[start:end]
                 if token in vocab:
                     key = (last[start], token)
                     if pairs[key] if key in pairs else fits(key):
                         last.append(token)
+                        changes.append((counts[start] + 1 - counts[-1]) & 255)
                         counts.append(counts[start] + 1)
                         begin = start
                         break
             else:
                 raise ValueError(f"the vocabulary cannot encode {text[:40]!r}")
-        if not text.isascii():
-            counts = [0, *(counts[e] for e in accumulate(len(c.encode()) for c in text))]
-        del counts[0]
+        self.letters = letters
+        if text.isascii():
+            found = bytes(changes)
+        else:
+            found = _changes([counts[e] for e in accumulate(map(len, map(str.encode, text)))])
         if len(text) < 40:
             if len(self.pieces) > 400_000:
                 self.pieces.clear()
-            self.pieces[text] = bytes(counts)
-        return counts
+            self.pieces[text] = found
+        return found
 
     def plain(self, text: str) -> list[int]:
         """Counts after each character of a chunk without special tokens."""
         counts: list[int] = []
         for piece in PIECE.findall(text):
-            own = self.piece(piece)
+            own = _counts(self.piece(piece))
             if piece in ("'re", "'ve", "'ll"):  # cut short, it splits into its apostrophe and a letter
                 own = [1, 2, own[2]]
             before = counts[-1] if counts else 0
             counts += [before + n for n in own] if before else own
         spaces = SPACES.match(text).end()
         if spaces > 1:  # white space at the end of a prefix is one piece, before a word it is two
-            counts[:spaces] = self.piece(text[:spaces])
+            counts[:spaces] = _counts(self.piece(text[:spaces]))
         return counts
 
     def chunk(self, text: str) -> list[int]:
@@ -113,8 +126,19 @@ class PrefixCounter:
 
     def steps(self, text: str) -> bytes:
         """The change of the count at each character, one signed byte each."""
-        counts = self.chunk(text)
-        return bytes([(after - before) & 255 for before, after in zip([0, *counts], counts, strict=False)])
+        if text.isascii() and text[1:].isalpha() and (text[0] == " " or text[0].isalpha()):
+            return self.piece(text)  # as most chunks are
+        if "'" in text or text[1:2].isspace() or self.special.search(text):
+            return _changes(self.chunk(text))
+        return b"".join(map(self.piece, PIECE.findall(text)))
+
+
+def _changes(counts: list[int]) -> bytes:
+    return bytes([(after - before) & 255 for before, after in zip([0, *counts], counts, strict=False)])
+
+
+def _counts(changes: bytes) -> list[int]:
+    return list(accumulate(memoryview(changes).cast("b")))
 
 
 @cache
@@ -138,7 +162,7 @@ def count_prefixes(docs: DataFrame, tokenizer: str, text: str = "text") -> DataF
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter, known = counter_of(tokenizer)
         for whole in batches:
-            for batch in bounded_slices(whole, text):
+            for batch in bounded_slices(whole, text, 4_000_000):
                 chunks = [CHUNK.findall(x) for x in column_texts(batch[text])]
                 known.learn((c for cs in chunks for c in cs), lambda new: map(counter.steps, new))
                 steps = [b"".join(map(known.__getitem__, cs)) for cs in chunks]

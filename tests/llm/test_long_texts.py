@@ -72,6 +72,22 @@ def test_tokenizers_that_keep_blanks_encode_whole_texts():
     assert list(memoryview(encoder.encode([text])[0]).cast(encoder.dtype.char)) == Tokenizer.from_file(BYTES).encode(text).ids
 
 
+def test_words_with_a_common_start_share_its_counts():
+    class Counted(dict):
+        asked = 0
+
+        def __contains__(self, token):
+            self.asked += 1
+            return super().__contains__(token)
+
+    counter, tokenizer = token_counts.PrefixCounter(BYTES), Tokenizer.from_file(BYTES)
+    counter.vocab = Counted(counter.vocab)
+    words = sorted(" incomprehensibilities" + a + b for a in "aeiouäö" for b in "bcdfghklmn")
+    steps = [counter.steps(x) for x in words]
+    assert [sum(memoryview(x).cast("b")) for x in steps] == [len(tokenizer.encode(x).ids) for x in words]
+    assert counter.vocab.asked < 10 * len(words)
+
+
 @pytest.mark.parametrize("job", [
     lambda d: token_counts.count_prefixes(d, BYTES), lambda d: secrets.find_secrets(d, RATIOS), licenses.find_licenses,
     lambda d: pseudonyms.pseudonymise(d, b"made up for the test"),
