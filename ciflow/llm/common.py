@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +15,8 @@ from pyspark.sql import functions as F
 
 from ciflow.session import fresh_dir, scratch
 
+Kept = TypeVar("Kept")
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The corpus table ``name`` in ``data_dir``."""
@@ -81,13 +85,33 @@ class BoundedCache(dict):
             self.held += sum(map(len, new)) + 8 * len(new)
 
 
+@lru_cache(maxsize=1)
+def kept(make: Callable[..., Kept], *args: str) -> Kept:
+    """What ``make`` returns for ``args``, kept in the worker process for its next tasks.
+
+    Only the last such thing is kept, so the tables and caches of operators that
+    run one after the other don't add up in a worker.
+    """
+    return make(*args)
+
+
+def release_unused() -> None:
+    """Gives freed memory back to the system, which a worker's allocators would hold until it ends."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def column_texts(column: pa.Array) -> Iterator[str]:
     """The strings of an Arrow column, null as the empty text."""
     return (x or "" for x in column.to_pylist())
 
 
 def bounded_slices(batch: pa.RecordBatch, text: str, limit: int = 2_000_000) -> Iterator[pa.RecordBatch]:
-    """Cuts a batch into runs of rows with about ``limit`` bytes of text each, at least one row."""
+    """Cuts a batch into runs of rows with about ``limit`` bytes of text each, at least one row.
+
+    What earlier batches took is given back to the system first.
+    """
+    release_unused()
     ends = np.cumsum(pc.fill_null(pc.binary_length(batch[text]), 0).to_numpy(zero_copy_only=False))
     at = 0
     while at < batch.num_rows:

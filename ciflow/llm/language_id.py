@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from functools import cache, cached_property
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ciflow.llm.common import bounded_slices, column_texts, key_fraction, read_table
+from ciflow.llm.common import bounded_slices, column_texts, kept, key_fraction, read_table
 
 UNDETERMINED = "und"
 WORD = re.compile(r"[^\W\d_]+")
@@ -45,7 +45,6 @@ def trigrams(word: str) -> list[str]:
     return [padded[i : i + 3] for i in range(len(padded) - 2)]
 
 
-@cache
 def letter_table() -> np.ndarray:
     """Each code point's lower-case letter, 0 for what is no letter."""
     table = np.zeros(0x110000, np.uint32)
@@ -101,7 +100,7 @@ class LanguageModel:
         language uses scores 0 for all of them.
         """
         codes = np.frombuffer(f" {text} ".encode("utf-32-le"), np.uint32)
-        letters = letter_table()[codes].astype(np.uint64)
+        letters = kept(letter_table)[codes].astype(np.uint64)
         inside = letters > 0
         edges = np.flatnonzero(inside[1:] != inside[:-1])
         first, end = edges[::2], edges[1::2]

@@ -10,7 +10,6 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
-from functools import cache
 from itertools import accumulate, chain
 from os.path import commonprefix
 
@@ -24,7 +23,7 @@ from pyspark.sql import types as T
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from ciflow.llm.common import CHUNK, BoundedCache, bounded_slices, column_texts, read_table
+from ciflow.llm.common import CHUNK, BoundedCache, bounded_slices, column_texts, kept, read_table
 
 # How byte-level tokenizers split a text before merging bytes.
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -141,9 +140,8 @@ def _counts(changes: bytes) -> list[int]:
     return list(accumulate(memoryview(changes).cast("b")))
 
 
-@cache
 def counter_of(path: str) -> tuple[PrefixCounter, BoundedCache]:
-    """The counter of a tokenizer file with its chunks so far, kept as long as the worker process lives."""
+    """The counter of a tokenizer file with a cache for the chunks it has counted."""
     return PrefixCounter(path), BoundedCache(16_000_000)
 
 
@@ -160,7 +158,7 @@ def count_prefixes(docs: DataFrame, tokenizer: str, text: str = "text") -> DataF
     schema = T.StructType([*docs.schema.fields]).add("token_steps", T.BinaryType()).add("n_tokens", T.LongType())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter, known = counter_of(tokenizer)
+        counter, known = kept(counter_of, tokenizer)
         for whole in batches:
             for batch in bounded_slices(whole, text, 4_000_000):
                 chunks = [CHUNK.findall(x) for x in column_texts(batch[text])]

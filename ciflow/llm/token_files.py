@@ -17,7 +17,6 @@ import uuid
 import zlib
 from array import array
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +27,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from ciflow.llm.common import CHUNK, BoundedCache, bounded_slices, column_texts, read_table, settle
+from ciflow.llm.common import CHUNK, BoundedCache, bounded_slices, column_texts, kept, read_table, settle
 from ciflow.session import fresh_dir
 
 SEQUENCES_PER_BATCH = 64
@@ -185,12 +184,6 @@ def _word_split(tokenizer: dict) -> tuple[regex.Pattern | None, bool | None]:
     return regex.compile(pattern), any(n["type"] == "Lowercase" for n in before) if direct else None
 
 
-@cache
-def encoder_of(path: str) -> WordEncoder:
-    """The encoder of a tokenizer file, with its words so far, kept as long as the worker process lives."""
-    return WordEncoder(path)
-
-
 def write_sequences(
     docs: DataFrame, tokenizer: str, folder: str, key: str = "doc_id", text: str = "text",
     length: int = 2048, end_id: int = 1,
@@ -210,7 +203,7 @@ def write_sequences(
     store.create_dir(inside, recursive=True)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, out, position = encoder_of(tokenizer), None, 0
+        encoder, out, position = kept(WordEncoder, tokenizer), None, 0
         end = np.array([end_id], encoder.dtype).tobytes()
         name = f"{folder.rstrip('/')}/{uuid.uuid4().hex}.arrow"
         for whole in batches:

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import base64
+import gc
 import os
 import random
 import time
+import weakref
 
 import pytest
 from tokenizers import Tokenizer
 
-from ciflow.llm import licenses, pseudonyms, secrets, token_counts, token_files, vector_search
+from ciflow.llm import common, language_id, licenses, pseudonyms, secrets, token_counts, token_files, vector_search
 
 BYTES = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 WORDS = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -67,6 +69,16 @@ def test_words_are_encoded_once_whatever_their_case_and_punctuation():
     assert set(encoder.known) == {"garden", "gärten", "garden,", "(garden)", "gärten,", ",", "(", ")"}
 
 
+def test_a_worker_drops_an_operators_words_when_another_operator_runs():
+    encoder = common.kept(token_files.WordEncoder, WORDS)
+    assert common.kept(token_files.WordEncoder, WORDS) is encoder  # the next task finds its words
+    left = weakref.ref(encoder)
+    del encoder
+    language_id.LanguageModel({}, {}, ["en"]).score("some words")
+    gc.collect()
+    assert left() is None
+
+
 def test_tokenizers_that_keep_blanks_encode_whole_texts():
     encoder, text = token_files.WordEncoder(BYTES), " It's  a garden\n"
     assert list(memoryview(encoder.encode([text])[0]).cast(encoder.dtype.char)) == Tokenizer.from_file(BYTES).encode(text).ids
