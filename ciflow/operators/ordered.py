webhook_push_bursts: put the webhooks in order once

Symptom: finding bursts wrote and range-partitioned all webhooks twice, once for each of its two running values.
Evidence: over 0.09 GB of logs the query read 12.4 million rows for 1.4 million webhooks; 6 of its 18 stages only put rows in order that were in order already.
Fix: running_before can leave the slice numbers on its rows, and running values that build on them use the same slices.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 782 -> 606 s, shuffle 3.11 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 2.17 GB, longest task 27 -> 18 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 2792 -> 2336 s, shuffle 19.19 -> 12.65 GB, spill 0.01 -> 0.01 GB, read 20.47 -> 13.11 GB, longest task 28 -> 21 s, peak JVM execution memory of a task 1074 -> 1074 MB; with hot keys, at 1 GB of input CPU 641 -> 708 s, shuffle 3.11 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 2.17 GB, longest task 15 -> 19 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -165,6 +165,7 @@ def running_before(
     values: dict[str, tuple[str, str]],
     slices: int | None = None,
     distinct: bool = False,
+    keep_slices: bool = False,
 ) -> DataFrame:
     """Adds running values over the rows of the same group that sort before each row.
 
@@ -173,8 +174,12 @@ def running_before(
     no earlier row has a value.  Rows that tie on every order column are taken in
     any order.  With ``distinct`` rows equal on the group and order columns are
     taken once.
+
+    With ``keep_slices`` the result keeps the slice numbers of its rows.  Given such
+    a result, running values over the same groups and order take its slices as they
+    are, so the rows are written and range-partitioned only once.
     """
-    sliced = ordered_slices(df, group_cols, order_cols, slices, distinct)
+    sliced = df if SLICE in df.columns else ordered_slices(df, group_cols, order_cols, slices, distinct)
     earlier = Window.partitionBy(*group_cols, SLICE).orderBy(*_as_cols(order_cols)).rowsBetween(Window.unboundedPreceding, -1)
     before = Window.partitionBy(*group_cols).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     local = sliced.select("*", *[_RUNNING[how][0](c).over(earlier).alias(f"_l_{out}") for out, (how, c) in values.items()])
@@ -184,4 +189,4 @@ def running_before(
     carry = totals.select(*group_cols, SLICE, carried.alias("_carry"), continued.alias("_on")).filter("_on").drop("_on")
     joined = _join_carry(local, carry, group_cols)
     combined = [_RUNNING[how][1](F.col(f"_l_{out}"), F.col(f"_carry.{out}")).alias(out) for out, (how, _) in values.items()]
-    return joined.select(*[c for c in sliced.columns if c != SLICE and c not in values], *combined)
+    return joined.select(*[c for c in sliced.columns if (keep_slices or c != SLICE) and c not in values], *combined)

@@ -46,14 +46,14 @@ def push_bursts(log: DataFrame) -> DataFrame:
     """Webhooks of one repository and ref that follow each other within ten minutes, as one row per burst.
 
     A webhook opens a burst if no earlier one is within reach; the number of bursts
-    opened so far then tells the burst of each.  Both are running values over
-    ordered slices, so a burst may hold any share of the log.
+    opened so far then tells the burst of each.  Both are running values over the
+    same ordered slices, so a burst may hold any share of the log.
     """
     hooks = decode_webhooks(log, fields=("ref",)).filter(F.col("reason").isNull())
     position = ["ts", "log_partition", "log_offset"]
     group = ["repo", "ref"]
     hooks = hooks.select(*group, *position, F.col("ts").alias("seen"))
-    followed = running_before(hooks, group, position, {"last": ("max", "seen")}, distinct=True)
+    followed = running_before(hooks, group, position, {"last": ("max", "seen")}, distinct=True, keep_slices=True)
     opens = F.coalesce(F.col("ts") > F.col("last") + F.expr(BURST_GAP), F.lit(True)).cast("long")
     counted = running_before(followed.withColumn("opens", opens).withColumn("opened", F.col("opens")), group, position, {"before": ("sum", "opened")})
     burst = (F.coalesce("before", F.lit(0)) + F.col("opens")).alias("_burst")

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import random
 from collections import Counter, defaultdict
 
 import pytest
 
-from ciflow.operators import as_of
+from ciflow.operators import as_of, ordered
 from ciflow.operators.ordered import SLICE, ordered_slices
+from ciflow.plans.activity import push_bursts
 from ciflow.plans.lookups import answer_count_lookups, answer_project_lookups
 
 
@@ -50,6 +53,33 @@ def test_a_hot_key_spans_many_slices(spark, many_slices):
     assert len(sizes) >= 8 and max(sizes) < 1000
 
 
+def test_bursts_across_slices_from_one_ordering(spark, many_slices, monkeypatch):
+    rng = random.Random(8)
+    start = dt.datetime(2024, 5, 1)
+    # made up for the test: a busy branch, quiet ones, pushes without a ref, and values that are no webhook
+    branches = [("hot", "main")] * 8 + [("hot", None), ("b", "main"), ("", "")]
+    log, pushes = [], defaultdict(list)
+    for offset in range(3000):
+        (repo, ref), at = rng.choice(branches), start + dt.timedelta(minutes=rng.randint(0, 20000))
+        pushes[repo, ref].append(at)
+        log.append((None, json.dumps({"repo": repo} | ({"ref": ref} if ref is not None else {})), offset % 3, offset, at))
+    log += log[::7]  # delivered again
+    log += [("hot", None, 0, 9000, start), ("hot", "{}", 0, 9001, start)]
+    expected = Counter()
+    for branch, times in pushes.items():
+        burst = []
+        for at in [*sorted(times), None]:
+            if burst and (at is None or at > burst[-1] + dt.timedelta(minutes=10)):
+                expected[*branch, burst[0], burst[-1], len(burst)] += 1
+                burst = []
+            burst.append(at)
+    orderings = []
+    monkeypatch.setattr(ordered, "ordered_slices", lambda *a, **b: orderings.append(ordered_slices(*a, **b)) or orderings[-1])
+    rows = spark.createDataFrame(log, "key string, value string, log_partition int, log_offset long, ts timestamp_ntz")
+    assert Counter(map(tuple, push_bursts(rows).collect())) == expected
+    assert [x.select(SLICE).distinct().count() > 8 for x in orderings] == [True]
+
+
 def test_an_empty_param_is_counted_but_names_no_project(spark):
     asked = [(1, "/webhook-count", ""), (2, "/webhook-count", None), (3, "/webhook-count", "x"), (4, "/project", "")]
     lookups = spark.createDataFrame(asked, "request_id long, route string, param string")
