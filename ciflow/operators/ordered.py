@@ -58,7 +58,7 @@ def ordered_slices(
     stay fixed however often it is read.
 
     A range exchange reads its input twice, first to sample it.  So the input is
-    written too and deleted again, unless it is ``cached`` already.
+    written too and deleted again, unless it is ``cached`` or a plain table already.
     """
     spark = df.sparkSession
     keys = [*_as_cols(group_cols), *_as_cols(order_cols)]

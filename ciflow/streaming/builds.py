@@ -101,8 +101,9 @@ def build_numbering_job_increments(spark: SparkSession, data_dir: str) -> DataFr
     log = read_log(spark, data_dir, "hook_log")
     run_in_parts(spark, log, lambda landed: start_build_numbering(spark, landed, out, checkpoint))
     builds = read_builds(spark, out).withColumnRenamed("key", "repo").drop("value")
-    both = number_within_groups(with_part(builds, log), ["repo"], [*ORDER, "number"], out="one_run_number")
-    return both.select("part", "repo", "number", "one_run_number", "log_partition", "log_offset", "ts")
+    # the build log is a table already: slicing it needs no copy, and the part of each build follows afterwards
+    both = number_within_groups(builds, ["repo"], [*ORDER, "number"], out="one_run_number", cached=True)
+    return with_part(both, log).select("part", "repo", "number", "one_run_number", "log_partition", "log_offset", "ts")
 
 
 # DuckDB SQL stating what the job above returns, over views named like the tables.

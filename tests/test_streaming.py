@@ -3,6 +3,7 @@ rerun on the same checkpoint after each; the result must equal the batch job."""
 
 from __future__ import annotations
 
+import datetime
 import os
 import tempfile
 from collections import Counter
@@ -13,11 +14,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from ciflow.functions.payloads import decode_webhooks
+from ciflow.operators import ordered
 from ciflow.plans.projects import live_registry, latest_changes
 from ciflow.plans.webhooks import counts_by_repo
-from ciflow.session import work_root
+from ciflow.session import fresh_dir, work_root
 from ciflow.sources.logs import ENVELOPE
-from ciflow.streaming.builds import number_batch, read_builds, start_build_numbering
+from ciflow.streaming.builds import build_numbering_job_increments, number_batch, read_builds, start_build_numbering
 from ciflow.streaming.common import read_rejected, wait_all
 from ciflow.streaming.registry import (
     read_audit,
@@ -130,6 +132,30 @@ def test_build_numbering_continues_after_restart(spark, scratch):
     assert [(k, n) for _, k, n in got] == [("a", 1), ("b", 1), ("a", 2), ("a", 3), ("b", 2), ("c", 1)]
 
 
+def test_builds_are_numbered_again_without_copying_the_build_log(spark, scratch, monkeypatch):
+    """Both numbers of each build, with late, repeated, keyless and undecodable rows made up for the test."""
+    log = []
+    for offset in range(400):
+        value = ['{"repo":"hot"}', '{"repo":"hot"}', '{"repo":""}', '{"repo":null}', "{", None, '{"repo":"b"}'][offset % 7]
+        ts = datetime.datetime(2024, 5, 1) + datetime.timedelta(minutes=offset * 37 % 101)
+        log.append({"key": None if offset % 3 else "k", "value": value, "log_partition": 0, "log_offset": offset, "ts": ts})
+    log += log[::5]
+    pq.write_table(pa.Table.from_pylist(log, ARROW_ENVELOPE), f"{scratch}/hook_log.parquet")
+    made = []
+    monkeypatch.setattr(ordered, "fresh_dir", lambda spark, name: made.append(name) or fresh_dir(spark, name))
+    got = build_numbering_job_increments(spark, scratch).collect()
+    assert set(made) == {"slices"}
+
+    repos = {'{"repo":"hot"}': "hot", '{"repo":""}': "", '{"repo":"b"}': "b"}
+    rows = [(repos[r["value"]], r["log_offset"] // 100 + 1, r["ts"], r["log_offset"]) for r in log if r["value"] in repos]
+    expected = Counter()
+    for repo in repos.values():
+        builds = sorted(r for r in rows if r[0] == repo)
+        one_run = sorted(range(len(builds)), key=lambda i: (builds[i][2:], i))
+        expected.update((*builds[i], i + 1, n) for n, i in enumerate(one_run, 1))
+    assert Counter((r.repo, r.part, r.ts, r.log_offset, r.number, r.one_run_number) for r in got) == expected
+
+
 def test_project_table_stream_equals_batch(spark, scratch):
     src, out, ck = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ck"
     os.makedirs(src)
