@@ -8,8 +8,10 @@ reads them, so a busy repository costs a few rows a micro-batch.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +37,10 @@ STATE_COLUMNS = {
 }
 
 
+# What each key's update returns; its history is the state.  A new frame per key would take longer than the merge.
+UPDATED = pd.DataFrame({"updated": [True]})
+
+
 def _latest(numbers: set[int]) -> list[int]:
     return sorted(numbers)[-RECENT:]
 
@@ -42,19 +48,21 @@ def _latest(numbers: set[int]) -> list[int]:
 def sum_up(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Per key of each batch of rows: its builds and latest numbers, which hold the highest one."""
     for frame in frames:
-        found = [(key, len(numbers), _latest(set(numbers))) for key, numbers in frame.groupby("key")["number"]]
+        by_key = defaultdict(list)
+        for key, number in zip(frame["key"].tolist(), frame["number"].tolist()):
+            by_key[key].append(number)
+        found = [(key, len(numbers), _latest(set(numbers))) for key, numbers in by_key.items()]
         yield pd.DataFrame(found, columns=["key", "builds", "recent"])
 
 
 def update_history(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Merges a key's new sums into its history."""
     builds, _, recent = state.get if state.exists else (0, None, [])
-    numbers = set(recent)
     for frame in frames:
-        builds += int(frame["builds"].sum())
-        numbers = set(_latest(numbers.union(*[map(int, x) for x in frame["recent"]])))
-    state.update((builds, max(numbers), _latest(numbers)))
-    yield pd.DataFrame({"key": [key[0]]})
+        builds += sum(frame["builds"].tolist())
+        recent = _latest({*recent, *np.concatenate(frame["recent"].tolist()).tolist()})
+    state.update((builds, recent[-1], recent))
+    yield UPDATED
 
 
 def start_build_history(
@@ -85,7 +93,7 @@ def start_build_history(
     def keep() -> StreamingQuery:
         records = spark.readStream.schema("key STRING, number BIGINT").parquet(f"{out_dir}/records")
         sums = records.mapInPandas(sum_up, "key STRING, builds BIGINT, recent ARRAY<BIGINT>")
-        kept = sums.groupBy("key").applyInPandasWithState(update_history, "key STRING", HISTORY, "update", GroupStateTimeout.NoTimeout)
+        kept = sums.groupBy("key").applyInPandasWithState(update_history, "updated BOOLEAN", HISTORY, "update", GroupStateTimeout.NoTimeout)
         writer = kept.writeStream.outputMode("update").format("noop").option("checkpointLocation", f"{checkpoint_dir}/history")
         return with_trigger(writer, processing_time).start()
 

@@ -5,9 +5,11 @@ from __future__ import annotations
 
 import datetime
 import os
+import random
 import tempfile
-from collections import Counter
+from collections import Counter, defaultdict
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -19,6 +21,7 @@ from ciflow.plans.projects import live_registry, latest_changes
 from ciflow.plans.webhooks import counts_by_repo
 from ciflow.session import fresh_dir, work_root
 from ciflow.sources.logs import ENVELOPE
+from ciflow.streaming.build_history import UPDATED, sum_up, update_history
 from ciflow.streaming.builds import build_numbering_job_increments, number_batch, read_builds, start_build_numbering
 from ciflow.streaming.common import read_rejected, wait_all
 from ciflow.streaming.registry import (
@@ -156,6 +159,29 @@ def test_builds_are_numbered_again_without_copying_the_build_log(spark, scratch,
     assert Counter((r.repo, r.part, r.ts, r.log_offset, r.number, r.one_run_number) for r in got) == expected
 
 
+class _State:
+    """One key's state, as a stream keeps it."""
+
+    exists, get = False, None
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+
+def test_histories_merge_without_a_new_frame_per_key():
+    rng = random.Random(3)
+    states, seen = defaultdict(_State), defaultdict(list)
+    for _ in range(4):
+        frames = [pd.DataFrame({"key": rng.choices(["hot", "hot", "", "b", "B"], k=40), "number": rng.choices(range(-5, 60), k=40)}) for _ in range(3)]
+        for frame in frames:
+            for key, number in frame.itertuples(index=False):
+                seen[key].append(number)
+        for key, sums in pd.concat(sum_up(iter(frames))).groupby("key"):
+            assert [x is UPDATED for x in update_history((key,), iter([sums[:1], sums[1:]] if len(sums) > 1 else [sums]), states[key])] == [True]
+        assert {k: s.get for k, s in states.items()} == {k: (len(v), max(v), sorted(set(v))[-10:]) for k, v in seen.items()}
+        assert all(type(n) is int for s in states.values() for n in [*s.get[:2], *s.get[2]])
+
+
 def test_project_table_stream_equals_batch(spark, scratch):
     src, out, ck = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ck"
     os.makedirs(src)
